@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import shared_dir
+
 
 def rating_stats(ratings: DataFrame, key: str, rating: str = "rating") -> DataFrame:
     """Row count and mean non-null rating per key.
@@ -100,6 +102,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str, start: in
     partition. The result keeps the sorted partitioning, so writing it keeps
     the order across part files.
     """
+    shared_dir(df.sparkSession)
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("__part", F.spark_partition_id())

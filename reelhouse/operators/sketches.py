@@ -1,0 +1,63 @@
+"""Bounded-memory frequency sketches.
+
+``heavy_hitters`` is the Misra-Gries summary (Misra and Gries, 1982), made
+mergeable as in Agarwal et al., "Mergeable Summaries" (PODS 2012). Each task
+folds its Arrow batches into at most ``counters`` (key, count) pairs: a
+batch's counts are added to the summary, and when more than ``counters`` keys
+remain, the (counters+1)-th largest count is subtracted from all and keys at
+zero or below are dropped. Every kept count underestimates its key's true
+count in that task by at most rows / (counters + 1). Summing the per-task
+summaries by key (a shuffle of at most ``counters`` rows per task) keeps the
+total error at most N / (counters + 1) for N rows, whatever the skew.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fold(keys: np.ndarray, counts: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray]:
+    uniq, inverse = np.unique(keys, return_inverse=True)
+    summed = np.bincount(inverse, weights=counts).astype(np.int64)
+    if len(uniq) > counters:
+        cut = np.partition(summed, len(summed) - counters - 1)[len(summed) - counters - 1]
+        summed = summed - cut
+        keep = summed > 0
+        uniq, summed = uniq[keep], summed[keep]
+    return uniq, summed
+
+
+def _summarize(batches: Iterator[pa.RecordBatch], key: str, counters: int) -> Iterator[pa.RecordBatch]:
+    keys = np.empty(0, dtype=np.int64)
+    counts = np.empty(0, dtype=np.int64)
+    for batch in batches:
+        col = batch.column(key).to_numpy(zero_copy_only=False)
+        batch_keys, batch_counts = np.unique(col, return_counts=True)
+        keys, counts = _fold(
+            np.concatenate([keys, batch_keys.astype(np.int64)]),
+            np.concatenate([counts, batch_counts.astype(np.int64)]),
+            counters,
+        )
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], names=[key, "est_count"]
+    )
+
+
+def heavy_hitters(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
+    """Estimated counts of the frequent values of a non-null bigint ``key``.
+
+    Estimates never exceed the true count and fall short of it by at most
+    N / (counters + 1); any value with more than N / (counters + 1) rows is
+    present.
+    """
+    schema = T.StructType(
+        [T.StructField(key, T.LongType()), T.StructField("est_count", T.LongType())]
+    )
+    partial = df.select(key).mapInArrow(lambda it: _summarize(it, key, counters), schema)
+    return partial.groupBy(key).agg(F.sum("est_count").alias("est_count"))

@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
-from reelhouse.plans import catalog, curation, log_stats
+from reelhouse.plans import (
+    approx,
+    catalog,
+    curation,
+    loads,
+    log_stats,
+    model,
+    pages,
+    profiles,
+    scoring,
+    streams,
+)
 
 JOBS = {
     "count_ratings": log_stats.count_ratings,
@@ -37,4 +48,37 @@ JOBS = {
     "curated_summary": curation.curated_summary,
     "export_curated_csv": curation.export_curated_csv,
     "curate_training_set": curation.curate_training_set,
+    "validate_profiles": profiles.validate_profiles,
+    "resolve_profile_titles": profiles.resolve_profile_titles,
+    "unmatched_profile_titles": profiles.unmatched_profile_titles,
+    "profile_coverage": profiles.profile_coverage,
+    "profile_candidates": profiles.profile_candidates,
+    "append_profile_ratings": profiles.append_profile_ratings,
+    "train_test_split": scoring.train_test_split,
+    "encode_ids": scoring.encode_ids,
+    "score_ratings": scoring.score_ratings,
+    "score_error_metrics": scoring.score_error_metrics,
+    "score_candidates": scoring.score_candidates,
+    "rank_recommendations": scoring.rank_recommendations,
+    "recommendation_report": scoring.recommendation_report,
+    "fit_factors": model.fit_factors,
+    "fitted_holdout_metrics": model.fitted_holdout_metrics,
+    "recommend_for_active_users": model.recommend_for_active_users,
+    "recommend_for_profiles": model.recommend_for_profiles,
+    "load_movie_export": loads.load_movie_export,
+    "load_rating_export": loads.load_rating_export,
+    "bucket_ratings_by_user": loads.bucket_ratings_by_user,
+    "ingest_rating_log": streams.ingest_rating_log,
+    "page_nodes": pages.page_nodes,
+    "page_tag_counts": pages.page_tag_counts,
+    "first_ad_block": pages.first_ad_block,
+    "search_form_inputs": pages.search_form_inputs,
+    "result_links": pages.result_links,
+    "stream_movie_rating_stats": streams.stream_movie_rating_stats,
+    "stream_user_rating_counts": streams.stream_user_rating_counts,
+    "stream_daily_rating_counts": streams.stream_daily_rating_counts,
+    "stream_rating_quarantine": streams.stream_rating_quarantine,
+    "stream_page_nodes": streams.stream_page_nodes,
+    "approx_top_movies": approx.approx_top_movies,
+    "approx_distinct_raters_per_movie": approx.approx_distinct_raters_per_movie,
 }

@@ -8,21 +8,27 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
+    """The folder every executor can reach, and the context's checkpoint folder.
 
-    Checkpoints, job outputs and streaming state all live below it, never in a
-    machine-local temporary folder. When the setting is absent but a checkpoint
-    folder was set on the context, its parent is used.
+    It is ``spark.checkpoint.dir`` when set. Otherwise the parent of a
+    checkpoint folder already set on the context is used, and failing that a
+    folder below the session's warehouse (which a cluster keeps on shared
+    storage); the context's checkpoint folder is then set below it, so that
+    ``DataFrame.checkpoint`` and ALS checkpointing work.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError(
-        "No shared folder: set spark.checkpoint.dir to a location all executors can reach"
-    )
+        base = conf.rstrip("/")
+    elif current:
+        base = current.rstrip("/").rsplit("/", 1)[0]
+    else:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        base = f"{warehouse}/_reelhouse_shared"
+    if not current:
+        sc.setCheckpointDir(f"{base}/checkpoints")
+    return base
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

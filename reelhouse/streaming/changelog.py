@@ -1,0 +1,89 @@
+"""Stream sources and a keyed table kept as a per-batch changelog.
+
+A streaming aggregation in update mode emits, per micro-batch, the new value
+of every key the batch touched. ``KeyedChangelog`` writes those rows into the
+batch's own partition (``batch_id=N``) with dynamic partition overwrite, so a
+batch replayed after a failure rewrites the same partition instead of adding
+rows: with the query's checkpoint this gives exactly-once results. The current
+table is the latest row per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A Parquet folder (or a single Parquet file) read as a stream, oldest files first."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+class KeyedChangelog:
+    """A table keyed by ``keys`` whose updates arrive as micro-batches."""
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path
+        self.keys = list(keys)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path)
+        )
+
+    def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """The latest value of every key, over all committed batches."""
+        log = spark.read.parquet(self.path)
+        values = [c for c in columns if c not in self.keys]
+        latest = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
+        )
+        return latest.select(*[F.col(c) for c in columns if c in self.keys],
+                             *[F.col(f"__v.{c}").alias(c) for c in values]).select(*columns)
+
+
+def run_to_end(
+    updates: DataFrame,
+    checkpoint: str,
+    sink: Callable[[DataFrame, int], None],
+    output_mode: str = "update",
+) -> None:
+    """Run a streaming query over everything available now, then stop.
+
+    The checkpoint records offsets and state, so running again after a stop
+    resumes where the last committed batch ended.
+    """
+    query: StreamingQuery = (
+        updates.writeStream.outputMode(output_mode)
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
