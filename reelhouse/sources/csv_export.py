@@ -82,14 +82,25 @@ def rating_lines(ratings: DataFrame) -> DataFrame:
     )
 
 
+# The reader maps a bare empty field to this marker's null and a quoted empty
+# field to ''; the marker itself is a control character no exported value holds.
+NULL_MARK = "\u0001"
+
+
 def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read headerless CSV written by this module (quotes doubled, fields untrimmed)."""
+    """Read headerless CSV written by this module (quotes doubled, fields untrimmed).
+
+    A bare empty field reads as null and a quoted empty field as the empty
+    string, as they were written.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("nullValue", NULL_MARK)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .csv(path)
     )
