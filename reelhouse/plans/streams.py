@@ -13,12 +13,21 @@ from reelhouse.session import job_dir
 from reelhouse.sources import tables
 from reelhouse.streaming import pages, ratings
 
+# Part of every stream's folder name. A change to a stream's plan that its
+# checkpointed state cannot follow must come with a new value, so that the job
+# starts a fresh checkpoint instead of failing on the old one.
+STATE_VERSION = "v1"
+
+
+def _work(spark: SparkSession, job: str, tables_dir: str) -> str:
+    return f"{job_dir(spark, job, tables_dir)}/{STATE_VERSION}"
+
 
 def stream_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.stream_movie_rating_stats(
         spark,
         tables.table_path(tables_dir, "ratings"),
-        job_dir(spark, "stream_movie_rating_stats", tables_dir),
+        _work(spark, "stream_movie_rating_stats", tables_dir),
     )
 
 
@@ -26,7 +35,7 @@ def stream_user_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ratings.stream_user_rating_counts(
         spark,
         tables.table_path(tables_dir, "ratings"),
-        job_dir(spark, "stream_user_rating_counts", tables_dir),
+        _work(spark, "stream_user_rating_counts", tables_dir),
     )
 
 
@@ -34,7 +43,7 @@ def stream_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return ratings.stream_daily_rating_counts(
         spark,
         tables.table_path(tables_dir, "ratings"),
-        job_dir(spark, "stream_daily_rating_counts", tables_dir),
+        _work(spark, "stream_daily_rating_counts", tables_dir),
     )
 
 
@@ -43,7 +52,7 @@ def stream_rating_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.table_path(tables_dir, "ratings"),
         tables.movies(spark, tables_dir),
-        job_dir(spark, "stream_rating_quarantine", tables_dir),
+        _work(spark, "stream_rating_quarantine", tables_dir),
     )
 
 
@@ -52,7 +61,7 @@ def ingest_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.table_path(tables_dir, "ratings"),
         tables.movies(spark, tables_dir),
-        job_dir(spark, "ingest_rating_log", tables_dir),
+        _work(spark, "ingest_rating_log", tables_dir),
     )
 
 
@@ -60,5 +69,5 @@ def stream_page_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.stream_page_nodes(
         spark,
         tables.table_path(tables_dir, "page_captures"),
-        job_dir(spark, "stream_page_nodes", tables_dir),
+        _work(spark, "stream_page_nodes", tables_dir),
     )
