@@ -14,7 +14,7 @@ JOBS = jobs_with_sql()
 
 
 @pytest.mark.parametrize("job", JOBS)
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_job_matches_reference_sql(spark, data_root, job, scale):
     tables_dir = f"{data_root}/{scale}"
     if not os.path.isdir(tables_dir):
