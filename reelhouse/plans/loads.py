@@ -9,10 +9,19 @@ from reelhouse.session import job_dir
 from reelhouse.sources import bucketed, csv_lines, tables
 
 
+def _write_split(spark: SparkSession, tagged: DataFrame, target: str, kind: str) -> csv_lines.Parsed:
+    """Write the tagged lines once, then split the written table into rows and quarantine."""
+    tagged.write.mode("overwrite").parquet(f"{target}/tagged_lines")
+    return csv_lines.Parsed.split(
+        spark.read.parquet(f"{target}/tagged_lines"), csv_lines.ROW_COLUMNS[kind]
+    )
+
+
 def load_movie_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse movie export lines; write rows, the quarantine and titles held twice."""
     target = out_dir or job_dir(spark, "load_movie_export", tables_dir)
-    parsed = csv_lines.parse_movie_lines(tables.csv_lines(spark, tables_dir))
+    tagged = csv_lines.tag_movie_lines(tables.csv_lines(spark, tables_dir))
+    parsed = _write_split(spark, tagged, target, "movies")
     parsed.rows.write.mode("overwrite").parquet(f"{target}/movies")
     parsed.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     rows = spark.read.parquet(f"{target}/movies")
@@ -23,7 +32,8 @@ def load_movie_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 def load_rating_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse rating export lines; write rows and the quarantine."""
     target = out_dir or job_dir(spark, "load_rating_export", tables_dir)
-    parsed = csv_lines.parse_rating_lines(tables.csv_lines(spark, tables_dir))
+    tagged = csv_lines.tag_rating_lines(tables.csv_lines(spark, tables_dir))
+    parsed = _write_split(spark, tagged, target, "ratings")
     parsed.rows.write.mode("overwrite").parquet(f"{target}/ratings")
     parsed.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/ratings")
