@@ -43,19 +43,38 @@ def fit_factors(
     seed: int = 42,
     blocks: int | None = None,
 ) -> Factors:
-    """Fit ALS on ``(user_id, movie_id, rating)`` rows; null ratings are dropped."""
+    """Fit ALS on ``(user_id, movie_id, rating)`` rows; null ratings are dropped.
+
+    ALS takes 32-bit ids. When every id already fits, ids are their own keys;
+    otherwise both kinds are numbered densely first. One small aggregation
+    (four numbers) decides.
+    """
     spark = train.sparkSession
     shared_dir(spark)
-    n_blocks = blocks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    # One block per core at most: ALS ships factor blocks every half-iteration,
+    # so more blocks than cores only adds tasks.
+    n_blocks = blocks or max(
+        min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), 1
+    )
     rows = train.filter(F.col("rating").isNotNull())
-    user_keys = dense_index(rows, "user_id", "u")
-    movie_keys = dense_index(rows, "movie_id", "m")
-    if user_keys.isEmpty():
+    bounds = rows.agg(
+        F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")
+    ).first()
+    if bounds[0] is None:
         empty = spark.createDataFrame([], FACTOR_SCHEMA)
-        return Factors(empty, empty, None, user_keys, movie_keys)
-    encoded = rows.join(user_keys, "user_id").join(movie_keys, "movie_id").select(
-        "u", "m", F.col("rating").cast("float").alias("rating")
-    )
+        keys = spark.createDataFrame([], "user_id bigint, u int")
+        return Factors(empty, empty, None, keys, spark.createDataFrame([], "movie_id bigint, m int"))
+    rating = F.col("rating").cast("float").alias("rating")
+    if all(0 <= b < 2**31 for b in bounds):
+        user_keys = rows.select("user_id", F.col("user_id").cast("int").alias("u")).distinct()
+        movie_keys = rows.select("movie_id", F.col("movie_id").cast("int").alias("m")).distinct()
+        encoded = rows.select(
+            F.col("user_id").cast("int").alias("u"), F.col("movie_id").cast("int").alias("m"), rating
+        )
+    else:
+        user_keys = dense_index(rows, "user_id", "u")
+        movie_keys = dense_index(rows, "movie_id", "m")
+        encoded = rows.join(user_keys, "user_id").join(movie_keys, "movie_id").select("u", "m", rating)
     als = ALS(
         rank=rank,
         maxIter=iterations,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import catalog as cat
 from reelhouse.operators import curation as cur
-from reelhouse.session import job_dir
+from reelhouse.session import job_dir, shared_dir
 from reelhouse.sources import csv_export, tables
 
 
@@ -31,12 +31,24 @@ def curate(
     after: int = 2015,
     more_than: int = 20,
     newest: int | None = None,
+    checkpoint: bool = False,
 ) -> Curated:
-    """Top movies, active users, curated rows (optionally capped), refreshed stats."""
-    top = cur.top_movies(ratings, movies, k=k, after=after)
-    users = cur.active_users(ratings, top, more_than)
-    dense = cur.dense_ratings(ratings, top, users)
-    cut = cur.newest_rows(dense, newest) if newest is not None else dense
+    """Top movies, active users, curated rows (optionally capped), refreshed stats.
+
+    With ``checkpoint`` the top movies, active users and curated rows are each
+    checkpointed to the shared folder as soon as they are known, for jobs that
+    read them several times; otherwise everything stays one lazy plan.
+    """
+
+    def keep(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if checkpoint else df
+
+    if checkpoint:
+        shared_dir(ratings.sparkSession)
+    top = keep(cur.top_movies(ratings, movies, k=k, after=after))
+    users = keep(cur.active_users(ratings, top, more_than))
+    dense = keep(cur.dense_ratings(ratings, top, users))
+    cut = keep(cur.newest_rows(dense, newest)) if newest is not None else dense
     return Curated(
         top=top,
         users=users,
@@ -133,7 +145,7 @@ def export_curated_csv(
 ) -> DataFrame:
     """Write movies.csv and ratings.csv of the curated set, verify them, return the lines."""
     target = out_dir or job_dir(spark, "export_curated_csv", tables_dir)
-    c = _curated(spark, tables_dir)
+    c = _curated(spark, tables_dir, checkpoint=True)
     return csv_export.export_curated(c.movies, c.dense, target)
 
 

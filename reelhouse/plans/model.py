@@ -19,11 +19,15 @@ ITERATIONS = 30
 REG = 0.1
 
 
+def split_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
+    """Rows with their 80/20 draw, null ratings removed, checkpointed for the fit."""
+    shared_dir(rows.sparkSession)
+    return sc.train_test_split(rows, 0.2, seed).filter(F.col("rating").isNotNull()).checkpoint()
+
+
 def curated_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """The curated ratings with their 80/20 draw, null ratings removed."""
-    shared_dir(spark)
-    dense = _curated(spark, tables_dir).dense
-    return sc.train_test_split(dense, 0.2, seed).filter(F.col("rating").isNotNull())
+    return split_rows(_curated(spark, tables_dir).dense, seed)
 
 
 def _fit(split: DataFrame, rank: int, iterations: int, reg: float, seed: int) -> mdl.Factors:
@@ -73,7 +77,7 @@ def fitted_holdout_metrics(
     reg: float = REG,
     seed: int = 42,
 ) -> DataFrame:
-    split = curated_split(spark, tables_dir, seed).checkpoint()
+    split = curated_split(spark, tables_dir, seed)
     factors = _fit(split, rank, iterations, reg, seed)
     return holdout_metrics(split.filter(F.col("is_test")), factors)
 
@@ -88,8 +92,8 @@ def recommend_for_active_users(
     seed: int = 42,
 ) -> DataFrame:
     """Top ``n`` unrated curated movies for every active user with factors."""
-    c = _curated(spark, tables_dir)
-    split = curated_split(spark, tables_dir, seed)
+    c = _curated(spark, tables_dir, checkpoint=True)
+    split = split_rows(c.dense, seed)
     factors = _fit(split, rank, iterations, reg, seed)
     ratings = tables.ratings(spark, tables_dir)
     rated = ratings.join(F.broadcast(c.top.select("movie_id")), "movie_id", "left_semi")
@@ -114,7 +118,7 @@ def recommend_for_profiles(
     title, since titles are how profile entries find their movie.
     """
     target = out_dir or job_dir(spark, "recommend_for_profiles", tables_dir)
-    c = _curated(spark, tables_dir)
+    c = _curated(spark, tables_dir, checkpoint=True)
     curated_movies = c.movies.checkpoint()
     clash = duplicate_titles(curated_movies).limit(1).collect()
     if clash:
@@ -130,7 +134,7 @@ def recommend_for_profiles(
     )
     resolved = prof.resolve_titles(valid_profiles, curated_movies)
     rows = prof.append_ratings(c.dense, resolved)
-    split = sc.train_test_split(rows, 0.2, seed).filter(F.col("rating").isNotNull()).checkpoint()
+    split = split_rows(rows, seed)
     factors = _fit(split, rank, iterations, reg, seed)
     holdout_metrics(split.filter(F.col("is_test")), factors).write.mode("overwrite").parquet(
         f"{target}/holdout_metrics"
