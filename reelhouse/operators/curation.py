@@ -2,8 +2,10 @@
 
 The cut follows one lineage: per-movie stats, the k most rated recent movies,
 the users active on them, the ratings of both, and refreshed stats. The top
-movies are at most ``k`` rows, a proven bound, so they are broadcast; every
-other side is left to the planner and adaptive execution, which measure it.
+movies come out of a ``LIMIT k``, which Catalyst's statistics bound to ``k``
+rows, so the planner broadcasts them while ``k`` rows fit under the broadcast
+threshold and falls back to a shuffle join beyond it. Every other side is
+left to the planner and adaptive execution, which measure it at run time.
 """
 
 from __future__ import annotations
@@ -128,7 +130,7 @@ def top_movies(
 
 def active_users(ratings: DataFrame, top: DataFrame, more_than: int = 20) -> DataFrame:
     """Users with more than ``more_than`` rows among the top movies, with stats there."""
-    on_top = ratings.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    on_top = ratings.join(top.select("movie_id"), "movie_id", "left_semi")
     return (
         rating_stats(on_top, "user_id")
         .filter(F.col("ratings_count") > more_than)
@@ -139,7 +141,7 @@ def active_users(ratings: DataFrame, top: DataFrame, more_than: int = 20) -> Dat
 def dense_ratings(ratings: DataFrame, top: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of top movies by active users, in one pass (not iterated to a core)."""
     return (
-        ratings.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+        ratings.join(top.select("movie_id"), "movie_id", "left_semi")
         .join(users.select("user_id"), "user_id", "left_semi")
         .select(*ratings.columns)
     )
@@ -169,7 +171,7 @@ def seed_movies(refreshed: DataFrame, k: int = 50) -> DataFrame:
 
 
 def user_activity(dense: DataFrame, top: DataFrame) -> DataFrame:
-    on_top = dense.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
+    on_top = dense.join(top.select("movie_id"), "movie_id", "left_semi")
     return group_count(on_top, "user_id").orderBy(F.desc("ratings_count"), "user_id")
 
 

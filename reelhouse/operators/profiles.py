@@ -108,8 +108,9 @@ def candidate_pairs(profiles: DataFrame, curated: DataFrame, exclude: str = "lis
 
     ``exclude='listed'`` removes every listed title, rated or not; ``'rated'``
     removes only rated ones. The result is a product of users and curated
-    movies by definition; the curated side is a top-k (at most ``k`` rows), so
-    it is broadcast and the product is linear in the number of users. The
+    movies by definition; the curated side is a top-k (at most ``k`` rows,
+    which the planner knows from the limit), so it is broadcast to the user
+    side and the product grows linearly with the number of users. The
     anti-join then removes the user's own titles by ``(user_id, title)``.
     """
     if exclude not in ("listed", "rated"):
@@ -117,7 +118,7 @@ def candidate_pairs(profiles: DataFrame, curated: DataFrame, exclude: str = "lis
     users = profiles.select("user_id").distinct()
     own = profiles if exclude == "listed" else rated_entries(profiles)
     own = own.select("user_id", "title").distinct()
-    pairs = users.crossJoin(F.broadcast(curated.select("movie_id", "title")))
+    pairs = users.crossJoin(curated.select("movie_id", "title"))
     return pairs.join(own, ["user_id", "title"], "left_anti").select("user_id", "movie_id")
 
 

@@ -96,7 +96,7 @@ def recommend_for_active_users(
     split = split_rows(c.dense, seed)
     factors = _fit(split, rank, iterations, reg, seed)
     ratings = tables.ratings(spark, tables_dir)
-    rated = ratings.join(F.broadcast(c.top.select("movie_id")), "movie_id", "left_semi")
+    rated = ratings.join(c.top.select("movie_id"), "movie_id", "left_semi")
     return mdl.recommend_unrated(factors, c.users, rated, n)
 
 

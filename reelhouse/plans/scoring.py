@@ -63,11 +63,11 @@ def score_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_lists(scored: DataFrame, curated_movies: DataFrame, n: int = 20) -> DataFrame:
     """Top and bottom ``n`` per user with title, count and average of the curated movie.
 
-    Among equal scores the more rated movie comes first. The details join is a
-    broadcast of the curated movies, which are at most ``k`` rows.
+    Among equal scores the more rated movie comes first. The details come from
+    the curated movies, at most ``k`` rows, which the planner broadcasts.
     """
     details = curated_movies.select("movie_id", "title", "ratings_count", "ratings_avg")
-    enriched = scored.join(F.broadcast(details), "movie_id")
+    enriched = scored.join(details, "movie_id")
     lists = sc.best_and_worst(enriched, n, [F.desc("ratings_count")])
     return lists.select(
         "user_id",
