@@ -140,6 +140,15 @@ def curated_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.curated_summary(_curated(spark, tables_dir).dense)
 
 
+def curated_title_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles held by two or more curated movies, with their ids.
+
+    Profile entries find their movie by title, so such a clash stops the
+    recommendation flow; this lists what to fix in the catalog beforehand.
+    """
+    return cat.duplicate_titles(_curated(spark, tables_dir).top.select("movie_id", "title"))
+
+
 def export_curated_csv(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -46,6 +46,7 @@ JOBS = {
     "refresh_user_stats": curation.refresh_user_stats,
     "seed_movies": curation.seed_movies,
     "curated_summary": curation.curated_summary,
+    "curated_title_clashes": curation.curated_title_clashes,
     "export_curated_csv": curation.export_curated_csv,
     "curate_training_set": curation.curate_training_set,
     "validate_profiles": profiles.validate_profiles,

@@ -80,12 +80,29 @@ def test_link_text_includes_descendants(spark):
     assert [(r.page_id, r.inner_text) for r in links] == [(6, "A B C")]
 
 
-def _regex_element_count(html: str) -> int:
-    """Start tags counted by regex after dropping comments, the doctype and script or style bodies."""
+def _regex_tags(html: str) -> list[str]:
+    """Start-tag names in order, by regex, after dropping comments, the doctype and script or style bodies."""
     html = re.sub(r"<!--.*?-->", "", html, flags=re.S)
     html = re.sub(r"<(script|style)\b[^>]*>.*?</\1\s*>", r"<\1>", html, flags=re.S | re.I)
     html = re.sub(r"<![^>]*>", "", html)
-    return len(re.findall(r"<[A-Za-z][A-Za-z0-9]*", html))
+    return [t.lower() for t in re.findall(r"<([A-Za-z][A-Za-z0-9]*)", html)]
+
+
+def _regex_element_count(html: str) -> int:
+    return len(_regex_tags(html))
+
+
+def test_tag_sequence_agrees_with_a_regex_scan(spark, mid_dir):
+    captures = tables.page_captures(spark, mid_dir).select("page_id", "html").collect()
+    nodes = html_nodes(tables.page_captures(spark, mid_dir)).select("page_id", "node_id", "tag").collect()
+    got: dict[int, list[tuple[int, str]]] = {}
+    for r in nodes:
+        got.setdefault(r.page_id, []).append((r.node_id, r.tag))
+    for r in captures:
+        if not r.html:
+            assert r.page_id not in got
+            continue
+        assert [t for _, t in sorted(got.get(r.page_id, []))] == _regex_tags(r.html), r.page_id
 
 
 def test_element_counts_agree_with_a_regex_count(spark, mid_dir):
