@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def csv_field(value: Column) -> Column:
     """One CSV field: quoted when it holds a comma, quote, CR or LF, quotes doubled.

@@ -26,6 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from reelhouse.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 # Elements that never have children.
 VOID_ELEMENTS = frozenset(
     ["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
