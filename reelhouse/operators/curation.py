@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import genre_match
@@ -25,6 +25,7 @@ from reelhouse.operators.catalog import (
 )
 from reelhouse.operators.relational import (
     frequent_keys,
+    global_position,
     group_count,
     number_rows,
     rating_stats,
@@ -150,10 +151,27 @@ def dense_ratings(ratings: DataFrame, top: DataFrame, users: DataFrame) -> DataF
 def newest_rows(df: DataFrame, newest: int, time_col: str = "rated_at") -> DataFrame:
     """At most ``newest`` rows, none older than a dropped row; null times are oldest.
 
-    Ties are broken by the other columns so that the cut is reproducible.
+    Rows are counted per day of ``time_col`` (one row per calendar day, the
+    null times as the oldest day), and the day where the running count from
+    the newest day reaches ``newest`` is the cutoff: older rows can never be
+    kept and are filtered out. The rest is numbered by a distributed sort
+    (ties broken by the other columns, so the cut is reproducible) and cut at
+    ``newest``; no task ever gathers the partitions' candidates.
     """
+    day = F.floor(F.unix_seconds(F.col(time_col)) / 86400)
+    oldest = F.lit(-(1 << 62))
+    day_key = F.coalesce(day, oldest)
+    per_day = df.groupBy(day_key.alias("__day")).agg(F.count(F.lit(1)).alias("__n"))
+    running = per_day.select(
+        "__day", F.sum("__n").over(Window.orderBy(F.desc("__day"))).alias("__upto")
+    )
+    cutoff = running.filter(F.col("__upto") >= newest).agg(F.max("__day")).first()[0]
+    if cutoff is None:
+        return df
+    candidates = df.filter(day_key >= F.lit(cutoff))
     others = [F.col(c).asc_nulls_last() for c in df.columns if c != time_col]
-    return df.orderBy(F.col(time_col).desc_nulls_last(), *others).limit(newest)
+    numbered = global_position(candidates, [F.col(time_col).desc_nulls_last(), *others], "__pos")
+    return numbered.filter(F.col("__pos") < newest).drop("__pos")
 
 
 def refresh_stats(base: DataFrame, curated: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,11 @@ from reelhouse.operators.relational import top_n_per_group
 _UNIT = float(1 << 53)
 
 
+# Copies of one row expanded by one task; a row repeated more often is cut
+# into chunks of this size that are spread over tasks first.
+COPIES_PER_TASK = 1 << 16
+
+
 def train_test_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Mark each row ``is_test`` with probability ``test_fraction``, reproducibly.
 
@@ -18,11 +23,32 @@ def train_test_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     among identical rows, so it does not depend on file layout or partitioning,
     and exact repeats still draw independently. Identical rows are collapsed to
     one row with a count before the numbering (partial aggregation keeps a
-    heavily repeated row cheap) and expanded again afterwards.
+    heavily repeated row cheap) and expanded again afterwards; a row with more
+    than ``COPIES_PER_TASK`` copies is expanded in chunks spread over tasks.
     """
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    expanded = grouped.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__occ"))
+    copies = F.col("__copies")
+    few = grouped.filter(copies <= COPIES_PER_TASK).select(
+        *cols, F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("__occ")
+    )
+    chunks = grouped.filter(copies > COPIES_PER_TASK).select(
+        *cols,
+        copies,
+        F.explode(
+            F.sequence(F.lit(0).cast("long"), ((copies - 1) / COPIES_PER_TASK).cast("long"))
+        ).alias("__chunk"),
+    )
+    spread = chunks.repartition("__chunk", *cols).select(
+        *cols,
+        F.explode(
+            F.sequence(
+                F.col("__chunk") * COPIES_PER_TASK + 1,
+                F.least(copies, (F.col("__chunk") + 1) * COPIES_PER_TASK),
+            )
+        ).alias("__occ"),
+    )
+    expanded = few.unionByName(spread)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("__occ"))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_UNIT)
     return expanded.select(*cols, (u < F.lit(test_fraction)).alias("is_test"))
