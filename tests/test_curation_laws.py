@@ -122,3 +122,20 @@ def test_hot_movie_does_not_change_counts(spark):
     users = cur.active_users(ratings, top, more_than=0)
     assert users.count() == 3000
     assert cur.dense_ratings(ratings, top, users).count() == 3030
+
+
+def test_newest_rows_cut_inside_a_busy_day(spark):
+    day = dt.datetime(2021, 3, 1)
+    rows = [(u, 1, 4.0, day + dt.timedelta(minutes=u), day) for u in range(50)]
+    rows += [(u, 2, 3.0, day - dt.timedelta(days=3), day) for u in range(20)]
+    rows += [(u, 3, 2.0, day + dt.timedelta(days=1), day) for u in range(5)]
+    rows += [(u, 4, 1.0, None, day) for u in range(5)]
+    df = _ratings(spark, rows)
+    for newest in (3, 5, 30, 55, 75, 79, 80, 200):
+        kept = cur.newest_rows(df, newest).collect()
+        assert len(kept) == min(newest, len(rows))
+        times = sorted((r[3] for r in rows if r[3] is not None), reverse=True)
+        non_null = [r.rated_at for r in kept if r.rated_at is not None]
+        assert sorted(non_null, reverse=True) == times[: len(non_null)]
+        if any(r.rated_at is None for r in kept):
+            assert len(non_null) == len(times)

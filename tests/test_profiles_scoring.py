@@ -158,3 +158,19 @@ def test_report_matches_ranked_rows(spark, mid_dir):
     assert report.count() == ranked.count()
     assert report.select("user_id", "list", "rank").distinct().count() == report.count()
     assert curation.top_movies(spark, mid_dir).count() > 0
+
+
+def test_hot_copies_expand_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(sc, "COPIES_PER_TASK", 100)
+    hot = [(7, 7, 3.5)] * 1050
+    cold = [(i, 1, 4.0) for i in range(40)]
+    df = spark.createDataFrame(hot + cold, "user_id bigint, movie_id bigint, rating float")
+    split = sc.train_test_split(df, 0.2, 11)
+    assert split.count() == 1090
+    assert split.drop("is_test").exceptAll(df).count() == 0
+    assert df.exceptAll(split.drop("is_test")).count() == 0
+    hot_share = split.filter("user_id = 7 and movie_id = 7 and is_test").count() / 1050
+    assert 0.15 < hot_share < 0.25
+    monkeypatch.setattr(sc, "COPIES_PER_TASK", 1 << 16)
+    again = sc.train_test_split(df, 0.2, 11)
+    assert again.exceptAll(split).count() == 0 and split.exceptAll(again).count() == 0
