@@ -3,7 +3,8 @@
 Lines are rendered with Spark expressions, numbered by their place in the file
 order (a range-partitioned sort, never one task), and written as text so that
 part files follow the order. The written files are then parsed with Spark's
-CSV reader and compared with the input as multisets.
+CSV reader and compared with the input as multisets, by row count and a sum
+of row hashes.
 """
 
 from __future__ import annotations
@@ -106,10 +107,19 @@ def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Row count and the sum of 64-bit row hashes: equal for equal multisets.
+
+    Two single-row aggregations, no shuffle; unequal multisets collide with
+    probability about 2**-64.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(h), F.lit(0).cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def _assert_same(expected: DataFrame, actual: DataFrame, what: str) -> None:
-    missing = expected.exceptAll(actual).limit(1).count()
-    extra = actual.exceptAll(expected).limit(1).count()
-    if missing or extra:
+    if fingerprint(expected) != fingerprint(actual):
         raise ValueError(f"{what} does not read back equal to its input")
 
 

@@ -55,7 +55,7 @@ def test_export_job_lines_match_inputs(spark, mid_dir):
 def test_movie_lines_parse_and_quarantine(spark):
     # Made-up export lines covering the odd shapes a received file can have.
     raw = [
-        (1, "movies-00001.csv", 1, '﻿7,"Name, The (1999)",Drama,12,4.25'),
+        (1, "movies-00001.csv", 1, '\ufeff7,"Name, The (1999)",Drama,12,4.25'),
         (2, "movies-00001.csv", 2, '8,"Say ""Hi"" (2001)",,3,2.5\r'),
         (3, "movies-00001.csv", 3, ""),
         (4, "movies-00001.csv", 4, "9,Four fields,Drama,3"),
@@ -131,3 +131,13 @@ def test_bucketed_table_groups_without_exchange(spark, mid_dir, scratch_dir):
     assert "Exchange" not in plan
     per_bucket = t.select("user_id", F.spark_partition_id().alias("p")).distinct()
     assert per_bucket.groupBy("user_id").count().filter("count > 1").count() == 0
+
+
+def test_fingerprint_tells_multisets_apart(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k bigint, v string")
+    same = spark.createDataFrame([(2, None), (1, "x"), (1, "x")], "k bigint, v string")
+    fewer = spark.createDataFrame([(1, "x"), (2, None)], "k bigint, v string")
+    other = spark.createDataFrame([(1, "x"), (1, "y"), (2, None)], "k bigint, v string")
+    assert csv_export.fingerprint(a) == csv_export.fingerprint(same)
+    assert csv_export.fingerprint(a) != csv_export.fingerprint(fewer)
+    assert csv_export.fingerprint(a) != csv_export.fingerprint(other)
