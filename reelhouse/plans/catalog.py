@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import catalog as cat
-from reelhouse.session import job_dir
+from reelhouse.session import new_run_dir, record_run
 from reelhouse.sources import tables
 
 
@@ -57,10 +57,12 @@ def backfill_movie_year(
 ) -> DataFrame:
     """Write the catalog with years backfilled from titles and return it.
 
-    The written catalog replaces the one an earlier run wrote at the same place;
-    the input table is never modified.
+    The catalog is written to this run's folder and the run is recorded, so it
+    becomes the current catalog in place of an earlier run's; the input table
+    is never modified and nothing stored is deleted.
     """
-    target = out_dir or f"{job_dir(spark, 'backfill_movie_year', tables_dir)}/movies"
+    target = out_dir or new_run_dir(spark, "backfill_movie_year", tables_dir)
     updated = cat.backfill_year(tables.movies(spark, tables_dir), skip_ids)
-    updated.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    updated.write.parquet(f"{target}/movies")
+    record_run(spark, "backfill_movie_year", tables_dir, target)
+    return spark.read.parquet(f"{target}/movies")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import catalog as cat
 from reelhouse.operators import curation as cur
-from reelhouse.session import job_dir, shared_dir
+from reelhouse.session import new_run_dir, record_run, shared_dir
 from reelhouse.sources import csv_export, tables
 
 
@@ -153,9 +153,11 @@ def export_curated_csv(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write movies.csv and ratings.csv of the curated set, verify them, return the lines."""
-    target = out_dir or job_dir(spark, "export_curated_csv", tables_dir)
+    target = out_dir or new_run_dir(spark, "export_curated_csv", tables_dir)
     c = _curated(spark, tables_dir, checkpoint=True)
-    return csv_export.export_curated(c.movies, c.dense, target)
+    lines = csv_export.export_curated(c.movies, c.dense, target)
+    record_run(spark, "export_curated_csv", tables_dir, target)
+    return lines
 
 
 def curate_training_set(
@@ -168,24 +170,24 @@ def curate_training_set(
 ) -> DataFrame:
     """Cut the log and write the curated catalog, movies, users, ratings and CSV exports.
 
-    Each output is written whole and replaces the previous run's. The curated
-    ratings are written first and every later output reads them back, so the
-    cut is computed once and the lineage stays short.
+    Each output is written whole into this run's folder; once all are written
+    the run is recorded and replaces the previous run as the current output.
+    The top movies, users and curated ratings are written and read back in
+    turn, so the cut is computed once and the lineage stays short.
     """
-    target = out_dir or job_dir(spark, "curate_training_set", tables_dir)
+    target = out_dir or new_run_dir(spark, "curate_training_set", tables_dir)
     ratings = tables.ratings(spark, tables_dir)
     movies = tables.movies(spark, tables_dir)
-    cat.backfill_year(movies).write.mode("overwrite").parquet(f"{target}/catalog")
+    cat.backfill_year(movies).write.parquet(f"{target}/catalog")
     c = curate(ratings, movies, k=k, after=after, more_than=more_than)
-    c.top.write.mode("overwrite").parquet(f"{target}/top_movies")
+    c.top.write.parquet(f"{target}/top_movies")
     top = spark.read.parquet(f"{target}/top_movies")
-    users = cur.active_users(ratings, top, more_than)
-    users.write.mode("overwrite").parquet(f"{target}/active_users")
+    cur.active_users(ratings, top, more_than).write.parquet(f"{target}/active_users")
     users = spark.read.parquet(f"{target}/active_users")
-    cur.dense_ratings(ratings, top, users).write.mode("overwrite").parquet(f"{target}/ratings")
+    cur.dense_ratings(ratings, top, users).write.parquet(f"{target}/ratings")
     dense = spark.read.parquet(f"{target}/ratings")
-    refreshed = cur.refresh_stats(top, dense, "movie_id")
-    refreshed.write.mode("overwrite").parquet(f"{target}/movies")
-    cur.refresh_stats(users, dense, "user_id").write.mode("overwrite").parquet(f"{target}/users")
+    cur.refresh_stats(top, dense, "movie_id").write.parquet(f"{target}/movies")
+    cur.refresh_stats(users, dense, "user_id").write.parquet(f"{target}/users")
     csv_export.export_curated(spark.read.parquet(f"{target}/movies"), dense, f"{target}/csv")
+    record_run(spark, "curate_training_set", tables_dir, target)
     return dense

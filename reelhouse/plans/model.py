@@ -11,7 +11,7 @@ from reelhouse.operators import scoring as sc
 from reelhouse.operators.catalog import duplicate_titles
 from reelhouse.plans.curation import _curated
 from reelhouse.plans.scoring import ranked_lists
-from reelhouse.session import job_dir, shared_dir
+from reelhouse.session import new_run_dir, record_run, shared_dir
 from reelhouse.sources import tables
 
 RANK = 100
@@ -117,7 +117,7 @@ def recommend_for_profiles(
     and candidates without factors. Stops when two curated movies share a
     title, since titles are how profile entries find their movie.
     """
-    target = out_dir or job_dir(spark, "recommend_for_profiles", tables_dir)
+    target = out_dir or new_run_dir(spark, "recommend_for_profiles", tables_dir)
     c = _curated(spark, tables_dir, checkpoint=True)
     curated_movies = c.movies.checkpoint()
     clash = duplicate_titles(curated_movies).limit(1).collect()
@@ -126,23 +126,20 @@ def recommend_for_profiles(
 
     profiles = tables.profiles(spark, tables_dir)
     status = prof.validate_profiles(profiles)
-    status.write.mode("overwrite").parquet(f"{target}/profile_status")
+    status.write.parquet(f"{target}/profile_status")
     valid = spark.read.parquet(f"{target}/profile_status").filter(F.col("status") == "valid")
     valid_profiles = profiles.join(valid.select("user_id"), "user_id", "left_semi")
-    prof.unmatched_titles(valid_profiles, curated_movies).write.mode("overwrite").parquet(
-        f"{target}/unmatched_titles"
-    )
+    prof.unmatched_titles(valid_profiles, curated_movies).write.parquet(f"{target}/unmatched_titles")
     resolved = prof.resolve_titles(valid_profiles, curated_movies)
     rows = prof.append_ratings(c.dense, resolved)
     split = split_rows(rows, seed)
     factors = _fit(split, rank, iterations, reg, seed)
-    holdout_metrics(split.filter(F.col("is_test")), factors).write.mode("overwrite").parquet(
-        f"{target}/holdout_metrics"
-    )
+    holdout_metrics(split.filter(F.col("is_test")), factors).write.parquet(f"{target}/holdout_metrics")
 
     pairs = prof.candidate_pairs(valid_profiles, curated_movies, "listed")
     scored = sc.score_with_factors(pairs, factors.users, factors.movies)
-    scored.filter(F.col("score").isNull()).write.mode("overwrite").parquet(
-        f"{target}/candidates_without_factors"
-    )
-    return ranked_lists(scored.filter(F.col("score").isNotNull()), curated_movies, n)
+    scored.filter(F.col("score").isNull()).write.parquet(f"{target}/candidates_without_factors")
+    ranked = ranked_lists(scored.filter(F.col("score").isNotNull()), curated_movies, n)
+    ranked.write.parquet(f"{target}/recommendations")
+    record_run(spark, "recommend_for_profiles", tables_dir, target)
+    return spark.read.parquet(f"{target}/recommendations")

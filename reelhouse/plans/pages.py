@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.html import html_nodes
-from reelhouse.session import job_dir
+from reelhouse.session import new_run_dir, record_run
 from reelhouse.sources import tables
 
 
 def page_nodes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every capture and write the nodes table; return it as written."""
-    target = out_dir or f"{job_dir(spark, 'page_nodes', tables_dir)}/nodes"
-    html_nodes(tables.page_captures(spark, tables_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    target = out_dir or new_run_dir(spark, "page_nodes", tables_dir)
+    html_nodes(tables.page_captures(spark, tables_dir)).write.parquet(f"{target}/nodes")
+    record_run(spark, "page_nodes", tables_dir, target)
+    return spark.read.parquet(f"{target}/nodes")
 
 
 def tag_counts(nodes: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from reelhouse.streaming import pages, ratings
 # Part of every stream's folder name. A change to a stream's plan that its
 # checkpointed state cannot follow must come with a new value, so that the job
 # starts a fresh checkpoint instead of failing on the old one.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def _work(spark: SparkSession, job: str, tables_dir: str) -> str:

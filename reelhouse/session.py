@@ -1,10 +1,21 @@
-"""Session helpers: the shared folder for checkpoints and written tables."""
+"""Session helpers: the shared folder, per-run output folders and the runs log.
+
+Jobs never delete or overwrite what is already stored. Each run writes into a
+new folder below ``<shared>/reelhouse/<job>/<hash of the input>/runs/``, and
+when it has finished appends a row to that job's runs log; the latest
+finished run is the current output, so a rerun replaces earlier outputs
+without removing them. Old runs are left for a retention policy to prune.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +43,42 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable output folder of one job for one input location."""
+    """Stable folder of one job for one input location."""
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/reelhouse/{job}/{tag}"
+
+
+def fresh_dir(base: str) -> str:
+    """A folder below ``base`` that no earlier run used: UTC time plus a random suffix."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def new_run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """This run's output folder below the job's ``runs`` folder."""
+    return fresh_dir(f"{job_dir(spark, job, source)}/runs")
+
+
+def _runs_log(spark: SparkSession, job: str, source: str) -> str:
+    return f"{job_dir(spark, job, source)}/runs_log"
+
+
+def record_run(spark: SparkSession, job: str, source: str, run_dir: str) -> None:
+    """Append the finished run to the job's runs log (append only, nothing replaced)."""
+    row = [(job, source, run_dir, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(row, "job string, source string, run_dir string, finished_at timestamp_ntz") \
+        .coalesce(1).write.mode("append").parquet(_runs_log(spark, job, source))
+
+
+def runs(spark: SparkSession, job: str, source: str) -> DataFrame:
+    """The finished runs of a job for an input, newest first."""
+    return spark.read.parquet(_runs_log(spark, job, source)).orderBy(F.desc("finished_at"))
+
+
+def latest_run(spark: SparkSession, job: str, source: str) -> str | None:
+    """Folder of the latest finished run, or None when the job never finished."""
+    try:
+        first = runs(spark, job, source).select("run_dir").first()
+    except AnalysisException:
+        return None
+    return None if first is None else first[0]

@@ -127,13 +127,14 @@ def export_curated(movies: DataFrame, ratings: DataFrame, target: str) -> DataFr
     """Write ``movies.csv`` and ``ratings.csv`` below ``target``; return their lines.
 
     Each CSV is a folder of part files whose name order is the line order. Both
-    are read back and must equal their input exactly.
+    are read back and must equal their input. ``target`` must not hold them
+    yet: nothing already stored is replaced.
     """
     spark = movies.sparkSession
     m_lines = movie_lines(movies)
     r_lines = rating_lines(ratings)
-    m_lines.select("line").coalesce(1).write.mode("overwrite").text(f"{target}/movies.csv")
-    r_lines.select("line").write.mode("overwrite").text(f"{target}/ratings.csv")
+    m_lines.select("line").coalesce(1).write.text(f"{target}/movies.csv")
+    r_lines.select("line").write.text(f"{target}/ratings.csv")
 
     _assert_same(
         movies.select(*MOVIES_CSV_SCHEMA.fieldNames()),

@@ -1,17 +1,22 @@
-"""Stream sources and a keyed table kept as a per-batch changelog.
+"""Stream sources and a keyed table kept as a committed per-batch changelog.
 
 A streaming aggregation in update mode emits, per micro-batch, the new value
-of every key the batch touched. ``KeyedChangelog`` writes those rows into the
-batch's own partition (``batch_id=N``) with dynamic partition overwrite, so a
-batch replayed after a failure rewrites the same partition instead of adding
-rows: with the query's checkpoint this gives exactly-once results. The current
-table is the latest row per key.
+of every key the batch touched. ``KeyedChangelog`` writes those rows into a
+folder of their own (``batch_id=N/attempt=<id>``) and then appends
+``(batch_id, attempt)`` to a commit table. Readers take only committed
+attempts; a batch that Spark replays after a failure is skipped when it
+already committed, and rewritten under a new attempt otherwise. Nothing is
+ever overwritten or deleted, and the query checkpoint plus the commit table
+give exactly-once results. The current table is the latest committed row per
+key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,31 +46,56 @@ def stream_parquet(
     return reader.parquet(path)
 
 
+COMMIT_SCHEMA = "batch_id bigint, attempt string"
+
+
 class KeyedChangelog:
     """A table keyed by ``keys`` whose updates arrive as micro-batches."""
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType):
         self.path = path
         self.keys = list(keys)
+        self.schema = schema
+
+    @property
+    def _rows(self) -> str:
+        return f"{self.path}/rows"
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.path}/commits"
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.parquet(self._commits)
+        except AnalysisException:
+            return spark.createDataFrame([], COMMIT_SCHEMA)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+        spark = batch.sparkSession
+        if self.commits(spark).filter(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.parquet(f"{self._rows}/batch_id={batch_id}/attempt={attempt}")
+        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self._commits)
 
     def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """The latest value of every key, over all committed batches."""
-        log = spark.read.parquet(self.path)
+        """The latest committed value of every key."""
+        try:
+            log = spark.read.option("basePath", self._rows).parquet(self._rows)
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema).select(*columns)
+        committed = log.join(self.commits(spark), ["batch_id", "attempt"], "left_semi")
         values = [c for c in columns if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
+        latest = committed.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
         )
-        return latest.select(*[F.col(c) for c in columns if c in self.keys],
-                             *[F.col(f"__v.{c}").alias(c) for c in values]).select(*columns)
+        return latest.select(
+            *[F.col(c) for c in columns if c in self.keys],
+            *[F.col(f"__v.{c}").alias(c) for c in values],
+        ).select(*columns)
 
 
 def run_to_end(

@@ -2,7 +2,7 @@
 
 Every job reads the log as a file stream, keeps its running aggregate in the
 state store (partial aggregation first, so a hot movie or user costs one row
-per task and batch), and upserts the touched keys into a changelog table. No
+per task and batch), and records the touched keys in a committed changelog. No
 watermark is set: late rows are counted, never dropped, and the state is one
 row per key. Each job returns the table as it stands after the available
 input; rerunning resumes from the checkpoint and yields the same table.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ratings import reject_reason
+from reelhouse.session import fresh_dir
 from reelhouse.sources.tables import RATINGS_SCHEMA
 from reelhouse.streaming.changelog import KeyedChangelog, run_to_end, stream_parquet
 
@@ -33,8 +34,8 @@ def stream_movie_rating_stats(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per movie: row count, mean non-null rating and latest arrival, kept current."""
-    table = KeyedChangelog(f"{work_dir}/movie_stats", ["movie_id"])
     updates = movie_stats_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
+    table = KeyedChangelog(f"{work_dir}/movie_stats", ["movie_id"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/movie_stats", table.write_batch)
     return table.current(spark, ["movie_id", "ratings_count", "ratings_avg", "last_loaded_at"])
 
@@ -64,8 +65,8 @@ def user_counts_stream(ratings: DataFrame) -> DataFrame:
 def stream_user_rating_counts(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    table = KeyedChangelog(f"{work_dir}/user_counts", ["user_id"])
     updates = user_counts_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
+    table = KeyedChangelog(f"{work_dir}/user_counts", ["user_id"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/user_counts", table.write_batch)
     return table.current(spark, ["user_id", "ratings_count", "distinct_movies", "last_rated_at"])
 
@@ -91,8 +92,8 @@ def daily_counts_stream(ratings: DataFrame) -> DataFrame:
 def stream_daily_rating_counts(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    table = KeyedChangelog(f"{work_dir}/daily_counts", ["day"])
     updates = daily_counts_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
+    table = KeyedChangelog(f"{work_dir}/daily_counts", ["day"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/daily_counts", table.write_batch)
     return table.current(spark, ["day", "ratings", "late_ratings"])
 
@@ -126,13 +127,10 @@ def stream_rating_quarantine(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Invalid events with their first failing rule, each once."""
-    table = KeyedChangelog(f"{work_dir}/quarantine_events", [*EVENT_KEY, "reason"])
     stream = stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    run_to_end(
-        events_stream(stream, movies, invalid_only=True),
-        f"{work_dir}/checkpoints/quarantine_events",
-        table.write_batch,
-    )
+    updates = events_stream(stream, movies, invalid_only=True)
+    table = KeyedChangelog(f"{work_dir}/quarantine_events", [*EVENT_KEY, "reason"], updates.schema)
+    run_to_end(updates, f"{work_dir}/checkpoints/quarantine_events", table.write_batch)
     return table.current(spark, EVENT_COLUMNS)
 
 
@@ -146,17 +144,16 @@ def ingest_rating_log(
     """Clean rating table, one row per valid event, plus a quarantine of invalid ones.
 
     The event changelog is built incrementally from the stream; afterwards the
-    ``clean`` and ``quarantine`` tables are rewritten from it whole, so a rerun
-    or a resume after a stop leaves the same two tables.
+    ``clean`` and ``quarantine`` tables are written from it whole into a new
+    snapshot folder, so a rerun or a resume after a stop yields the same two
+    tables without touching earlier snapshots.
     """
-    table = KeyedChangelog(f"{work_dir}/events", [*EVENT_KEY, "reason"])
     stream = stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    run_to_end(events_stream(stream, movies), f"{work_dir}/checkpoints/events", table.write_batch)
-    events = table.current(spark, EVENT_COLUMNS)
-    events.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{work_dir}/quarantine"
-    )
-    events.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-        f"{work_dir}/clean"
-    )
-    return spark.read.parquet(f"{work_dir}/clean")
+    updates = events_stream(stream, movies)
+    table = KeyedChangelog(f"{work_dir}/events", [*EVENT_KEY, "reason"], updates.schema)
+    run_to_end(updates, f"{work_dir}/checkpoints/events", table.write_batch)
+    events = table.current(spark, EVENT_COLUMNS).checkpoint()
+    snapshot = fresh_dir(f"{work_dir}/snapshots")
+    events.filter(F.col("reason").isNotNull()).write.parquet(f"{snapshot}/quarantine")
+    events.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{snapshot}/clean")
+    return spark.read.parquet(f"{snapshot}/clean")

@@ -90,3 +90,18 @@ def test_rerun_without_new_input_changes_nothing(spark, small_dir, scratch_dir):
     first = rs.stream_movie_rating_stats(spark, source, work).collect()
     again = rs.stream_movie_rating_stats(spark, source, work).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_changelog_skips_replays_and_ignores_uncommitted_attempts(spark, scratch_dir):
+    from reelhouse.streaming.changelog import KeyedChangelog
+
+    schema = "k bigint, v bigint"
+    log = KeyedChangelog(f"{scratch_dir}/log", ["k"], spark.createDataFrame([], schema).schema)
+    assert log.current(spark, ["k", "v"]).count() == 0
+    log.write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    log.write_batch(spark.createDataFrame([(1, 99)], schema), 0)
+    # An attempt whose rows were written but never committed, as after a crash.
+    spark.createDataFrame([(2, 77)], schema).write.parquet(f"{scratch_dir}/log/rows/batch_id=1/attempt=aorphan")
+    log.write_batch(spark.createDataFrame([(2, 21)], schema), 1)
+    got = {r.k: r.v for r in log.current(spark, ["k", "v"]).collect()}
+    assert got == {1: 10, 2: 21}
