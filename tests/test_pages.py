@@ -127,3 +127,12 @@ def test_stream_matches_batch_nodes(spark, mid_dir):
     streamed = comparable(streams.stream_page_nodes(spark, mid_dir))
     batch = comparable(pages.page_nodes(spark, mid_dir))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_query_comes_from_the_first_q_input_even_without_value(spark):
+    df = spark.createDataFrame(
+        [(1, "<input name=q><input name=q value=later>"), (2, "<input name=Q value=x><p>")],
+        "page_id bigint, html string",
+    )
+    got = {r.page_id: r.query for r in pages.search_form(html_nodes(df)).collect()}
+    assert got == {1: None, 2: None}
