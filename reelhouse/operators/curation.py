@@ -32,9 +32,6 @@ from reelhouse.operators.relational import (
     update_from,
 )
 
-RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at", "loaded_at")
-
-
 def genre_popular_movies(
     ratings: DataFrame,
     movies: DataFrame,

@@ -40,6 +40,7 @@ def test_validation_rules_in_order(spark):
         6: (10, 10, "out_of_range"),
         7: (15, 10, "valid"),
     }
+    assert {status for _, _, status in got.values()} == set(prof.PROFILE_STATUSES)
 
 
 def test_candidates_listed_versus_rated(spark):

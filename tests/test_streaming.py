@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from reelhouse.functions.ratings import REJECT_REASONS
 from reelhouse.operators.relational import rating_stats
 from reelhouse.sources import tables
 from reelhouse.streaming import ratings as rs
@@ -81,6 +82,8 @@ def test_streams_resume_to_batch_answers(spark, small_dir, scratch_dir):
     events = _batch_events(log, movies)
     _same(clean, events.filter(F.col("reason").isNull()).drop("reason"))
     _same(quarantine, events.filter(F.col("reason").isNotNull()))
+    reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
+    assert reasons <= set(REJECT_REASONS)
     assert clean.count() + quarantine.count() == events.count()
 
 
