@@ -70,12 +70,15 @@ def second_bracket_text(movies: DataFrame) -> DataFrame:
 
 
 def duplicate_titles(movies: DataFrame, key: str = "title") -> DataFrame:
-    """Titles held by two or more movies, with the movies' ids in ascending order."""
-    return (
-        movies.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("movies"),
-            F.array_sort(F.collect_list("movie_id")).alias("movie_ids"),
-        )
-        .filter(F.col("movies") > 1)
+    """Titles held by two or more movies, with the movies' ids in ascending order.
+
+    Titles are counted first (partial aggregation, no lists); ids are gathered
+    only for the titles that repeat, so unique titles never build a list.
+    """
+    repeated = movies.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    ids = (
+        movies.join(repeated.select(key), key, "left_semi")
+        .groupBy(key)
+        .agg(F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))
     )
+    return ids.select(key, F.size("movie_ids").cast("long").alias("movies"), "movie_ids")
