@@ -26,7 +26,7 @@ def test_heavy_hitters_error_bound_under_skew(spark):
     assert 1 in est and 2 in est
 
 
-def test_approx_top_movies_within_contract_bounds(spark, mid_dir):
+def test_approx_top_movies_within_error_bounds(spark, mid_dir):
     k = 50
     got = approx.approx_top_movies(spark, mid_dir, k=k).collect()
     exact = {r.movie_id: r["count"] for r in tables.ratings(spark, mid_dir).groupBy("movie_id").count().collect()}
