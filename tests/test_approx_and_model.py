@@ -89,6 +89,13 @@ def test_recommendations_for_active_users_laws(spark, mid_dir):
         scores = [r.score for r in items]
         assert scores == sorted(scores, reverse=True)
         assert all(r.movie_id in top_ids for r in items)
+    factors = model.fit_factors(spark, mid_dir).collect()
+    factored_users = {r.id for r in factors if r.kind == "user"}
+    factored_movies = {r.id for r in factors if r.kind == "movie"} & top_ids
+    active = {r.user_id for r in curation.active_users(spark, mid_dir).collect()}
+    for user in active & factored_users:
+        candidates = {m for m in factored_movies if (user, m) not in rated}
+        assert len(by_user.get(user, [])) == min(20, len(candidates))
 
 
 def test_recommendations_for_profiles_laws(spark, mid_dir):
