@@ -22,3 +22,7 @@ def test_job_matches_reference_sql(spark, data_root, job, scale):
     con = duck(tables_dir)
     df = registry.JOBS[job](spark, tables_dir)
     assert_same_rows(df, con, reference_sql(job))
+
+
+def test_every_sql_file_belongs_to_a_job():
+    assert set(JOBS) <= set(registry.JOBS)
