@@ -6,8 +6,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from reelhouse.operators import model as mdl
+from reelhouse.operators import scoring as sc
 from reelhouse.operators.sketches import heavy_hitters
 from reelhouse.plans import approx, curation, model
+from reelhouse.plans.model import holdout_metrics
 from reelhouse.sources import tables
 
 
@@ -111,3 +114,24 @@ def test_recommendations_for_profiles_laws(spark, mid_dir):
     for (user, lst, rank), score in ranked.items():
         if lst == "top" and (user, "bottom", rank) in ranked:
             assert score >= ranked[(user, "bottom", rank)]
+
+
+def test_ids_beyond_32_bits_are_encoded_for_the_fit(spark):
+    big = 1 << 40
+    rows = [(big + u, big + m, float((u * m) % 5 + 1)) for u in range(12) for m in range(8)]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    factors = mdl.fit_factors(train, rank=3, iterations=5)
+    users = {r.id for r in factors.users.collect()}
+    movies = {r.id for r in factors.movies.collect()}
+    assert users == {big + u for u in range(12)}
+    assert movies == {big + m for m in range(8)}
+
+
+def test_pairs_without_factors_score_null_and_leave_metrics(spark):
+    pairs = spark.createDataFrame([(1, 10, 3.0), (1, 11, 4.0), (2, 10, 5.0)], "user_id bigint, movie_id bigint, rating double")
+    users = spark.createDataFrame([(1, [1.0, 1.0])], "id bigint, features array<float>")
+    movies = spark.createDataFrame([(10, [1.0, 2.0])], "id bigint, features array<float>")
+    scored = {(r.user_id, r.movie_id): r.score for r in sc.score_with_factors(pairs, users, movies).collect()}
+    assert scored == {(1, 10): 3.0, (1, 11): None, (2, 10): None}
+    m = holdout_metrics(pairs, mdl.Factors(users, movies, None, None, None)).first()
+    assert (m.scored, m.unscored, m.rmse) == (1, 2, 0.0)

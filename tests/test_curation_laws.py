@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelhouse.operators import curation as cur
+from reelhouse.operators.relational import frequent_keys
 from reelhouse.plans import curation
 
 
@@ -139,3 +140,10 @@ def test_newest_rows_cut_inside_a_busy_day(spark):
         assert sorted(non_null, reverse=True) == times[: len(non_null)]
         if any(r.rated_at is None for r in kept):
             assert len(non_null) == len(times)
+
+
+def test_count_equal_to_threshold_is_excluded(spark):
+    t = dt.datetime(2021, 1, 1)
+    rows = [(u, 1, 4.0, t, t) for u in range(3)] + [(u, 2, 4.0, t, t) for u in range(4)]
+    got = {r.movie_id for r in frequent_keys(_ratings(spark, rows), "movie_id", 3).collect()}
+    assert got == {2}
