@@ -126,9 +126,13 @@ def top_movies(
     )
 
 
-def active_users(ratings: DataFrame, top: DataFrame, more_than: int = 20) -> DataFrame:
-    """Users with more than ``more_than`` rows among the top movies, with stats there."""
-    on_top = ratings.join(top.select("movie_id"), "movie_id", "left_semi")
+def on_top_movies(ratings: DataFrame, top: DataFrame) -> DataFrame:
+    """Rating rows whose movie is a top movie."""
+    return ratings.join(top.select("movie_id"), "movie_id", "left_semi").select(*ratings.columns)
+
+
+def active_among(on_top: DataFrame, more_than: int = 20) -> DataFrame:
+    """Users with more than ``more_than`` of the given top-movie rows, with stats there."""
     return (
         rating_stats(on_top, "user_id")
         .filter(F.col("ratings_count") > more_than)
@@ -136,13 +140,19 @@ def active_users(ratings: DataFrame, top: DataFrame, more_than: int = 20) -> Dat
     )
 
 
+def active_users(ratings: DataFrame, top: DataFrame, more_than: int = 20) -> DataFrame:
+    """Users with more than ``more_than`` rows among the top movies, with stats there."""
+    return active_among(on_top_movies(ratings, top), more_than)
+
+
+def dense_among(on_top: DataFrame, users: DataFrame) -> DataFrame:
+    """Top-movie rows of active users, in one pass (not iterated to a core)."""
+    return on_top.join(users.select("user_id"), "user_id", "left_semi").select(*on_top.columns)
+
+
 def dense_ratings(ratings: DataFrame, top: DataFrame, users: DataFrame) -> DataFrame:
     """Rows of top movies by active users, in one pass (not iterated to a core)."""
-    return (
-        ratings.join(top.select("movie_id"), "movie_id", "left_semi")
-        .join(users.select("user_id"), "user_id", "left_semi")
-        .select(*ratings.columns)
-    )
+    return dense_among(on_top_movies(ratings, top), users)
 
 
 def newest_rows(df: DataFrame, newest: int, time_col: str = "rated_at") -> DataFrame:

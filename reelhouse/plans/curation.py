@@ -35,9 +35,11 @@ def curate(
 ) -> Curated:
     """Top movies, active users, curated rows (optionally capped), refreshed stats.
 
-    With ``checkpoint`` the top movies, active users and curated rows are each
-    checkpointed to the shared folder as soon as they are known, for jobs that
-    read them several times; otherwise everything stays one lazy plan.
+    With ``checkpoint`` the top movies, their rating rows, the active users and
+    the curated rows are each checkpointed to the shared folder as soon as
+    they are known, for jobs that read them several times: the full log is
+    then scanned twice (per-movie counts, top-movie rows) instead of three
+    times. Otherwise everything stays one lazy plan.
     """
 
     def keep(df: DataFrame) -> DataFrame:
@@ -46,8 +48,9 @@ def curate(
     if checkpoint:
         shared_dir(ratings.sparkSession)
     top = keep(cur.top_movies(ratings, movies, k=k, after=after))
-    users = keep(cur.active_users(ratings, top, more_than))
-    dense = keep(cur.dense_ratings(ratings, top, users))
+    on_top = keep(cur.on_top_movies(ratings, top))
+    users = keep(cur.active_among(on_top, more_than))
+    dense = keep(cur.dense_among(on_top, users))
     cut = keep(cur.newest_rows(dense, newest)) if newest is not None else dense
     return Curated(
         top=top,
@@ -176,15 +179,17 @@ def curate_training_set(
     turn, so the cut is computed once and the lineage stays short.
     """
     target = out_dir or new_run_dir(spark, "curate_training_set", tables_dir)
+    shared_dir(spark)
     ratings = tables.ratings(spark, tables_dir)
     movies = tables.movies(spark, tables_dir)
     cat.backfill_year(movies).write.parquet(f"{target}/catalog")
     c = curate(ratings, movies, k=k, after=after, more_than=more_than)
     c.top.write.parquet(f"{target}/top_movies")
     top = spark.read.parquet(f"{target}/top_movies")
-    cur.active_users(ratings, top, more_than).write.parquet(f"{target}/active_users")
+    on_top = cur.on_top_movies(ratings, top).checkpoint()
+    cur.active_among(on_top, more_than).write.parquet(f"{target}/active_users")
     users = spark.read.parquet(f"{target}/active_users")
-    cur.dense_ratings(ratings, top, users).write.parquet(f"{target}/ratings")
+    cur.dense_among(on_top, users).write.parquet(f"{target}/ratings")
     dense = spark.read.parquet(f"{target}/ratings")
     cur.refresh_stats(top, dense, "movie_id").write.parquet(f"{target}/movies")
     cur.refresh_stats(users, dense, "user_id").write.parquet(f"{target}/users")
