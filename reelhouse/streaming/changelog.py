@@ -9,6 +9,11 @@ already committed, and rewritten under a new attempt otherwise. Nothing is
 ever overwritten or deleted, and the query checkpoint plus the commit table
 give exactly-once results. The current table is the latest committed row per
 key.
+
+Reads stay bounded: ``compact`` writes the current table to a new snapshot
+folder and logs it with the last batch it covers; the current table is then
+that snapshot plus the committed batches after it (found by partition
+pruning on ``batch_id``).
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+from reelhouse.session import fresh_dir
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +54,7 @@ def stream_parquet(
 
 
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
+SNAPSHOT_SCHEMA = "snapshot string, up_to_batch bigint"
 
 
 class KeyedChangelog:
@@ -65,11 +73,26 @@ class KeyedChangelog:
     def _commits(self) -> str:
         return f"{self.path}/commits"
 
-    def commits(self, spark: SparkSession) -> DataFrame:
+    @property
+    def _snapshot_log(self) -> str:
+        return f"{self.path}/snapshot_log"
+
+    def _read_or_empty(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         try:
-            return spark.read.parquet(self._commits)
+            return spark.read.parquet(path)
         except AnalysisException:
-            return spark.createDataFrame([], COMMIT_SCHEMA)
+            return spark.createDataFrame([], schema)
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        return self._read_or_empty(spark, self._commits, COMMIT_SCHEMA)
+
+    def latest_snapshot(self, spark: SparkSession) -> tuple[str, int] | None:
+        row = (
+            self._read_or_empty(spark, self._snapshot_log, SNAPSHOT_SCHEMA)
+            .orderBy(F.desc("up_to_batch"))
+            .first()
+        )
+        return None if row is None else (row["snapshot"], row["up_to_batch"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -82,12 +105,27 @@ class KeyedChangelog:
         ).parquet(self._commits)
 
     def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """The latest committed value of every key."""
+        """The latest committed value of every key: last snapshot plus newer batches."""
+        snapshot = self.latest_snapshot(spark)
+        up_to = -1 if snapshot is None else snapshot[1]
+        parts = []
+        if snapshot is not None:
+            parts.append(
+                spark.read.parquet(snapshot[0]).select(*columns, F.lit(up_to).alias("batch_id"))
+            )
         try:
             log = spark.read.option("basePath", self._rows).parquet(self._rows)
+            newer = log.filter(F.col("batch_id") > up_to).join(
+                self.commits(spark).filter(F.col("batch_id") > up_to), ["batch_id", "attempt"], "left_semi"
+            )
+            parts.append(newer.select(*columns, F.col("batch_id").cast("long")))
         except AnalysisException:
+            pass
+        if not parts:
             return spark.createDataFrame([], self.schema).select(*columns)
-        committed = log.join(self.commits(spark), ["batch_id", "attempt"], "left_semi")
+        committed = parts[0]
+        for part in parts[1:]:
+            committed = committed.unionByName(part)
         values = [c for c in columns if c not in self.keys]
         latest = committed.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
@@ -97,6 +135,19 @@ class KeyedChangelog:
             *[F.col(f"__v.{c}").alias(c) for c in values],
         ).select(*columns)
 
+    def compact(self, spark: SparkSession, columns: Sequence[str], every: int = 10) -> None:
+        """Snapshot the current table once ``every`` batches have committed since the last one."""
+        newest = self.commits(spark).agg(F.max("batch_id")).first()[0]
+        snapshot = self.latest_snapshot(spark)
+        up_to = -1 if snapshot is None else snapshot[1]
+        if newest is None or newest - up_to < every:
+            return
+        path = fresh_dir(f"{self.path}/snapshots")
+        self.current(spark, columns).write.parquet(path)
+        spark.createDataFrame([(path, newest)], SNAPSHOT_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(self._snapshot_log)
+
 
 def run_to_end(
     updates: DataFrame,

@@ -37,7 +37,9 @@ def stream_movie_rating_stats(
     updates = movie_stats_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
     table = KeyedChangelog(f"{work_dir}/movie_stats", ["movie_id"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/movie_stats", table.write_batch)
-    return table.current(spark, ["movie_id", "ratings_count", "ratings_avg", "last_loaded_at"])
+    columns = ["movie_id", "ratings_count", "ratings_avg", "last_loaded_at"]
+    table.compact(spark, columns)
+    return table.current(spark, columns)
 
 
 def user_counts_stream(ratings: DataFrame) -> DataFrame:
@@ -68,7 +70,9 @@ def stream_user_rating_counts(
     updates = user_counts_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
     table = KeyedChangelog(f"{work_dir}/user_counts", ["user_id"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/user_counts", table.write_batch)
-    return table.current(spark, ["user_id", "ratings_count", "distinct_movies", "last_rated_at"])
+    columns = ["user_id", "ratings_count", "distinct_movies", "last_rated_at"]
+    table.compact(spark, columns)
+    return table.current(spark, columns)
 
 
 def daily_counts_stream(ratings: DataFrame) -> DataFrame:
@@ -95,7 +99,9 @@ def stream_daily_rating_counts(
     updates = daily_counts_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
     table = KeyedChangelog(f"{work_dir}/daily_counts", ["day"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/daily_counts", table.write_batch)
-    return table.current(spark, ["day", "ratings", "late_ratings"])
+    columns = ["day", "ratings", "late_ratings"]
+    table.compact(spark, columns)
+    return table.current(spark, columns)
 
 
 def events_stream(ratings: DataFrame, movies: DataFrame, invalid_only: bool = False) -> DataFrame:
@@ -131,6 +137,7 @@ def stream_rating_quarantine(
     updates = events_stream(stream, movies, invalid_only=True)
     table = KeyedChangelog(f"{work_dir}/quarantine_events", [*EVENT_KEY, "reason"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/quarantine_events", table.write_batch)
+    table.compact(spark, EVENT_COLUMNS)
     return table.current(spark, EVENT_COLUMNS)
 
 
@@ -152,6 +159,7 @@ def ingest_rating_log(
     updates = events_stream(stream, movies)
     table = KeyedChangelog(f"{work_dir}/events", [*EVENT_KEY, "reason"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/events", table.write_batch)
+    table.compact(spark, EVENT_COLUMNS)
     events = table.current(spark, EVENT_COLUMNS).checkpoint()
     snapshot = fresh_dir(f"{work_dir}/snapshots")
     events.filter(F.col("reason").isNotNull()).write.parquet(f"{snapshot}/quarantine")

@@ -108,3 +108,20 @@ def test_changelog_skips_replays_and_ignores_uncommitted_attempts(spark, scratch
     log.write_batch(spark.createDataFrame([(2, 21)], schema), 1)
     got = {r.k: r.v for r in log.current(spark, ["k", "v"]).collect()}
     assert got == {1: 10, 2: 21}
+
+
+def test_changelog_compaction_keeps_the_current_table(spark, scratch_dir):
+    from reelhouse.streaming.changelog import KeyedChangelog
+
+    schema = "k bigint, v bigint"
+    log = KeyedChangelog(f"{scratch_dir}/log", ["k"], spark.createDataFrame([], schema).schema)
+    expected = {}
+    for batch in range(25):
+        rows = [(batch % 4, batch), (100 + batch, batch)]
+        for k, v in rows:
+            expected[k] = v
+        log.write_batch(spark.createDataFrame(rows, schema), batch)
+        log.compact(spark, ["k", "v"], every=10)
+    assert log.latest_snapshot(spark)[1] == 19
+    got = {r.k: r.v for r in log.current(spark, ["k", "v"]).collect()}
+    assert got == expected
