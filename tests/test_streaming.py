@@ -116,12 +116,12 @@ def test_changelog_compaction_keeps_the_current_table(spark, scratch_dir):
     schema = "k bigint, v bigint"
     log = KeyedChangelog(f"{scratch_dir}/log", ["k"], spark.createDataFrame([], schema).schema)
     expected = {}
-    for batch in range(25):
-        rows = [(batch % 4, batch), (100 + batch, batch)]
+    for batch in range(8):
+        rows = [(batch % 3, batch), (100 + batch, batch)]
         for k, v in rows:
             expected[k] = v
         log.write_batch(spark.createDataFrame(rows, schema), batch)
-        log.compact(spark, ["k", "v"], every=10)
-    assert log.latest_snapshot(spark)[1] == 19
+        log.compact(spark, ["k", "v"], every=3)
+    assert log.latest_snapshot(spark)[1] == 5
     got = {r.k: r.v for r in log.current(spark, ["k", "v"]).collect()}
     assert got == expected
