@@ -30,11 +30,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+def _is_file(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+    """Whether ``path`` names one file rather than a folder (a listing, no data read)."""
+    target = path.rstrip("/")
+    try:
+        files = spark.read.schema(schema).parquet(target).inputFiles()
+    except AnalysisException:
+        return False
+    return any(f.rstrip("/").endswith(target) for f in files)
 
 
 def stream_parquet(
@@ -47,7 +50,7 @@ def stream_parquet(
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, path):
+    if _is_file(spark, path, schema):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
