@@ -18,6 +18,10 @@ from reelhouse.streaming import pages, ratings
 # starts a fresh checkpoint instead of failing on the old one.
 STATE_VERSION = "v2"
 
+# Files per micro-batch: a first run over a long history is processed in
+# bounded batches instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def _work(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{job_dir(spark, job, tables_dir)}/{STATE_VERSION}"
@@ -28,6 +32,7 @@ def stream_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame
         spark,
         tables.table_path(tables_dir, "ratings"),
         _work(spark, "stream_movie_rating_stats", tables_dir),
+        MAX_FILES_PER_TRIGGER,
     )
 
 
@@ -36,6 +41,7 @@ def stream_user_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame
         spark,
         tables.table_path(tables_dir, "ratings"),
         _work(spark, "stream_user_rating_counts", tables_dir),
+        MAX_FILES_PER_TRIGGER,
     )
 
 
@@ -44,6 +50,7 @@ def stream_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFram
         spark,
         tables.table_path(tables_dir, "ratings"),
         _work(spark, "stream_daily_rating_counts", tables_dir),
+        MAX_FILES_PER_TRIGGER,
     )
 
 
@@ -53,6 +60,7 @@ def stream_rating_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_path(tables_dir, "ratings"),
         tables.movies(spark, tables_dir),
         _work(spark, "stream_rating_quarantine", tables_dir),
+        MAX_FILES_PER_TRIGGER,
     )
 
 
@@ -62,6 +70,7 @@ def ingest_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_path(tables_dir, "ratings"),
         tables.movies(spark, tables_dir),
         _work(spark, "ingest_rating_log", tables_dir),
+        MAX_FILES_PER_TRIGGER,
     )
 
 
@@ -70,4 +79,5 @@ def stream_page_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables.table_path(tables_dir, "page_captures"),
         _work(spark, "stream_page_nodes", tables_dir),
+        MAX_FILES_PER_TRIGGER,
     )
