@@ -107,18 +107,21 @@ def candidate_pairs(profiles: DataFrame, curated: DataFrame, exclude: str = "lis
     """Each profile user with every curated movie whose title the profile does not hold.
 
     ``exclude='listed'`` removes every listed title, rated or not; ``'rated'``
-    removes only rated ones. The result is a product of users and curated
-    movies by definition; the curated side is a top-k (at most ``k`` rows,
-    which the planner knows from the limit), so it is broadcast to the user
-    side and the product grows linearly with the number of users. The
-    anti-join then removes the user's own titles by ``(user_id, title)``.
+    removes only rated ones. The curated movies are a top-k, so their list
+    has at most ``k`` entries: it is built once as a scalar subquery and
+    exploded for each user, which gives every user the whole list with no
+    join between users and movies, at a cost linear in the number of users.
+    The anti-join then removes the user's own titles by ``(user_id, title)``.
     """
     if exclude not in ("listed", "rated"):
         raise ValueError("exclude must be 'listed' or 'rated'")
     users = profiles.select("user_id").distinct()
     own = profiles if exclude == "listed" else rated_entries(profiles)
     own = own.select("user_id", "title").distinct()
-    pairs = users.crossJoin(curated.select("movie_id", "title"))
+    curated_list = curated.select(F.collect_list(F.struct("movie_id", "title")).alias("movies"))
+    pairs = users.select("user_id", F.explode(curated_list.scalar()).alias("m")).select(
+        "user_id", F.col("m.movie_id").alias("movie_id"), F.col("m.title").alias("title")
+    )
     return pairs.join(own, ["user_id", "title"], "left_anti").select("user_id", "movie_id")
 
 

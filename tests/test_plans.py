@@ -1,4 +1,4 @@
-"""Physical plans: Python only where a job needs it, products only where the output is one."""
+"""Physical plans: Python only where a job needs it, and no cross products anywhere."""
 
 from __future__ import annotations
 
@@ -19,15 +19,6 @@ PYTHON_JOBS = {
     "recommendation_report",
 }
 
-# Jobs whose output is users x curated movies by definition.
-PRODUCT_JOBS = {
-    "profile_candidates",
-    "score_candidates",
-    "rank_recommendations",
-    "recommendation_report",
-    "recommend_for_profiles",
-}
-
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonMapInArrow")
 PRODUCT_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -37,12 +28,11 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", sorted(registry.JOBS))
-def test_python_and_products_only_where_needed(spark, small_dir, job):
+def test_python_only_where_needed_and_no_products(spark, small_dir, job):
     plan = _plan(registry.JOBS[job](spark, small_dir))
     if job not in PYTHON_JOBS:
         assert not any(node in plan for node in PYTHON_NODES), plan
-    if job not in PRODUCT_JOBS:
-        assert not any(node in plan for node in PRODUCT_NODES), plan
+    assert not any(node in plan for node in PRODUCT_NODES), plan
 
 
 def test_scans_prune_columns_and_push_filters(spark, small_dir):
