@@ -54,14 +54,15 @@ def _summarize(batches: Iterator[pa.RecordBatch], key: str, counters: int) -> It
 
 
 def heavy_hitters(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
-    """Estimated counts of the frequent values of a non-null bigint ``key``.
+    """Estimated counts of the frequent values of a bigint ``key``.
 
     Estimates never exceed the true count and fall short of it by at most
     N / (counters + 1); any value with more than N / (counters + 1) rows is
-    present.
+    present. Null keys are not counted.
     """
     schema = T.StructType(
         [T.StructField(key, T.LongType()), T.StructField("est_count", T.LongType())]
     )
-    partial = df.select(key).mapInArrow(lambda it: _summarize(it, key, counters), schema)
+    keys = df.select(key).filter(F.col(key).isNotNull())
+    partial = keys.mapInArrow(lambda it: _summarize(it, key, counters), schema)
     return partial.groupBy(key).agg(F.sum("est_count").alias("est_count"))
