@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+import math
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -47,10 +48,16 @@ def csv_line(*fields: Column) -> Column:
     return F.concat_ws(",", *[csv_field(f) for f in fields])
 
 
+# Wide enough for any finite double written out in full with two decimals.
+_EXACT = Context(prec=400)
+
+
 def _round2(x: float | None) -> str | None:
     if x is None or pd.isna(x):
         return None
-    return str(Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    return str(Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP, context=_EXACT))
 
 
 @F.pandas_udf(T.StringType())
