@@ -2,9 +2,10 @@
 
 A streaming aggregation in update mode emits, per micro-batch, the new value
 of every key the batch touched. ``KeyedChangelog`` writes those rows into a
-folder of their own (``batch_id=N/attempt=<id>``) and then appends
-``(batch_id, attempt)`` to a commit table. Readers take only committed
-attempts; a batch that Spark replays after a failure is skipped when it
+folder of their own (``batch_id=N/attempt=<id>``) and then writes a commit
+marker at the same place in a commit table. Readers take only committed
+attempts; checking whether one batch committed reads that batch's folder
+only; a batch that Spark replays after a failure is skipped when it
 already committed, and rewritten under a new attempt otherwise. Nothing is
 ever overwritten or deleted, and the query checkpoint plus the commit table
 give exactly-once results. The current table is the latest committed row per
@@ -57,6 +58,7 @@ def stream_parquet(
 
 
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
+MARKER_SCHEMA = "committed boolean"
 SNAPSHOT_SCHEMA = "snapshot string, up_to_batch bigint"
 
 
@@ -87,7 +89,21 @@ class KeyedChangelog:
             return spark.createDataFrame([], schema)
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        return self._read_or_empty(spark, self._commits, COMMIT_SCHEMA)
+        """Committed ``(batch_id, attempt)`` pairs, from the marker folder names."""
+        try:
+            markers = spark.read.schema(MARKER_SCHEMA).option("basePath", self._commits).parquet(
+                self._commits
+            )
+        except AnalysisException:
+            return spark.createDataFrame([], COMMIT_SCHEMA)
+        return markers.select(F.col("batch_id").cast("long"), F.col("attempt").cast("string"))
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        try:
+            marker = spark.read.schema(MARKER_SCHEMA).parquet(f"{self._commits}/batch_id={batch_id}")
+        except AnalysisException:
+            return False
+        return bool(marker.limit(1).count())
 
     def latest_snapshot(self, spark: SparkSession) -> tuple[str, int] | None:
         row = (
@@ -99,13 +115,13 @@ class KeyedChangelog:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self.commits(spark).filter(F.col("batch_id") == batch_id).limit(1).count():
+        if self.committed(spark, batch_id):
             return
         attempt = "a" + uuid.uuid4().hex
         batch.write.parquet(f"{self._rows}/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._commits)
+        spark.createDataFrame([(True,)], MARKER_SCHEMA).coalesce(1).write.parquet(
+            f"{self._commits}/batch_id={batch_id}/attempt={attempt}"
+        )
 
     def current(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         """The latest committed value of every key: last snapshot plus newer batches."""
