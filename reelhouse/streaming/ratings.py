@@ -10,6 +10,7 @@ input; rerunning resumes from the checkpoint and yields the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,17 +152,23 @@ def ingest_rating_log(
     """Clean rating table, one row per valid event, plus a quarantine of invalid ones.
 
     The event changelog is built incrementally from the stream; afterwards the
-    ``clean`` and ``quarantine`` tables are written from it whole into a new
-    snapshot folder, so a rerun or a resume after a stop yields the same two
-    tables without touching earlier snapshots.
+    current events are written once into a new snapshot folder, partitioned by
+    outcome: ``outcome=clean`` is the clean table (its ``reason`` column is
+    null throughout) and ``outcome=quarantine`` holds the invalid events with
+    their reason. A rerun or a resume after a stop yields the same two tables
+    without touching earlier snapshots.
     """
     stream = stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
     updates = events_stream(stream, movies)
     table = KeyedChangelog(f"{work_dir}/events", [*EVENT_KEY, "reason"], updates.schema)
     run_to_end(updates, f"{work_dir}/checkpoints/events", table.write_batch)
     table.compact(spark, EVENT_COLUMNS)
-    events = table.current(spark, EVENT_COLUMNS).checkpoint()
+    events = table.current(spark, EVENT_COLUMNS)
     snapshot = fresh_dir(f"{work_dir}/snapshots")
-    events.filter(F.col("reason").isNotNull()).write.parquet(f"{snapshot}/quarantine")
-    events.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{snapshot}/clean")
-    return spark.read.parquet(f"{snapshot}/clean")
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    events.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(snapshot)
+    try:
+        clean = spark.read.parquet(f"{snapshot}/outcome=clean")
+    except AnalysisException:
+        clean = spark.createDataFrame([], events.schema)
+    return clean.drop("reason")
