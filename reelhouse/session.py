@@ -66,8 +66,9 @@ def _runs_log(spark: SparkSession, job: str, source: str) -> str:
 def record_run(spark: SparkSession, job: str, source: str, run_dir: str) -> None:
     """Append the finished run to the job's runs log (append only, nothing replaced)."""
     row = [(job, source, run_dir, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, "job string, source string, run_dir string, finished_at timestamp_ntz") \
-        .coalesce(1).write.mode("append").parquet(_runs_log(spark, job, source))
+    schema = "job string, source string, run_dir string, finished_at timestamp_ntz"
+    log = spark.createDataFrame(row, schema).coalesce(1)
+    log.write.mode("append").parquet(_runs_log(spark, job, source))
 
 
 def runs(spark: SparkSession, job: str, source: str) -> DataFrame:
