@@ -19,3 +19,13 @@ def test_rerun_becomes_current_and_keeps_the_earlier_run(spark, small_dir):
     ]
     assert spark.read.parquet(f"{first_dir}/movies").count() == first.count()
     assert sorted(second.collect()) == sorted(first.collect())
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch_dir, capsys):
+    from reelhouse.__main__ import main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert "count_ratings" in listed and "page_nodes" in listed
+    main(["count_ratings", small_dir, "--out", f"{scratch_dir}/count"])
+    assert spark.read.parquet(f"{scratch_dir}/count").first().ratings > 0
