@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import byte_bpe, passages
+from reelhouse.llm import byte_bpe, licenses, near_copies, passages
 from reelhouse.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,3 +30,23 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = passages.contamination(docs, items)
     digest = F.sha2(F.concat_ws(",", "items"), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of license phrases and labels of license notices in every document."""
+    found = licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.concat_ws(",", "phrase_labels").alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of near copies that every document belongs to."""
+    return near_copies.link_near_copies(read_table(spark, tables_dir, "documents"))
