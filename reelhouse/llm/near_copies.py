@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -42,16 +42,38 @@ PERCENT = 85
 BITS = 1024
 BUCKETS = 1 << 20
 SLOTS = 1 << 20
+PAIRS_AT_ONCE = 1 << 16
 
 
 def text_sets(column: pa.Array, reader: WordReader, size: int) -> Iterator[tuple[np.ndarray, int]]:
     """Each text's distinct shingle hashes in order, and a 64-bit name of the set."""
     shingles, places = word_ngrams(*reader.read(column), size)
     for a, b in zip(places[:-1].tolist(), places[1:].tolist(), strict=True):
-        own = np.unique(shingles[a:b])
+        own = np.sort(shingles[a:b])
+        if b - a > 1:
+            own = own[np.append(True, own[1:] != own[:-1])]
         yield own, int(mix(np.array([mix(own + np.uint64(17)).sum(dtype=np.uint64) + np.uint64(len(own))]))[0].view(np.int64))
 
 
+def set_bitmap(own: np.ndarray) -> np.ndarray:
+    """Which of its bits an odd number of shingles fall on; sets over twice as large as it get four times the bits."""
+    bits = BITS
+    while len(own) > 2 * bits:
+        bits *= 4
+    odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
+def fold(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """The bitmap that the same set has with fewer bits."""
+    return np.bitwise_xor.reduce(bitmap.view(np.uint64).reshape(-1, words), 0)
+
+
+def can_link(n: np.ndarray, m: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes ``n`` and ``m`` can reach the threshold when their bitmaps differ in so many bits."""
+    return (n + m - differ) // 2 * (100 + percent) >= percent * (n + m)
+
+
 def whole_groups(batches, key: str) -> Iterator[pa.Table]:
     """Sorted rows in tables that never cut the rows of one key apart."""
     held: list[pa.RecordBatch] = []
@@ -76,15 +98,15 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
         reader, counts = WordReader(False), np.zeros(BUCKETS, np.int64)
         names = ["id", "n", "name", "bits", "bucket", "count"]
         for batch in slices(batches, "text"):
-            sizes, keys, bits = [], [], []
+            sizes, keys, bits, hit = [], [], [], []
             for own, name in text_sets(batch.column(1), reader, size):
                 sizes.append(len(own))
                 keys.append(name)
-                odd = np.bincount((own & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS).astype(np.uint8) & 1
-                bits.append(np.packbits(odd).view(np.int64))
-                np.add.at(counts, (own >> np.uint64(44)).astype(np.int64), 1)
+                bits.append(set_bitmap(own))
+                hit.append((own >> np.uint64(44)).astype(np.int64))
+            counts += np.bincount(np.concatenate(hit), minlength=BUCKETS)
             n = batch.num_rows
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * (BITS // 64), pa.int32()), pa.array(np.concatenate(bits)))
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, bits)]), pa.int32()), pa.array(np.concatenate(bits)))
             none = pa.nulls(n, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), lists, none, none], names)
         often = np.flatnonzero(counts > 8 + 4 * counts.mean())
@@ -148,23 +170,30 @@ def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for table in whole_groups(batches, "tile"):
             tile, n, name, root, guest = (table[c].to_numpy() for c in ("tile", "n", "name", "root", "guest"))
-            bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(n), -1)
-            ends = np.append(np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(tile))
-            found, begin = [], 0
-            for end in ends.tolist():
-                for i in range(begin, end - 1):
-                    stop = begin + int(np.searchsorted(n[begin:end], 100 * n[i] // percent, "right"))
-                    other = np.arange(i + 1, stop)
-                    other = other[(root[other] != root[i]) & ~(guest[other] & guest[i])]
-                    differ = np.bitwise_count(bits[other] ^ bits[i]).sum(1, dtype=np.int64)
-                    both = n[other] + n[i]
-                    other = other[(both - differ) // 2 * (100 + percent) >= percent * both]
-                    if len(other):
-                        found.append(np.stack([np.full(len(other), name[i]), name[other]], 1))
-                begin = end
-            if found:
-                pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)], ["a", "b"])
+            lists = table["bits"].combine_chunks()
+            flat, cuts = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            words = np.diff(cuts)
+            begins = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
+            least = np.repeat(np.minimum.reduceat(words, begins), np.diff(np.append(begins, len(tile))))
+            found = [np.zeros((0, 2), np.int64)]
+            for width in np.unique(least).tolist():  # tiles by the size of their smallest bitmap
+                rows = np.flatnonzero(least == width)
+                wide = np.stack([fold(flat[a:b], width) for a, b in zip(cuts[rows].tolist(), cuts[rows + 1].tolist(), strict=True)])
+                left = np.arange(len(rows) - 1)
+                step = 1
+                while len(left):  # each row with the next, with the one after it, and so on
+                    i, j = rows[left], rows[left + step]
+                    near = (tile[i] == tile[j]) & (100 * n[i] >= percent * n[j])
+                    left, i, j = left[near], i[near], j[near]
+                    new = np.flatnonzero((root[i] != root[j]) & ~(guest[i] & guest[j]))
+                    for at in np.split(new, range(PAIRS_AT_ONCE, len(new), PAIRS_AT_ONCE)):
+                        differ = np.bitwise_count(wide[left[at]] ^ wide[left[at] + step]).sum(1, dtype=np.int64)
+                        good = at[can_link(n[i[at]], n[j[at]], differ, percent)]
+                        found.append(np.stack([name[i[good]], name[j[good]]], 1))
+                    step += 1
+                    left = left[left + step < len(rows)]
+            pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)], ["a", "b"])
 
     return rows.repartition("tile").sortWithinPartitions("tile", "n", "name").mapInArrow(run, "a long, b long").distinct()
 
@@ -202,11 +231,22 @@ def _linked(pairs: DataFrame, texts: DataFrame, sets: DataFrame, size: int, perc
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _can_link(percent: int) -> Column:
-    """Whether two bitmaps (columns ``x`` and ``y``, sizes ``n`` and ``m``) allow the threshold."""
-    differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")), F.lit(0).cast("long"), lambda s, c: s + c)
-    both = F.col("n") + F.col("m")
-    return F.floor((both - differ) / 2) * (100 + percent) >= both * percent
+def _promising(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps allow the threshold."""
+
+    def run(batches):
+        for batch in batches:
+            n, m = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+            differ = np.zeros(len(n), np.int64)
+            for i, (x, y) in enumerate(zip(batch.column(4), batch.column(5), strict=True)):
+                x, y = x.values.to_numpy(), y.values.to_numpy()
+                words = min(len(x), len(y))
+                differ[i] = np.bitwise_count(fold(x, words) ^ fold(y, words)).sum()
+            yield batch.select(["a", "b"]).filter(pa.array(can_link(n, m, differ, percent)))
+
+    first = sets.select(F.col("name").alias("a"), F.col("n"), F.col("bits").alias("x"))
+    second = sets.select(F.col("name").alias("b"), F.col("n").alias("m"), F.col("bits").alias("y"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -228,9 +268,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     postings = stored(_shared_postings(_postings(texts, level, size, percent), percent), "shared_shingles")
     bits = sets.select("name", "bits")
     next_to = postings.filter("before is not null").select(F.least("name", "before").alias("a"), F.greatest("name", "before").alias("b")).distinct()
-    first = sets.select(F.col("name").alias("a"), F.col("n"), F.col("bits").alias("x"))
-    second = sets.select(F.col("name").alias("b"), F.col("n").alias("m"), F.col("bits").alias("y"))
-    near = stored(next_to.join(first, "a").join(second, "b").filter(_can_link(percent)).select("a", "b"), "near_pairs")
+    near = stored(_promising(next_to, sets, percent), "near_pairs")
     links = stored(_linked(near, texts, sets, size, percent), "links")
     roots = connected_groups(links)
 
