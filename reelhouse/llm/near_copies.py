@@ -10,8 +10,9 @@ of either set, so in any common order of all shingles they share one among
 the first ``size - ceil(t * size) + 1`` of each. Rare shingles come first in that
 order, so passages that many texts quote seldom define a tile. Equal sets
 are one node from the start. Texts that stand next to each other in a tile are
-compared first; tiles whose texts are all connected by then need no more
-work, which keeps large groups of copies linear.
+compared first, then each text with the most similar one of every tile; tiles
+whose texts are all connected by then need no more work, which keeps large
+groups of copies from being compared pair by pair.
 
 Defined results: a null or empty text has an empty set and links with
 nothing; repeated rows and ids are rows of one component when their sets
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -164,8 +165,25 @@ def _shared_postings(postings: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(run, "shingle long, name long, n long, before long")
 
 
-def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs within tiles that aren't connected yet and whose bitmaps allow the threshold."""
+def _open_tiles(postings: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sets by tile (a shared shingle and a size band), for tiles that hold sets not yet connected.
+
+    A set is in the tile of its own size band and a guest in that of the next.
+    """
+    held = postings.select("shingle", "name", "n").join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    band = F.floor(F.log("n") / F.lit(math.log(100 / percent)) + F.lit(1e-9))
+    places = F.array(*[F.struct(F.xxhash64("shingle", band + k).alias("tile"), F.lit(k == 1).alias("guest")) for k in (0, 1)])
+    rows = held.select("name", "n", "root", F.explode(places).alias("t")).select("name", "n", "root", "t.*")
+    tile = Window.partitionBy("tile")
+    rows = rows.withColumn("open", (F.min("root").over(tile) < F.max("root").over(tile)) & ~F.min("guest").over(tile))
+    return rows.filter("open").join(sets.select("name", "bits"), "name").select("tile", "n", "name", "root", "guest", "bits")
+
+
+def _tile_pairs(rows: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs within tiles that aren't connected yet and whose bitmaps allow the threshold.
+
+    With ``closest`` each set is paired with the most similar one of each tile only.
+    """
 
     def run(batches):
         for table in whole_groups(batches, "tile"):
@@ -180,6 +198,7 @@ def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
                 rows = np.flatnonzero(least == width)
                 wide = np.stack([fold(flat[a:b], width) for a, b in zip(cuts[rows].tolist(), cuts[rows + 1].tolist(), strict=True)])
                 left = np.arange(len(rows) - 1)
+                best, partner = np.full(len(rows), np.iinfo(np.int64).max), np.full(len(rows), -1)
                 step = 1
                 while len(left):  # each row with the next, with the one after it, and so on
                     i, j = rows[left], rows[left + step]
@@ -188,10 +207,18 @@ def _tile_pairs(rows: DataFrame, percent: int) -> DataFrame:
                     new = np.flatnonzero((root[i] != root[j]) & ~(guest[i] & guest[j]))
                     for at in np.split(new, range(PAIRS_AT_ONCE, len(new), PAIRS_AT_ONCE)):
                         differ = np.bitwise_count(wide[left[at]] ^ wide[left[at] + step]).sum(1, dtype=np.int64)
-                        good = at[can_link(n[i[at]], n[j[at]], differ, percent)]
-                        found.append(np.stack([name[i[good]], name[j[good]]], 1))
+                        can = can_link(n[i[at]], n[j[at]], differ, percent)
+                        good, differ = at[can], differ[can]
+                        if not closest:
+                            found.append(np.stack([name[i[good]], name[j[good]]], 1))
+                            continue
+                        for own, other in ((left[good], left[good] + step), (left[good] + step, left[good])):
+                            better = differ < best[own]
+                            best[own[better]], partner[own[better]] = differ[better], other[better]
                     step += 1
                     left = left[left + step < len(rows)]
+                own = np.flatnonzero(partner >= 0)
+                found.append(np.stack([name[rows[own]], name[rows[partner[own]]]], 1))
             pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)], ["a", "b"])
 
@@ -266,23 +293,17 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sets = stored(members.filter("n > 0").groupBy("name").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "distinct_sets")
 
     postings = stored(_shared_postings(_postings(texts, level, size, percent), percent), "shared_shingles")
-    bits = sets.select("name", "bits")
     next_to = postings.filter("before is not null").select(F.least("name", "before").alias("a"), F.greatest("name", "before").alias("b")).distinct()
     near = stored(_promising(next_to, sets, percent), "near_pairs")
     links = stored(_linked(near, texts, sets, size, percent), "links")
     roots = connected_groups(links)
 
-    held = postings.select("shingle", "name", "n").join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-    open_tiles = held.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("shingle")
-    band = F.floor(F.log("n") / F.lit(math.log(100 / percent)) + F.lit(1e-9))
-    rows = held.join(open_tiles, "shingle", "left_semi").join(bits, "name")
-    rows = rows.select("n", "name", "root", "bits", "shingle", F.explode(F.array(F.struct(band.alias("band"), F.lit(False).alias("guest")), F.struct((band + 1).alias("band"), F.lit(True).alias("guest")))).alias("t"))
-    rows = rows.select(F.xxhash64("shingle", "t.band").alias("tile"), "n", "name", "root", "t.guest", "bits")
-    rest = stored(_tile_pairs(rows, percent), "tile_pairs")
-    more = _linked(rest, texts, sets, size, percent)
-    groups = connected_groups(links.union(more))
-
-    named = members.select("id", "n", "name").join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-    low = sets.select("name", F.col("id").alias("low")).join(groups.withColumnRenamed("node", "name"), "name", "left")
+    for closest in (True, False):
+        pairs = stored(_tile_pairs(_open_tiles(postings, roots, sets, percent), percent, closest), "tile_pairs")
+        links = stored(links.union(_linked(pairs, texts, sets, size, percent)), "links")
+        roots = connected_groups(links)
+
+    named = members.select("id", "n", "name").join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    low = sets.select("name", F.col("id").alias("low")).join(roots.withColumnRenamed("node", "name"), "name", "left")
     low = low.groupBy(F.coalesce("root", "name").alias("root")).agg(F.min("low").alias("low"))
     return named.join(low, "root", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("low")).otherwise(F.col("id")).alias("component_id"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import byte_bpe, licenses, near_copies, passages
+from reelhouse.llm import byte_bpe, domain_loss, languages, licenses, lines, near_copies, passages, site_quality
 from reelhouse.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -50,3 +50,35 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near copies that every document belongs to."""
     return near_copies.link_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document.
+
+    The field learns from the documents whose ``crc32(doc_id) % 4`` is not 2;
+    the others are held out, so that its accuracy can be measured on them.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    field = languages.fit_languages(docs.filter(~held_out))
+    return languages.identify_languages(docs, field, keep={"doc_id": F.col("doc_id"), "held_out": held_out})
+
+
+def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that another one, or itself, has already."""
+    found = lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def good_text_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close every document is to those labelled well written and harmless."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    good = docs.join(labels.filter("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
+    return domain_loss.domain_losses(docs, good)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality and toxicity of every document, with its source as site and its language as part of the site."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    judges = site_quality.fit_judges(docs, labels)
+    return site_quality.judge_texts(docs, judges, F.col("source"), F.col("lang"))
