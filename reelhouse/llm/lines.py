@@ -35,6 +35,7 @@ SIMILARITY = 0.8
 BLOCKS = 8
 BLOCK_BITS = 24
 REACH = 8
+MOST_BITS = 16  # of 63 SimHash bits; lines of similarity 0.8 differ in 13 on average
 SLOTS = 1 << 20
 
 
@@ -64,15 +65,20 @@ def line_simhash(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.
     out = np.zeros((len(first), BLOCKS), np.int64)
     if not len(first):
         return out
-    words = np.concatenate([hashes[a : a + n] for a, n in zip(first.tolist(), size.tolist(), strict=True)])
-    begins = np.append(0, np.cumsum(size))[:-1]
+    begins = np.append(0, np.cumsum(size))
+    words = hashes[np.arange(begins[-1]) + np.repeat(first - begins[:-1], size)]
+    # A counter of one byte for each bit; no sum takes more than 255 words.
+    parts = -(-size // 255)
+    ends = np.append(0, np.cumsum(parts))
+    sums = np.repeat(begins[:-1], parts) + 255 * (np.arange(ends[-1]) - np.repeat(ends[:-1], parts))
+    byte = np.arange(256, dtype=np.uint64)
+    spread = sum((byte >> np.uint64(j) & np.uint64(1)) << np.uint64(8 * j) for j in range(8))
     for block in range(0, BLOCKS, 2):  # 48 bits of one 64-bit hash serve two blocks
-        mixed = mix(words + np.uint64(block * 7919 + 1))
-        bits = np.unpackbits(mixed.view(np.uint8).reshape(-1, 8)[:, :6], axis=1).view(np.int8)
-        votes = np.add.reduceat(bits, begins, axis=0, dtype=np.int32)
-        majority = np.packbits(2 * votes > size[:, None], axis=1).astype(np.int64)
-        for k in (0, 1):
-            out[:, block + k] = majority[:, 3 * k] << 16 | majority[:, 3 * k + 1] << 8 | majority[:, 3 * k + 2]
+        mixed = mix(words + np.uint64(block * 7919 + 1)).view(np.uint8).reshape(-1, 8)
+        for k in range(6):
+            votes = np.add.reduceat(spread[mixed[:, k]], sums).view(np.uint8).reshape(-1, 8)
+            votes = np.add.reduceat(votes, ends[:-1], axis=0, dtype=np.int32)
+            out[:, block + k // 3] |= np.packbits(2 * votes > size[:, None], axis=1)[:, 0].astype(np.int64) << 8 * (k % 3)
     return out
 
 
@@ -113,16 +119,16 @@ def _blocks(texts: DataFrame, min_words: int) -> DataFrame:
 
 
 def _candidates(blocks: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines that share a block and whose sizes allow the similarity."""
+    """Pairs of lines that share a block and whose sizes and other bits allow the similarity."""
 
     def run(batches):
         for table in whole_groups(batches, "block"):
-            block, name, size = (table[c].to_numpy() for c in ("block", "name", "size"))
+            block, name, size, whole = (table[c].to_numpy() for c in ("block", "name", "size", "whole"))
             found = [np.zeros((0, 2), np.int64)]
             for step in range(1, min(REACH, len(name) - 1) + 1):
                 i = np.flatnonzero((block[step:] == block[:-step]) & (name[step:] != name[:-step]))
                 low, high = np.minimum(size[i], size[i + step]), np.maximum(size[i], size[i + step])
-                i = i[low >= similarity * high]
+                i = i[(low >= similarity * high) & (np.bitwise_count(whole[i] ^ whole[i + step]) <= MOST_BITS)]
                 found.append(np.stack([name[i], name[i + step]], 1))
             pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)], ["a", "b"])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import byte_bpe, domain_loss, languages, licenses, lines, near_copies, passages, site_quality
+from reelhouse.llm import byte_bpe, domain_loss, languages, licenses, lines, near_copies, page_text, passages, site_quality, vector_curves
 from reelhouse.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -73,7 +73,7 @@ def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def good_text_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How close every document is to those labelled well written and harmless."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    good = docs.join(labels.filter("quality = 1 and toxic = 0").select("doc_id"), "doc_id", "left_semi")
+    good = docs.join(labels.filter("quality = 1 and toxic = 0").select("doc_id").hint("merge"), "doc_id", "left_semi")
     return domain_loss.domain_losses(docs, good)
 
 
@@ -82,3 +82,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     judges = site_quality.fit_judges(docs, labels)
     return site_quality.judge_texts(docs, judges, F.col("source"), F.col("lang"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_articles(read_table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return vector_curves.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
