@@ -43,7 +43,7 @@ def parse_year(text: Column | str) -> Column:
     t = F.trim(_col(text))
     return (
         F.when(t == "", F.lit(0))
-        .when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+        .when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
         .otherwise(F.lit(None).cast("int"))
     )
 

@@ -57,24 +57,14 @@ def fit_factors(
         min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), 1
     )
     rows = train.filter(F.col("rating").isNotNull())
-    bounds = rows.agg(
-        F.min("user_id"), F.max("user_id"), F.min("movie_id"), F.max("movie_id")
-    ).first()
-    if bounds[0] is None:
+    if rows.isEmpty():
         empty = spark.createDataFrame([], FACTOR_SCHEMA)
         keys = spark.createDataFrame([], "user_id bigint, u int")
         return Factors(empty, empty, None, keys, spark.createDataFrame([], "movie_id bigint, m int"))
     rating = F.col("rating").cast("float").alias("rating")
-    if all(0 <= b < 2**31 for b in bounds):
-        user_keys = rows.select("user_id", F.col("user_id").cast("int").alias("u")).distinct()
-        movie_keys = rows.select("movie_id", F.col("movie_id").cast("int").alias("m")).distinct()
-        encoded = rows.select(
-            F.col("user_id").cast("int").alias("u"), F.col("movie_id").cast("int").alias("m"), rating
-        )
-    else:
-        user_keys = dense_index(rows, "user_id", "u")
-        movie_keys = dense_index(rows, "movie_id", "m")
-        encoded = rows.join(user_keys, "user_id").join(movie_keys, "movie_id").select("u", "m", rating)
+    user_keys = dense_index(rows, "user_id", "u")
+    movie_keys = dense_index(rows, "movie_id", "m")
+    encoded = rows.join(user_keys, "user_id").join(movie_keys, "movie_id").select("u", "m", rating)
     als = ALS(
         rank=rank,
         maxIter=iterations,

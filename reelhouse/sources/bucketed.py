@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, location: str) -> DataFrame:
     """Write ``df`` at ``location`` bucketed and sorted by ``key``; register it as ``name``.
 
-    Each write task writes its own sorted file per bucket, so a key holding a
-    large share of the rows is still written in parallel; reading back, the
-    files of one bucket form one partition. An earlier external table of the
+    Rows are dealt out by the same hash that picks the bucket, so each bucket is
+    one sorted file. An earlier external table of the
     same name is unregistered first (its files stay where they are); a
     managed table of that name is refused, since dropping it would delete
     its data.
@@ -27,5 +26,5 @@ def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, location: s
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"table {name!r} exists and is managed; it is not replaced")
         spark.sql(f"DROP TABLE `{name}`")
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", location).saveAsTable(name)
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", location).saveAsTable(name)
     return spark.table(name)

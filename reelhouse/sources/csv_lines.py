@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive runs: a long field takes one step of the matcher, not one for each character.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 _LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
 _SPLIT = rf"(?:^|,)({_FIELD})"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 
 ROW_COLUMNS = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -141,3 +142,16 @@ def test_fingerprint_tells_multisets_apart(spark):
     assert csv_export.fingerprint(a) == csv_export.fingerprint(same)
     assert csv_export.fingerprint(a) != csv_export.fingerprint(fewer)
     assert csv_export.fingerprint(a) != csv_export.fingerprint(other)
+
+
+def test_long_quoted_title_and_sorted_buckets(spark, scratch_dir):
+    title = "x" * 100_000
+    lines = spark.createDataFrame([(1, "movies-1.csv", 1, f'7,"{title}, ""The""",Drama,3,4.5')], "line_id long, file_name string, line_no int, line string")
+    assert csv_lines.tag_movie_lines(lines).first().title == f'{title}, "The"'
+    rows = spark.range(4000).selectExpr("id % 997 as user_id", "id as movie_id").repartition(4)
+    write_bucketed(rows, "sorted_buckets", "user_id", 4, f"{scratch_dir}/buckets")
+    files = sorted(Path(f"{scratch_dir}/buckets").glob("part-*.parquet"))
+    assert len(files) == 4
+    for file in files:
+        ids = [r.user_id for r in spark.read.parquet(str(file)).collect()]
+        assert ids == sorted(ids)

@@ -115,3 +115,8 @@ def test_reject_reason_order(spark, rating, rated_at, known, reason):
         reject_reason(F.col("rating"), F.col("rated_at").cast("timestamp"), F.col("known")).alias("r")
     )
     assert df.first()["r"] == reason
+
+
+def test_number_before_a_newline_is_no_year(spark):
+    df = spark.createDataFrame([("Name (2016\n)",), ("Name (2016)",)], "title string")
+    assert [r[0] for r in df.select(title_year_parts("title")["title_year"]).collect()] == [None, 2016]
