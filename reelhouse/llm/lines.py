@@ -1,13 +1,15 @@
 """Fuzzy repeated lines, of which one occurrence stays in the whole collection.
 
 Lines are compared as sequences of words, so case, punctuation and spacing don't
-count. Each distinct line gets a SimHash of eight blocks; lines that agree
+count. Each distinct line gets a SimHash of its less common words in eight blocks; lines that agree
 in any whole block are candidates, the word edit distance decides, and of every
 group connected by such links the first occurrence is kept.
 
-In a block that many lines share, each is compared with the ``REACH`` lines
-next to it in SimHash order, in each of its eight blocks; smaller
-groups are compared completely. Lines that are equal as word
+Within a block each line is first compared with the ``REACH`` lines next to it in
+SimHash order, which is every other line of most blocks. Larger blocks are
+looked at again once those links are known: lines that no link connects yet
+are compared with all others there, so large groups of like lines need
+no comparison pair by pair and no candidate is left out. Lines that are equal as word
 sequences are one node from the start and need no comparison.
 
 Defined results: lines of fewer than ``min_words`` words always stay, as short
@@ -22,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelhouse.llm.near_copies import whole_groups
 from reelhouse.llm.stored import connected_groups, stored
@@ -36,7 +39,11 @@ BLOCKS = 8
 BLOCK_BITS = 24
 REACH = 8
 MOST_BITS = 16  # of 63 SimHash bits; lines of similarity 0.8 differ in 13 on average
+COMPARED_AT_ONCE = 1 << 20
 SLOTS = 1 << 20
+BUCKETS = 1 << 20
+BUCKET_SHIFT = np.uint64(44)
+COMMON_SHARE = 1 / 1000  # of all words; at most 1000 words are that common
 
 
 def text_lines(column: pa.Array, reader: WordReader, min_words: int):
@@ -60,13 +67,26 @@ def text_lines(column: pa.Array, reader: WordReader, min_words: int):
     return hashes, text[long], number[long], first[long], size[long], name[long]
 
 
-def line_simhash(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """SimHash blocks of lines, given their words' places: an array (line, block)."""
+def line_simhash(hashes: np.ndarray, first: np.ndarray, size: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """SimHash blocks of lines, given their words' places and which word buckets are common: an array (line, block).
+
+    Common words don't vote, as they would make all long lines alike. In lines that have
+    little else, pairs of words vote instead.
+    """
     out = np.zeros((len(first), BLOCKS), np.int64)
     if not len(first):
         return out
     begins = np.append(0, np.cumsum(size))
     words = hashes[np.arange(begins[-1]) + np.repeat(first - begins[:-1], size)]
+    rare = ~common[(words >> BUCKET_SHIFT).astype(np.int64)]
+    n_rare = np.add.reduceat(rare, begins[:-1], dtype=np.int64)
+    few = 4 * n_rare < size
+    before = np.append(np.uint64(0), words[:-1])
+    before[begins[:-1]] = 0
+    paired = np.repeat(few, size)
+    words = np.where(paired, words + before * np.uint64(0x9FB21C651E98DF25), words)[rare | paired]
+    size = np.where(few, size, n_rare)
+    begins = np.append(0, np.cumsum(size))
     # A counter of one byte for each bit; no sum takes more than 255 words.
     parts = -(-size // 255)
     ends = np.append(0, np.cumsum(parts))
@@ -83,21 +103,37 @@ def line_simhash(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.
 
 
 def _lines(texts: DataFrame, min_words: int) -> DataFrame:
-    """All lines with enough words: their text, number and hash."""
+    """All lines with enough words: their text, number and hash. Rows without a text hold a word bucket, or -1 for all, and its count."""
 
     def run(batches):
-        reader = WordReader()
+        reader, counts = WordReader(), np.zeros(BUCKETS, np.int64)
         for batch in slices(batches, "text"):
-            _, text, number, _, _, name = text_lines(batch.column(2), reader, min_words)
+            hashes, text, number, _, _, name = text_lines(batch.column(2), reader, min_words)
+            counts += np.bincount((hashes >> BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS)
             at = pa.array(text)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(number, pa.int32()), pa.array(name.view(np.int64))], ["row", "id", "number", "name"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(number, pa.int32()), pa.array(name.view(np.int64))], names)
+        often = np.flatnonzero(counts > COMMON_SHARE / 8 * counts.sum())  # rarer ones hardly add to a common word's count
+        often, n = np.append(-1, often), np.append(counts.sum(), counts[often])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(often), pa.int64()), pa.nulls(len(often), id_type), pa.array(often, pa.int32()), pa.array(n)], names)
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"row long, id {kind}, number int, name long")
+    names, kind = ["row", "id", "number", "name"], texts.schema["id"].dataType
+    id_type = to_arrow_type(kind)
+    return texts.mapInArrow(run, f"row long, id {kind.simpleString()}, number int, name long")
 
 
-def _blocks(texts: DataFrame, min_words: int) -> DataFrame:
+def _common_words(found: DataFrame) -> np.ndarray:
+    """Which word buckets hold a word that is common in the whole collection."""
+    counts = found.filter("row is null").groupBy("number").agg(F.sum("name").alias("n")).toPandas().set_index("number")["n"]  # at most BUCKETS + 1 rows
+    common = np.zeros(BUCKETS, bool)
+    if len(counts):
+        total = counts.pop(-1)
+        common[counts.index[counts > COMMON_SHARE * total]] = True
+    return common
+
+
+def _blocks(texts: DataFrame, common: np.ndarray, min_words: int) -> DataFrame:
     """SimHash blocks of distinct lines; a line that one task meets again is passed over."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
         reader, seen = WordReader(), set()
@@ -107,7 +143,7 @@ def _blocks(texts: DataFrame, min_words: int) -> DataFrame:
             new = np.array([n not in seen for n in name.tolist()], bool)
             seen.update(name[new].tolist())
             name, one = name[new], one[new]
-            blocks = line_simhash(hashes, first[one], size[one])
+            blocks = line_simhash(hashes, first[one], size[one], shared.value)
             whole = blocks[:, 0] << 39 | blocks[:, 2] << 15 | blocks[:, 4] >> 9
             keys = blocks | np.arange(BLOCKS) << BLOCK_BITS
             yield pa.RecordBatch.from_arrays(
@@ -118,23 +154,56 @@ def _blocks(texts: DataFrame, min_words: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, "block long, name long, whole long, size int")
 
 
-def _candidates(blocks: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines that share a block and whose sizes and other bits allow the similarity."""
+def _neighbours(blocks: DataFrame, similarity: float) -> DataFrame:
+    """Candidates ``a``, ``b`` next to each other in a block; and, without ``b``, all lines of blocks too large for that to be every pair."""
 
     def run(batches):
+        names = ["a", "b", "block", "whole", "size"]
         for table in whole_groups(batches, "block"):
             block, name, size, whole = (table[c].to_numpy() for c in ("block", "name", "size", "whole"))
+            new = np.append(True, (block[1:] != block[:-1]) | (name[1:] != name[:-1]))  # several tasks may have met a line
+            block, name, size, whole = block[new], name[new], size[new], whole[new]
             found = [np.zeros((0, 2), np.int64)]
             for step in range(1, min(REACH, len(name) - 1) + 1):
-                i = np.flatnonzero((block[step:] == block[:-step]) & (name[step:] != name[:-step]))
-                low, high = np.minimum(size[i], size[i + step]), np.maximum(size[i], size[i + step])
-                i = i[(low >= similarity * high) & (np.bitwise_count(whole[i] ^ whole[i + step]) <= MOST_BITS)]
+                i = np.flatnonzero(block[step:] == block[:-step])
+                i = i[_may_be_similar(size[i], size[i + step], whole[i], whole[i + step], similarity)]
                 found.append(np.stack([name[i], name[i + step]], 1))
             pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)], ["a", "b"])
+            none = [pa.nulls(len(pairs), kind) for kind in (pa.int64(), pa.int64(), pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)] + none, names)
+            begins = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+            counts = np.diff(np.append(begins, len(block)))
+            many = np.repeat(counts > REACH + 1, counts)
+            yield pa.RecordBatch.from_arrays([pa.array(name[many]), pa.nulls(int(many.sum()), pa.int64()), *(pa.array(x[many]) for x in (block, whole, size))], names)
 
     ordered = blocks.repartition("block").sortWithinPartitions("block", "whole", "name")
-    return ordered.mapInArrow(run, "a long, b long").distinct()
+    return ordered.mapInArrow(run, "a long, b long, block long, whole long, size int")
+
+
+def _may_be_similar(n: np.ndarray, m: np.ndarray, x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the sizes and further SimHash bits of two lines allow the similarity."""
+    return (np.minimum(n, m) >= similarity * np.maximum(n, m)) & (np.bitwise_count(x ^ y) <= MOST_BITS)
+
+
+def _unconnected(large: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Candidates from large blocks whose lines are in different groups so far."""
+
+    def run(batches):
+        for table in whole_groups(batches, "block"):
+            block, name, size, whole, root = (table[c].to_numpy() for c in ("block", "name", "size", "whole", "root"))
+            begins = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+            for lo, hi in zip(begins.tolist(), [*begins[1:].tolist(), len(block)], strict=True):
+                own = slice(lo, hi)
+                roots, counts = np.unique(root[own], return_counts=True)
+                outside = lo + np.flatnonzero(root[own] != roots[counts.argmax()])  # of the block's largest group
+                for i in np.split(outside, range(max(1, COMPARED_AT_ONCE // (hi - lo)), len(outside), max(1, COMPARED_AT_ONCE // (hi - lo)))):
+                    can = _may_be_similar(size[i, None], size[own], whole[i, None], whole[own], similarity)
+                    x, y = np.nonzero(can & (root[i, None] != root[own]))
+                    a, b = name[i[x]], name[lo + y]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    rows = large.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
@@ -173,9 +242,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     row: Column = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(row.alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = stored(_lines(texts, min_words), "lines")
-    pairs = stored(_candidates(_blocks(texts, min_words), similarity), "line_pairs")
-    groups = connected_groups(_similar(pairs, texts, min_words, similarity))
+    read = stored(_lines(texts, min_words), "lines")
+    lines = read.filter("row is not null")
+    found = stored(_neighbours(_blocks(texts, _common_words(read), min_words), similarity), "line_neighbours")
+    pairs = stored(found.filter("b is not null").select("a", "b").distinct(), "line_pairs")
+    links = stored(_similar(pairs, texts, min_words, similarity), "line_links")
+    groups = connected_groups(links)
+    large = found.filter("b is null").select(F.col("a").alias("name"), "block", "whole", "size")
+    pairs = stored(_unconnected(large, groups, similarity), "line_pairs")
+    if not pairs.isEmpty():
+        groups = connected_groups(links.union(_similar(pairs, texts, min_words, similarity)))
 
     place = F.struct("id", "row", "number")
     names = lines.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
