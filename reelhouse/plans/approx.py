@@ -26,13 +26,14 @@ def approx_top_movies(
 
 
 def approx_distinct_raters_per_movie(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01
+    spark: SparkSession, tables_dir: str, log2_buckets: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per movie (relative error about ``rsd``).
+    """HyperLogLog estimate of distinct users per movie (relative error about 1% for 2^14 buckets).
 
-    Sketches are merged map-side, so a hot movie costs one sketch per task.
+    Sketches are merged map-side, so a hot movie costs one sketch per task; that
+    of a movie with few raters takes a few hundred bytes.
     """
     r = tables.ratings(spark, tables_dir)
     return r.groupBy("movie_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("long").alias("est_raters")
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)), F.lit(1)).cast("long").alias("est_raters")
     )

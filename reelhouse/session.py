@@ -22,10 +22,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, and the context's checkpoint folder.
 
     It is ``spark.checkpoint.dir`` when set. Otherwise the parent of a
-    checkpoint folder already set on the context is used, and failing that a
-    folder below the session's warehouse (which a cluster keeps on shared
-    storage); the context's checkpoint folder is then set below it, so that
-    ``DataFrame.checkpoint`` and ALS checkpointing work.
+    checkpoint folder already set on the context is used, and failing that, in
+    local mode only, a folder below the session's warehouse; the context's
+    checkpoint folder is then set below it, so that ``DataFrame.checkpoint``
+    and ALS checkpointing work. On a cluster a missing setting is an error, as
+    executors might not see each other's files.
     """
     sc = spark.sparkContext
     conf = sc.getConf().get("spark.checkpoint.dir", None)
@@ -34,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
         base = conf.rstrip("/")
     elif current:
         base = current.rstrip("/").rsplit("/", 1)[0]
+    elif sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         base = f"{warehouse}/_reelhouse_shared"

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from reelhouse.plans import catalog
-from reelhouse.session import latest_run, runs
+from reelhouse.session import latest_run, runs, shared_dir
 
 
 def test_rerun_becomes_current_and_keeps_the_earlier_run(spark, small_dir):
@@ -29,3 +33,10 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch_dir, capsys)
     assert "count_ratings" in listed and "page_nodes" in listed
     main(["count_ratings", small_dir, "--out", f"{scratch_dir}/count"])
     assert spark.read.parquet(f"{scratch_dir}/count").first().ratings > 0
+
+
+def test_a_cluster_needs_a_shared_folder():
+    # A stand-in for a cluster's session, made up for the test.
+    context = SimpleNamespace(master="spark://host:7077", getConf=dict, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(sparkContext=context))
