@@ -73,9 +73,8 @@ def line_simhash(hashes: np.ndarray, first: np.ndarray, size: np.ndarray, common
     Common words don't vote, as they would make all long lines alike. In lines that have
     little else, pairs of words vote instead.
     """
-    out = np.zeros((len(first), BLOCKS), np.int64)
     if not len(first):
-        return out
+        return np.zeros((0, BLOCKS), np.int64)
     begins = np.append(0, np.cumsum(size))
     words = hashes[np.arange(begins[-1]) + np.repeat(first - begins[:-1], size)]
     rare = ~common[(words >> BUCKET_SHIFT).astype(np.int64)]
@@ -87,19 +86,20 @@ def line_simhash(hashes: np.ndarray, first: np.ndarray, size: np.ndarray, common
     words = np.where(paired, words + before * np.uint64(0x9FB21C651E98DF25), words)[rare | paired]
     size = np.where(few, size, n_rare)
     begins = np.append(0, np.cumsum(size))
-    # A counter of one byte for each bit; no sum takes more than 255 words.
+    # Each bit has a counter of one byte, eight of them in a number; no sum takes more than 255 words.
     parts = -(-size // 255)
     ends = np.append(0, np.cumsum(parts))
     sums = np.repeat(begins[:-1], parts) + 255 * (np.arange(ends[-1]) - np.repeat(ends[:-1], parts))
-    byte = np.arange(256, dtype=np.uint64)
-    spread = sum((byte >> np.uint64(j) & np.uint64(1)) << np.uint64(8 * j) for j in range(8))
-    for block in range(0, BLOCKS, 2):  # 48 bits of one 64-bit hash serve two blocks
-        mixed = mix(words + np.uint64(block * 7919 + 1)).view(np.uint8).reshape(-1, 8)
-        for k in range(6):
-            votes = np.add.reduceat(spread[mixed[:, k]], sums).view(np.uint8).reshape(-1, 8)
+    bits = np.zeros((len(first), BLOCKS * BLOCK_BITS // 8, 8), bool)
+    for k in range(bits.shape[1]):
+        if k % 8 == 0:
+            mixed = mix(words + np.uint64(k * 7919 + 1))
+        votes = np.add.reduceat(mixed >> np.uint64(k % 8) & np.uint64(0x0101010101010101), sums).view(np.uint8).reshape(-1, 8)
+        if len(sums) > len(first):
             votes = np.add.reduceat(votes, ends[:-1], axis=0, dtype=np.int32)
-            out[:, block + k // 3] |= np.packbits(2 * votes > size[:, None], axis=1)[:, 0].astype(np.int64) << 8 * (k % 3)
-    return out
+        bits[:, k] = votes > (size // 2)[:, None]
+    packed = np.packbits(bits.reshape(len(first), BLOCKS, BLOCK_BITS), axis=2).astype(np.int64)
+    return packed[:, :, 0] | packed[:, :, 1] << 8 | packed[:, :, 2] << 16
 
 
 def _lines(texts: DataFrame, min_words: int) -> DataFrame:
@@ -161,6 +161,8 @@ def _neighbours(blocks: DataFrame, similarity: float) -> DataFrame:
         names = ["a", "b", "block", "whole", "size"]
         for table in whole_groups(batches, "block"):
             block, name, size, whole = (table[c].to_numpy() for c in ("block", "name", "size", "whole"))
+            order = np.lexsort((name, whole, block))
+            block, name, size, whole = block[order], name[order], size[order], whole[order]
             new = np.append(True, (block[1:] != block[:-1]) | (name[1:] != name[:-1]))  # several tasks may have met a line
             block, name, size, whole = block[new], name[new], size[new], whole[new]
             found = [np.zeros((0, 2), np.int64)]
@@ -176,8 +178,7 @@ def _neighbours(blocks: DataFrame, similarity: float) -> DataFrame:
             many = np.repeat(counts > REACH + 1, counts)
             yield pa.RecordBatch.from_arrays([pa.array(name[many]), pa.nulls(int(many.sum()), pa.int64()), *(pa.array(x[many]) for x in (block, whole, size))], names)
 
-    ordered = blocks.repartition("block").sortWithinPartitions("block", "whole", "name")
-    return ordered.mapInArrow(run, "a long, b long, block long, whole long, size int")
+    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long, block long, whole long, size int")
 
 
 def _may_be_similar(n: np.ndarray, m: np.ndarray, x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
@@ -206,9 +207,8 @@ def _unconnected(large: DataFrame, groups: DataFrame, similarity: float) -> Data
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long").distinct()
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """The pairs whose word edit distance is small enough."""
-    names = stored(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct(), "candidate_lines")
+def _line_codes(names: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The named lines, with one character for each word."""
     slots = np.zeros(SLOTS, bool)
     slots[names.select(F.pmod("name", F.lit(SLOTS)).alias("s")).distinct().toPandas()["s"].to_numpy()] = True  # at most SLOTS numbers
     shared = texts.sparkSession.sparkContext.broadcast(slots)
@@ -218,7 +218,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_words: int, similarity: flo
         for batch in slices(batches, "text"):
             hashes, _, _, first, size, name = text_lines(batch.column(0), reader, min_words)
             rows = np.flatnonzero(wanted[name & np.uint64(SLOTS - 1)])
-            letters = (hashes % np.uint64(20000)).astype(np.uint32) + 0x4E00  # one character for each word
+            letters = (hashes % np.uint64(20000)).astype(np.uint32) + 0x4E00
             keys, codes = [], []
             for i in rows.tolist():
                 if (key := int(name[i])) not in seen:
@@ -227,11 +227,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, min_words: int, similarity: flo
                     codes.append(letters[first[i] : first[i] + size[i]].tobytes().decode("utf-32-le"))
             yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(codes, pa.string())], ["name", "code"])
 
-    codes = texts.select("text").mapInArrow(run, "name long, code string").join(names, "name", "left_semi").dropDuplicates(["name"])
-    codes = stored(codes, "line_codes")
+    return texts.select("text").mapInArrow(run, "name long, code string").join(names, "name", "left_semi").dropDuplicates(["name"])
+
+
+def _similar(pairs: DataFrame, codes: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose word edit distance is small enough."""
     first = codes.select(F.col("name").alias("a"), F.col("code").alias("x"))
     second = codes.select(F.col("name").alias("b"), F.col("code").alias("y"))
-    close = F.levenshtein("x", "y") <= (1 - similarity) * F.greatest(F.length("x"), F.length("y")) + 1e-9
+    most = F.floor((1 - similarity) * F.greatest(F.length("x"), F.length("y")) + 1e-9).cast("int")
+    close = F.call_function("levenshtein", F.col("x"), F.col("y"), most) >= 0  # -1 beyond the limit
     return pairs.join(first, "a").join(second, "b").filter(close).select("a", "b")
 
 
@@ -246,19 +250,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = read.filter("row is not null")
     found = stored(_neighbours(_blocks(texts, _common_words(read), min_words), similarity), "line_neighbours")
     pairs = stored(found.filter("b is not null").select("a", "b").distinct(), "line_pairs")
-    links = stored(_similar(pairs, texts, min_words, similarity), "line_links")
+    names = stored(found.select(F.explode(F.array("a", "b")).alias("name")).filter("name is not null").distinct(), "candidate_lines")
+    codes = stored(_line_codes(names, texts, min_words), "line_codes")
+    links = stored(_similar(pairs, codes, similarity), "line_links")
     groups = connected_groups(links)
     large = found.filter("b is null").select(F.col("a").alias("name"), "block", "whole", "size")
     pairs = stored(_unconnected(large, groups, similarity), "line_pairs")
     if not pairs.isEmpty():
-        groups = connected_groups(links.union(_similar(pairs, texts, min_words, similarity)))
-
-    place = F.struct("id", "row", "number")
-    names = lines.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    names = stored(names.join(groups.withColumnRenamed("node", "name"), "name", "left").filter("root is not null or first <> last"), "repeated_lines")
-    kept = names.groupBy(F.coalesce("root", "name").alias("root")).agg(F.min("first").alias("kept"))
-    names = names.select("name", F.coalesce("root", "name").alias("root")).join(kept, "root").select("name", "kept")
-    drop = lines.join(names, "name").filter((F.col("row") != F.col("kept.row")) | (F.col("number") != F.col("kept.number")))
+        groups = connected_groups(links.union(_similar(pairs, codes, similarity)))
+
+    names = lines.groupBy("name").agg(F.count(F.lit(1)).alias("n")).join(groups.withColumnRenamed("node", "name"), "name", "left")
+    names = names.filter("root is not null or n > 1").select("name", F.coalesce("root", "name").alias("root"))
+    repeated = stored(lines.join(names, "name").select("root", "id", "row", "number"), "repeated_lines")
+    kept = repeated.groupBy("root").agg(F.min(F.struct("id", "row", "number")).alias("kept"))
+    drop = repeated.join(kept, "root").filter((F.col("row") != F.col("kept.row")) | (F.col("number") != F.col("kept.number")))
     drop = drop.groupBy(F.col("row").alias("__row")).agg(F.collect_set("number").alias("__drop"))
     parts = F.split(F.col(text_col), "\n")
     left = F.array_join(F.filter(parts, lambda line, i: ~F.array_contains("__drop", i)), "\n")
