@@ -195,9 +195,9 @@ def seed_movies(refreshed: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-def user_activity(dense: DataFrame, top: DataFrame) -> DataFrame:
-    on_top = dense.join(top.select("movie_id"), "movie_id", "left_semi")
-    return group_count(on_top, "user_id").orderBy(F.desc("ratings_count"), "user_id")
+def user_activity(users: DataFrame) -> DataFrame:
+    """Curated rows per user: all rows of an active user among the top movies are curated."""
+    return users.filter(F.col("user_id").isNotNull()).select("user_id", "ratings_count")
 
 
 def curated_summary(dense: DataFrame) -> DataFrame:

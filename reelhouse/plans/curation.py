@@ -115,28 +115,27 @@ def dense_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dense_ratings_newest(spark: SparkSession, tables_dir: str, newest: int = 100_000) -> DataFrame:
-    return _curated(spark, tables_dir, newest=newest).cut
+    return _curated(spark, tables_dir, newest=newest, checkpoint=True).cut
 
 
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _curated(spark, tables_dir)
-    return cur.user_activity(c.dense, c.top)
+    return cur.user_activity(_curated(spark, tables_dir).users)
 
 
 def refresh_movie_stats(
     spark: SparkSession, tables_dir: str, newest: int | None = None
 ) -> DataFrame:
-    return _curated(spark, tables_dir, newest=newest).movies
+    return _curated(spark, tables_dir, newest=newest, checkpoint=True).movies
 
 
 def refresh_user_stats(
     spark: SparkSession, tables_dir: str, newest: int | None = None
 ) -> DataFrame:
-    return _curated(spark, tables_dir, newest=newest).user_stats
+    return _curated(spark, tables_dir, newest=newest, checkpoint=True).user_stats
 
 
 def seed_movies(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
-    return cur.seed_movies(_curated(spark, tables_dir).movies, k)
+    return cur.seed_movies(_curated(spark, tables_dir, checkpoint=True).movies, k)
 
 
 def curated_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

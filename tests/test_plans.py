@@ -40,3 +40,10 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     assert "ReadSchema: struct<movie_id:bigint>" in plan
     assert "ReadSchema: struct<movie_id:bigint,genres:string>" in plan
     assert "PushedFilters: [IsNotNull(genres)" in plan
+
+
+def test_activity_scans_the_log_twice(spark, small_dir):
+    """Once to find the top movies, once for their rows."""
+    df = registry.JOBS["user_activity"](spark, small_dir)
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+    assert leaves.count("loaded_at#") == 2, leaves
