@@ -1,12 +1,17 @@
 """Fuzzy repeated lines, of which one occurrence stays in the whole collection.
 
 Lines are compared as sequences of words, so case, punctuation and spacing don't
-count. Each distinct line gets a SimHash of its less common words in eight blocks; lines that agree
-in any whole block are candidates, the word edit distance decides, and of every
-group connected by such links the first occurrence is kept.
+count. Two lines are similar when their word edit distance is small enough, and of every
+group connected by such links the first occurrence is kept. No similar pair is left out.
 
-Within a block each line is first compared with the ``REACH`` lines next to it in
-SimHash order, which is every other line of most blocks. Larger blocks are
+An edit breaks at most ``n`` of a line's runs of ``n`` words, so similar lines have
+many runs in common. In any common order of all runs they then share one
+among the first few of each; these are the line's keys. Rare runs come first in
+that order, so phrases that many lines use are seldom keys. Lines with a
+common key are candidates, unless their sizes or word bitmaps rule the pair out.
+
+Among the lines of a key each is first compared with the ``REACH`` lines next to it,
+which is every other line for most keys. Larger groups are
 looked at again once those links are known: lines that no link connects yet
 are compared with all others there, so large groups of like lines need
 no comparison pair by pair and no candidate is left out. Lines that are equal as word
@@ -35,15 +40,14 @@ ship_with_tasks(__name__)
 
 MIN_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS = 8
-BLOCK_BITS = 24
+RUN_WORDS = 3  # at most; short lines have keys of fewer words
 REACH = 8
-MOST_BITS = 16  # of 63 SimHash bits; lines of similarity 0.8 differ in 13 on average
+BITMAP = 4  # numbers of 64 bits
 COMPARED_AT_ONCE = 1 << 20
 SLOTS = 1 << 20
 BUCKETS = 1 << 20
 BUCKET_SHIFT = np.uint64(44)
-COMMON_SHARE = 1 / 1000  # of all words; at most 1000 words are that common
+BITS = [f"bits{k}" for k in range(BITMAP)]
 
 
 def text_lines(column: pa.Array, reader: WordReader, min_words: int):
@@ -67,73 +71,82 @@ def text_lines(column: pa.Array, reader: WordReader, min_words: int):
     return hashes, text[long], number[long], first[long], size[long], name[long]
 
 
-def line_simhash(hashes: np.ndarray, first: np.ndarray, size: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """SimHash blocks of lines, given their words' places and which word buckets are common: an array (line, block).
+def line_words(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of the given lines one after another, each one's line, and how many words of the line are left from there."""
+    line = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(line)) - (np.cumsum(size) - size)[line]
+    return hashes[first[line] + place], line, size[line] - place
 
-    Common words don't vote, as they would make all long lines alike. In lines that have
-    little else, pairs of words vote instead.
-    """
-    if not len(first):
-        return np.zeros((0, BLOCKS), np.int64)
-    begins = np.append(0, np.cumsum(size))
-    words = hashes[np.arange(begins[-1]) + np.repeat(first - begins[:-1], size)]
-    rare = ~common[(words >> BUCKET_SHIFT).astype(np.int64)]
-    n_rare = np.add.reduceat(rare, begins[:-1], dtype=np.int64)
-    few = 4 * n_rare < size
-    before = np.append(np.uint64(0), words[:-1])
-    before[begins[:-1]] = 0
-    paired = np.repeat(few, size)
-    words = np.where(paired, words + before * np.uint64(0x9FB21C651E98DF25), words)[rare | paired]
-    size = np.where(few, size, n_rare)
-    begins = np.append(0, np.cumsum(size))
-    # Each bit has a counter of one byte, eight of them in a number; no sum takes more than 255 words.
-    parts = -(-size // 255)
-    ends = np.append(0, np.cumsum(parts))
-    sums = np.repeat(begins[:-1], parts) + 255 * (np.arange(ends[-1]) - np.repeat(ends[:-1], parts))
-    bits = np.zeros((len(first), BLOCKS * BLOCK_BITS // 8, 8), bool)
-    for k in range(bits.shape[1]):
-        if k % 8 == 0:
-            mixed = mix(words + np.uint64(k * 7919 + 1))
-        votes = np.add.reduceat(mixed >> np.uint64(k % 8) & np.uint64(0x0101010101010101), sums).view(np.uint8).reshape(-1, 8)
-        if len(sums) > len(first):
-            votes = np.add.reduceat(votes, ends[:-1], axis=0, dtype=np.int32)
-        bits[:, k] = votes > (size // 2)[:, None]
-    packed = np.packbits(bits.reshape(len(first), BLOCKS, BLOCK_BITS), axis=2).astype(np.int64)
-    return packed[:, :, 0] | packed[:, :, 1] << 8 | packed[:, :, 2] << 16
-
-
-def _lines(texts: DataFrame, min_words: int) -> DataFrame:
-    """All lines with enough words: their text, number and hash. Rows without a text hold a word bucket, or -1 for all, and its count."""
 
-    def run(batches):
-        reader, counts = WordReader(), np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches, "text"):
-            hashes, text, number, _, _, name = text_lines(batch.column(2), reader, min_words)
-            counts += np.bincount((hashes >> BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS)
-            at = pa.array(text)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(number, pa.int32()), pa.array(name.view(np.int64))], names)
-        often = np.flatnonzero(counts > COMMON_SHARE / 8 * counts.sum())  # rarer ones hardly add to a common word's count
-        often, n = np.append(-1, often), np.append(counts.sum(), counts[often])
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(often), pa.int64()), pa.nulls(len(often), id_type), pa.array(often, pa.int32()), pa.array(n)], names)
-
-    names, kind = ["row", "id", "number", "name"], texts.schema["id"].dataType
-    id_type = to_arrow_type(kind)
-    return texts.mapInArrow(run, f"row long, id {kind.simpleString()}, number int, name long")
+def line_bitmaps(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Which bits an odd number of a line's words fall on: an array (line, number)."""
+    bit = np.uint64(1) << (words & np.uint64(63))
+    part, begins = words >> np.uint64(6) & np.uint64(BITMAP - 1), np.cumsum(size) - size
+    found = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), begins) for k in range(BITMAP)] if len(size) else [words] * BITMAP
+    return np.stack(found, 1).view(np.int64)
 
 
-def _common_words(found: DataFrame) -> np.ndarray:
-    """Which word buckets hold a word that is common in the whole collection."""
-    counts = found.filter("row is null").groupBy("number").agg(F.sum("name").alias("n")).toPandas().set_index("number")["n"]  # at most BUCKETS + 1 rows
-    common = np.zeros(BUCKETS, bool)
-    if len(counts):
-        total = counts.pop(-1)
-        common[counts.index[counts > COMMON_SHARE * total]] = True
-    return common
+def line_runs(words: np.ndarray, line: np.ndarray, left: np.ndarray, size: np.ndarray, similarity: float):
+    """Hashes of runs of words by which lines can be found, each one's line, and how many of them are a line's keys.
 
+    Lines of similarity s and at least m words, of which the longer has n, have n - k + 1 - k * (1 - s) * n
+    runs of k words in common. That is one or more from a size on; below it, runs are shorter. Lines
+    that may have partners on both sides of that size have runs of both kinds.
+    """
+    runs, change = words, 1 - similarity
+    for k in range(1, RUN_WORDS + 1):
+        if k > 1:
+            runs = mix(runs * np.uint64(0x9FB21C651E98DF25) + np.append(words[k - 1 :], np.zeros(min(k - 1, len(words)), np.uint64)))
+        least, longer = (j / (1 - j * change) if j * change < 1 and j <= RUN_WORDS else np.inf for j in (k, k + 1))
+        if k > 1 and least == np.inf:
+            break
+        own = ((size >= least - 1e-9) | (k == 1)) & (similarity * size < longer + 1e-9)
+        at = np.flatnonzero(own[line] & (left >= k))
+        yield runs[at], line[at], np.floor(k * change * size + 1e-9).astype(np.int64) + 1
+
+
+def line_keys(runs: np.ndarray, line: np.ndarray, keys: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first runs of each line, rare ones before others, and their lines."""
+    order = np.lexsort((runs, level[(runs >> BUCKET_SHIFT).astype(np.int64)], line))
+    counts = np.bincount(line, minlength=len(keys))
+    rank = np.arange(len(line)) - (np.cumsum(counts) - counts)[line]
+    order = order[rank < keys[line]]  # ``line`` is sorted already
+    return runs[order], line[order]
+
+
+def _lines(texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """All lines with enough words: their text, number, hash, size and bitmap. Rows without a text hold a bucket of runs and its count."""
 
-def _blocks(texts: DataFrame, common: np.ndarray, min_words: int) -> DataFrame:
-    """SimHash blocks of distinct lines; a line that one task meets again is passed over."""
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+    def run(batches):
+        reader, counts = WordReader(), np.zeros(BUCKETS, np.int64)
+        for batch in slices(batches, "text"):
+            hashes, text, number, first, size, name = text_lines(batch.column(2), reader, min_words)
+            words, line, left = line_words(hashes, first, size)
+            for runs, _, _ in line_runs(words, line, left, size, similarity):
+                counts += np.bincount((runs >> BUCKET_SHIFT).astype(np.int64), minlength=BUCKETS)
+            at, bits = pa.array(text), line_bitmaps(words, size)
+            columns = [pa.array(number, pa.int32()), pa.array(name.view(np.int64)), pa.array(size, pa.int32()), *(pa.array(np.ascontiguousarray(b)) for b in bits.T)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), *columns], names)
+        often = np.flatnonzero(counts > 8 + 4 * counts.mean())
+        none = [pa.nulls(len(often), k) for k in (pa.int64(), id_type, pa.int32(), *[pa.int64()] * BITMAP)]
+        yield pa.RecordBatch.from_arrays([*none[:2], pa.array(often, pa.int32()), pa.array(counts[often]), *none[2:]], names)
+
+    kind = texts.schema["id"].dataType
+    id_type, names = to_arrow_type(kind), ["row", "id", "number", "name", "size", *BITS]
+    return texts.mapInArrow(run, f"row long, id {kind.simpleString()}, number int, name long, size int, " + ", ".join(f"{b} long" for b in BITS))
+
+
+def _levels(found: DataFrame) -> np.ndarray:
+    """How common the runs of each bucket are in the whole collection, in powers of two."""
+    often = found.filter("row is null").groupBy("number").agg(F.sum("name").alias("n")).toPandas()  # at most BUCKETS rows
+    level = np.zeros(BUCKETS, np.uint8)
+    level[often["number"].to_numpy(np.int64)] = 1 + np.log2(often["n"].to_numpy(np.float64)).astype(np.uint8)
+    return level
+
+
+def _keys(texts: DataFrame, level: np.ndarray, min_words: int, similarity: float) -> DataFrame:
+    """Keys of distinct lines, as far as two lines have them; a line that one task meets again is passed over."""
+    shared = texts.sparkSession.sparkContext.broadcast(level)
 
     def run(batches):
         reader, seen = WordReader(), set()
@@ -142,48 +155,51 @@ def _blocks(texts: DataFrame, common: np.ndarray, min_words: int) -> DataFrame:
             name, one = np.unique(name, return_index=True)
             new = np.array([n not in seen for n in name.tolist()], bool)
             seen.update(name[new].tolist())
-            name, one = name[new], one[new]
-            blocks = line_simhash(hashes, first[one], size[one], shared.value)
-            whole = blocks[:, 0] << 39 | blocks[:, 2] << 15 | blocks[:, 4] >> 9
-            keys = blocks | np.arange(BLOCKS) << BLOCK_BITS
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel()), pa.array(np.repeat(name.view(np.int64), BLOCKS)), pa.array(np.repeat(whole, BLOCKS)), pa.array(np.repeat(size[one], BLOCKS).astype(np.int32))],
-                ["block", "name", "whole", "size"],
-            )
+            name, first, size = name[new], first[one[new]], size[one[new]]
+            for runs, line, keys in line_runs(*line_words(hashes, first, size), size, similarity):
+                key, line = line_keys(runs, line, keys, shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(name[line].view(np.int64))], ["block", "name"])
 
-    return texts.select("text").mapInArrow(run, "block long, name long, whole long, size int")
+    def several(batches):
+        for table in whole_groups(batches, "block"):
+            block, name = (table[c].to_numpy() for c in ("block", "name"))
+            new = np.append(True, (block[1:] != block[:-1]) | (name[1:] != name[:-1]))  # several tasks may have met a line
+            block, name = block[new], name[new]
+            same = block[1:] == block[:-1]
+            many = np.append(False, same) | np.append(same, False)
+            yield pa.RecordBatch.from_arrays([pa.array(block[many]), pa.array(name[many])], ["block", "name"])
+
+    found = texts.select("text").mapInArrow(run, "block long, name long")
+    return found.repartition("block").sortWithinPartitions("block", "name").mapInArrow(several, "block long, name long")
 
 
 def _neighbours(blocks: DataFrame, similarity: float) -> DataFrame:
-    """Candidates ``a``, ``b`` next to each other in a block; and, without ``b``, all lines of blocks too large for that to be every pair."""
+    """Candidates ``a``, ``b`` next to each other under a key; and, without ``b``, all lines of keys with too many for that to be every pair."""
 
     def run(batches):
-        names = ["a", "b", "block", "whole", "size"]
+        names = ["a", "b", "block"]
         for table in whole_groups(batches, "block"):
-            block, name, size, whole = (table[c].to_numpy() for c in ("block", "name", "size", "whole"))
-            order = np.lexsort((name, whole, block))
-            block, name, size, whole = block[order], name[order], size[order], whole[order]
-            new = np.append(True, (block[1:] != block[:-1]) | (name[1:] != name[:-1]))  # several tasks may have met a line
-            block, name, size, whole = block[new], name[new], size[new], whole[new]
+            block, name, size = (table[c].to_numpy() for c in ("block", "name", "size"))
+            bits = np.stack([table[b].to_numpy() for b in BITS], 1)
             found = [np.zeros((0, 2), np.int64)]
             for step in range(1, min(REACH, len(name) - 1) + 1):
                 i = np.flatnonzero(block[step:] == block[:-step])
-                i = i[_may_be_similar(size[i], size[i + step], whole[i], whole[i + step], similarity)]
+                i = i[_may_be_similar(size[i], size[i + step], bits[i], bits[i + step], similarity)]
                 found.append(np.stack([name[i], name[i + step]], 1))
             pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-            none = [pa.nulls(len(pairs), kind) for kind in (pa.int64(), pa.int64(), pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)] + none, names)
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)), pa.nulls(len(pairs), pa.int64())], names)
             begins = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
             counts = np.diff(np.append(begins, len(block)))
             many = np.repeat(counts > REACH + 1, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(name[many]), pa.nulls(int(many.sum()), pa.int64()), *(pa.array(x[many]) for x in (block, whole, size))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(name[many]), pa.nulls(int(many.sum()), pa.int64()), pa.array(block[many])], names)
 
-    return blocks.repartition("block").sortWithinPartitions("block").mapInArrow(run, "a long, b long, block long, whole long, size int")
+    return blocks.repartition("block").sortWithinPartitions("block", "size", "name").mapInArrow(run, "a long, b long, block long")
 
 
 def _may_be_similar(n: np.ndarray, m: np.ndarray, x: np.ndarray, y: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether the sizes and further SimHash bits of two lines allow the similarity."""
-    return (np.minimum(n, m) >= similarity * np.maximum(n, m)) & (np.bitwise_count(x ^ y) <= MOST_BITS)
+    """Whether the sizes and bitmaps of two lines allow the similarity; an edit changes two bits at most."""
+    most = np.maximum(n, m)
+    return (np.minimum(n, m) >= similarity * most - 1e-9) & (np.bitwise_count((x ^ y).view(np.uint64)).sum(-1, dtype=np.int64) <= 2 * np.floor((1 - similarity) * most + 1e-9))
 
 
 def _unconnected(large: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
@@ -191,14 +207,15 @@ def _unconnected(large: DataFrame, groups: DataFrame, similarity: float) -> Data
 
     def run(batches):
         for table in whole_groups(batches, "block"):
-            block, name, size, whole, root = (table[c].to_numpy() for c in ("block", "name", "size", "whole", "root"))
+            block, name, size, root = (table[c].to_numpy() for c in ("block", "name", "size", "root"))
+            bits = np.stack([table[b].to_numpy() for b in BITS], 1)
             begins = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
             for lo, hi in zip(begins.tolist(), [*begins[1:].tolist(), len(block)], strict=True):
                 own = slice(lo, hi)
                 roots, counts = np.unique(root[own], return_counts=True)
                 outside = lo + np.flatnonzero(root[own] != roots[counts.argmax()])  # of the block's largest group
                 for i in np.split(outside, range(max(1, COMPARED_AT_ONCE // (hi - lo)), len(outside), max(1, COMPARED_AT_ONCE // (hi - lo)))):
-                    can = _may_be_similar(size[i, None], size[own], whole[i, None], whole[own], similarity)
+                    can = _may_be_similar(size[i, None], size[own], bits[i, None], bits[own], similarity)
                     x, y = np.nonzero(can & (root[i, None] != root[own]))
                     a, b = name[i[x]], name[lo + y]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -246,15 +263,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     row: Column = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(row.alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    read = stored(_lines(texts, min_words), "lines")
-    lines = read.filter("row is not null")
-    found = stored(_neighbours(_blocks(texts, _common_words(read), min_words), similarity), "line_neighbours")
+    read = stored(_lines(texts, min_words, similarity), "lines")
+    lines = read.filter("row is not null").select("row", "id", "number", "name")
+    keys = stored(_keys(texts, _levels(read), min_words, similarity), "line_keys")
+    shapes = read.filter("row is not null").select("name", "size", *BITS).join(keys.select("name").distinct(), "name", "left_semi").dropDuplicates(["name"])
+    shapes = stored(shapes, "line_shapes")
+    found = stored(_neighbours(keys.join(shapes, "name"), similarity), "line_neighbours")
     pairs = stored(found.filter("b is not null").select("a", "b").distinct(), "line_pairs")
     names = stored(found.select(F.explode(F.array("a", "b")).alias("name")).filter("name is not null").distinct(), "candidate_lines")
     codes = stored(_line_codes(names, texts, min_words), "line_codes")
     links = stored(_similar(pairs, codes, similarity), "line_links")
     groups = connected_groups(links)
-    large = found.filter("b is null").select(F.col("a").alias("name"), "block", "whole", "size")
+    large = found.filter("b is null").select(F.col("a").alias("name"), "block").join(shapes, "name")
     pairs = stored(_unconnected(large, groups, similarity), "line_pairs")
     if not pairs.isEmpty():
         groups = connected_groups(links.union(_similar(pairs, codes, similarity)))

@@ -37,3 +37,31 @@ def test_keeps_one_line_of_each_group(spark):
         assert left == want
         assert got[i].n_dropped == 5 - len(want)
     assert drop_repeated_lines(df.filter("false")).count() == 0
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_finds_every_pair_at_the_threshold(spark):
+    rng = random.Random(5)
+    word = lambda: f"w{int(rng.paretovariate(0.4)) % 50000}"
+    docs, similar = [], set()
+    for i in range(0, 1200, 2):
+        size = rng.choice([5, 6, 7, 8, 9, 10, 12, 15, 20, 31, 60])
+        line = [word() for _ in range(size)]
+        other = list(line)
+        for k in range(size // 5):  # evenly spread, so that few runs of words stay whole
+            at = min(len(other) - 1, 5 * k + 2)
+            other[at : at + 1] = rng.choice([[f"x{i}n{k}"], [f"x{i}n{k}"], [], [other[at], f"x{i}n{k}"]])
+        docs += [(i, " ".join(line)), (i + 1, " ".join(other))]
+        if len(other) >= 5 and 5 * distance(line, other) <= max(len(line), len(other)):
+            similar.add(i + 1)
+    got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).filter("n_dropped > 0")
+    assert len(similar) > 400
+    assert similar <= {r.doc_id for r in got.collect()}
