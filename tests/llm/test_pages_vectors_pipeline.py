@@ -44,3 +44,8 @@ def test_pipeline(spark, small_dir):
     done = corpus_pipeline.run(spark, small_dir)
     assert done.columns == ["doc_id", "token_ids"]
     assert 0.5 * docs.count() < done.count() < docs.count()
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "Plain words.", None), (2, "12 -- 3", None), (3, None, None), (4, "Ещё слова", None)], "doc_id long, text string, lang string")
+    assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(1, None), (4, None)}
