@@ -49,3 +49,9 @@ def test_pipeline(spark, small_dir):
 def test_texts_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "Plain words.", None), (2, "12 -- 3", None), (3, None, None), (4, "Ещё слова", None)], "doc_id long, text string, lang string")
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(1, None), (4, None)}
+
+
+def test_one_near_copy_stays_when_ids_repeat(spark):
+    one, two = (" ".join(f"{p}{i}" for i in range(40)) for p in ("a", "b"))
+    docs = spark.createDataFrame([(1, one), (1, one), (2, one), (2, two)], "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, corpus_pipeline.keep_one_near_copy(spark, docs, "").collect())) == [(1, one), (2, two)]
