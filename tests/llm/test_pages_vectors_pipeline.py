@@ -42,7 +42,7 @@ def test_ties_and_odd_vectors(spark):
 def test_pipeline(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     done = corpus_pipeline.run(spark, small_dir)
-    assert done.columns == ["doc_id", "token_ids"]
+    assert done.columns == ["doc_id", "token_ids", "text"]
     assert 0.5 * docs.count() < done.count() < docs.count()
 
 
@@ -55,3 +55,8 @@ def test_one_near_copy_stays_when_ids_repeat(spark):
     one, two = (" ".join(f"{p}{i}" for i in range(40)) for p in ("a", "b"))
     docs = spark.createDataFrame([(1, one), (1, one), (2, one), (2, two)], "doc_id long, text string").repartition(3)
     assert sorted(map(tuple, corpus_pipeline.keep_one_near_copy(spark, docs, "").collect())) == [(1, one), (2, two)]
+
+
+def test_token_ids_give_the_text_back(spark):
+    docs = spark.createDataFrame([(1, "Plain words,\n  and größer 日本"), (2, "")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in corpus_pipeline.encode(spark, docs, "").collect()} == {r.doc_id: r.text for r in docs.collect()}
