@@ -1,18 +1,20 @@
 """How much more a text looks like a target collection than like the corpus around it.
 
-Two n-gram models of the same form score every word: one learned from the target
-texts, one from the whole corpus. They share one vocabulary, one set of word
-classes and one smoothing, and the corpus counts are scaled to the target's size,
-so that a difference in loss comes from the texts alone. A word's probability
-is that of its class after the class before it, times its share of the class.
-
-The most frequent words stand for themselves; every other word belongs to one
-of a fixed number of hashed groups. So each word of every text is counted and
-scored, while the models keep a fixed size.
+Two models of words and word pairs of the same form score every word: one learned from the target
+texts, one from the whole corpus. They share one vocabulary and one
+smoothing, and the corpus counts are scaled to the target's size,
+so that a difference in loss comes from the texts alone. The loss of a word is
+the mean of its own and that of the pair it forms with the word before it, so a word that a
+model doesn't know costs more than a known word in a new place.
+
+Every word and every pair has counts of its own, so the models grow with the
+corpus; they are tables and are joined to the texts' pairs. Only the most
+frequent entries are also sent to all tasks, which saves joining them. An entry that
+the corpus has once and the target never has the same loss wherever it is, so it needs no join.
 
 Defined results: a null or empty text has no words and null losses; repeated
 rows are scored alike; an empty table gives an empty result, and without target
-texts both models are the flat one before smoothing; only the named columns are
+texts the target model is flat; only the named columns are
 read, so others may have any name.
 """
 
@@ -24,80 +26,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.stored import stored
-from reelhouse.llm.words import WordReader, slices
+from reelhouse.llm.words import WordReader, mix, slices
 from reelhouse.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-VOCABULARY = 50_000
-GROUPS = 4096
-OWN_CLASS = 383  # the most frequent words that are a class each
-CLASSES = 512  # those, 128 hashed classes, and the start of a text
+SENT = 1 << 19  # entries at most that all tasks get
 SMOOTHING = 0.5
+START = np.uint64(0x9FB21C651E98DF25)  # stands before the first word of a text
 
 
-class Vocabulary:
-    """Maps word hashes to word numbers, and those to classes."""
-
-    def __init__(self, words: np.ndarray):
-        self.size = len(words)
-        self.order = np.argsort(words)
-        self.sorted = words[self.order]
-        number = np.arange(self.size + GROUPS)
-        self.classes = np.where(number < min(OWN_CLASS, self.size), number, OWN_CLASS + number % (CLASSES - 1 - OWN_CLASS))
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        rest = self.size + (hashes % np.uint64(GROUPS)).astype(np.int64)
-        if not self.size:
-            return rest
-        at = np.minimum(np.searchsorted(self.sorted, hashes), self.size - 1)
-        return np.where(self.sorted[at] == hashes, self.order[at], rest)
+def text_entries(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Entries of all words: first their pairs with the word before, which are odd, then the words alone, which are even."""
+    before = np.append(START, hashes)[:-1]
+    before[places[:-1][np.diff(places) > 0]] = START
+    pairs = mix(before * np.uint64(0xA24BAED4963EE407) + hashes)
+    return np.concatenate([pairs | np.uint64(1), hashes & ~np.uint64(1)]).view(np.int64)
 
-    def moves(self, numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """For each word, the classes before it and of it as one number; texts begin with the last class."""
-        own = self.classes[numbers]
-        before = np.append(CLASSES - 1, own)[:-1]
-        before[places[:-1][np.diff(places) > 0]] = CLASSES - 1
-        return before * CLASSES + own
 
-
-def _word_counts(texts: DataFrame, name: str) -> DataFrame:
+def _counts(texts: DataFrame) -> DataFrame:
     def run(batches):
         reader = WordReader()
         for batch in slices(batches, "text", 4 * (8 << 20)):
-            words, counts = np.unique(reader.read(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
-
-    return stored(texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), name)
-
-
-def _move_counts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each other, over all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def run(batches):
-        reader, own = WordReader(), shared.value
-        counts = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in slices(batches, "text"):
-            hashes, places = reader.read(batch.column(0))
-            counts += np.bincount(own.moves(own.number(hashes), places), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["move", "n"])
-
-    rows = texts.mapInArrow(run, "move long, n long").groupBy("move").agg(F.sum("n").alias("n")).toPandas()  # at most CLASSES^2 rows
-    out = np.zeros(CLASSES * CLASSES)
-    out[rows["move"].to_numpy(np.int64)] = rows["n"]
-    return out
-
+            entries, counts = np.unique(text_entries(*reader.read(batch.column(0))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(counts)], ["entry", "n"])
 
-def _losses(words: np.ndarray, moves: np.ndarray, classes: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """Loss of each word within its class, and of each class after another."""
-    words = words * scale + SMOOTHING
-    moves = moves.reshape(CLASSES, CLASSES) * scale
-    plain = moves.sum(0) + SMOOTHING
-    plain /= plain.sum()
-    moves = (moves + 50 * plain) / (moves.sum(1, keepdims=True) + 50)
-    return -np.log(words / np.bincount(classes, words, CLASSES)[classes]), -np.log(moves).ravel()
+    return texts.mapInArrow(run, "entry long, n long")
 
 
 def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text", target_text: str = "text") -> DataFrame:
@@ -105,36 +59,53 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
 
     The lower the score, the closer a text is to the target.
     """
-    texts = docs.select(docs[text_col].alias("text"))
-    aimed = stored(target.select(target[target_text].alias("text")), "target_texts")
-    counts = _word_counts(texts, "corpus_words"), _word_counts(aimed, "target_words")
-    top = counts[0].orderBy(F.desc("n"), "word").limit(VOCABULARY)
-    known = top.join(counts[1].withColumnRenamed("n", "m"), "word", "left").toPandas().sort_values(["n", "word"], ascending=[False, True])  # at most VOCABULARY rows
-    vocabulary = Vocabulary(known["word"].to_numpy(np.int64).view(np.uint64))
-    tables = []
-    for frame, own in zip(counts, (known["n"], known["m"].fillna(0)), strict=True):
-        # Spark's pmod of the signed hash equals the remainder of the unsigned one, as GROUPS divides 2^64.
-        rows = frame.groupBy(F.pmod("word", F.lit(GROUPS)).alias("g")).agg(F.sum("n").alias("n")).toPandas()  # at most GROUPS rows
-        groups = np.zeros(GROUPS)
-        groups[rows["g"].to_numpy(np.int64)] = rows["n"]
-        groups -= np.bincount((known["word"].to_numpy(np.int64).view(np.uint64) % np.uint64(GROUPS)).astype(np.int64), own.to_numpy(float), GROUPS)
-        tables.append(np.append(own.to_numpy(float), groups))
-    moves = _move_counts(texts, vocabulary), _move_counts(aimed, vocabulary)
-    scale = tables[1].sum() / max(tables[0].sum(), 1)
-    corpus = _losses(tables[0], moves[0], vocabulary.classes, scale)
-    models = (vocabulary, _losses(tables[1], moves[1], vocabulary.classes, 1.0), corpus)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    row = F.xxhash64(docs[id_col], docs[text_col])
+    none = F.lit(0).cast("long")
+    both = _counts(docs.select(docs[text_col].alias("text"))).withColumn("m", none)
+    both = both.union(_counts(target.select(target[target_text].alias("text"))).select("entry", none, "n"))
+    counts = stored(both.groupBy("entry").agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "entry_counts")
+
+    odd, power = F.col("entry").bitwiseAND(F.lit(1)), F.floor(F.log2(F.col("n") + 0.5))
+    sizes = counts.groupBy(odd.alias("odd"), power.alias("power")).agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("n"), F.sum("m").alias("m")).toPandas()  # at most 130 rows
+    words = sizes[sizes["odd"] == 1][["n", "m"]].sum()
+    scale = float(words["m"]) / max(float(words["n"]), 1.0)
+    distinct = [float(sizes.loc[sizes["odd"] == k, "distinct"].sum()) for k in (0, 1)]
+
+    def loss(count, k):
+        return -0.5 * F.log((count + SMOOTHING) / (float(words["m"]) + SMOOTHING * max(distinct[k], 1.0)))
+
+    shares = [F.when(odd == 1, loss(c, 1)).otherwise(loss(c, 0)) for c in (F.col("m"), F.col("n") * scale)]
+    table = counts.select("entry", "n", "m", shares[0].alias("t"), shares[1].alias("c"))
+    usual = [[-0.5 * np.log((c + SMOOTHING) / (float(words["m"]) + SMOOTHING * max(distinct[k], 1.0))) for c in (0.0, scale)] for k in (0, 1)]
+    by_power = sizes.groupby("power")["distinct"].sum().sort_index(ascending=False).cumsum()
+    least = 2 ** int(min(by_power.index[by_power <= SENT], default=62))
+    top = table.filter(F.col("n") >= max(least, 2)).select("entry", "t", "c").toPandas().sort_values("entry")  # at most SENT rows
+    shared = docs.sparkSession.sparkContext.broadcast((top["entry"].to_numpy(np.int64), top[["t", "c"]].to_numpy(float), np.array(usual)))
 
     def run(batches):
-        reader, (own, *both) = WordReader(), shared.value
+        reader, (known, losses, once) = WordReader(), shared.value
         for batch in slices(batches, "text"):
             hashes, places = reader.read(batch.column(1))
-            numbers, n = own.number(hashes), np.diff(places)
-            step, text = own.moves(numbers, places), np.repeat(np.arange(len(n)), n)
-            means = [np.bincount(text, word[numbers] + move[step], len(n)) / np.maximum(n, 1) for word, move in both]
-            columns = [pa.array(m, mask=n == 0) for m in (*means, means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), *columns], ["id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, n_words long, target_loss double, corpus_loss double, score double").withColumnRenamed("id", id_col)
+            n = np.diff(places)
+            entries, text = text_entries(hashes, places), np.tile(np.repeat(np.arange(len(n)), n), 2)
+            at = np.minimum(np.searchsorted(known, entries), max(len(known) - 1, 0))
+            found = known[at] == entries if len(known) else np.zeros(len(entries), bool)
+            own = once[entries & 1]
+            own[found] = losses[at[found]]
+            sums = [pa.array(np.bincount(text, own[:, k], len(n))) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.nulls(len(n), pa.int64()), pa.array(n), *sums], names)
+            rest = np.flatnonzero(~found)
+            nothing = [pa.nulls(len(rest), k) for k in (pa.int64(), pa.float64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[rest])), pa.array(entries[rest]), *nothing], names)
+
+    names = ["row", "entry", "n_words", "t", "c"]
+    read = stored(docs.select(row.alias("row"), docs[text_col].alias("text")).mapInArrow(run, "row long, entry long, n_words long, t double, c double"), "text_entries")
+    more = table.filter((F.col("n") < max(least, 2)) & ((F.col("n") > 1) | (F.col("m") > 0)))
+    more = more.select("entry", *[(F.col(c) - F.when(odd == 1, float(usual[1][k])).otherwise(float(usual[0][k]))).alias(c) for k, c in enumerate("tc")])
+    rare = read.filter("entry is not null").select("row", "entry").join(more, "entry").select("row", none.alias("n_words"), "t", "c", none.alias("rows"))
+    whole = read.filter("entry is null").select("row", "n_words", "t", "c", F.lit(1).cast("long").alias("rows"))
+    sums = whole.union(rare).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_words", "t", "c", "rows")])  # repeated rows add up alike
+    means = [F.when(F.col("n_words") > 0, F.col(c) / F.col("n_words")) for c in "tc"]
+    scored = sums.select("row", (F.col("n_words") / F.col("rows")).cast("long").alias("n_words"), means[0].alias("target_loss"), means[1].alias("corpus_loss"))
+    ids = docs.select(docs[id_col].alias("id"), row.alias("row"))
+    return ids.join(scored, "row").select(F.col("id").alias(id_col), "n_words", "target_loss", "corpus_loss", (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
