@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import byte_bpe, domain_loss, languages, licenses, lines, near_copies, page_text, passages, site_quality, vector_curves
+from reelhouse.llm import byte_bpe, domain_loss, exact_copies, languages, licenses, lines, near_copies, page_text, passages, site_quality, vector_curves
 from reelhouse.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -92,3 +92,9 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return vector_curves.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which row of each group of equal texts stays, for every document, with the text's digest."""
+    found = exact_copies.find_copies(read_table(spark, tables_dir, "documents"), every_digest=True)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

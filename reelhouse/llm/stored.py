@@ -46,3 +46,12 @@ def connected_groups(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         mark = now
     roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return roots.union(edges.select(F.col("v").alias("node"), F.col("v").alias("root"))).distinct()
+
+
+def light(table: DataFrame, rows: int = 200_000) -> DataFrame:
+    """A stored table, marked for broadcasting if it has at most ``rows`` narrow rows.
+
+    A larger one is left to the planner, which joins it by shuffling and splits
+    skewed partitions.
+    """
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
