@@ -19,6 +19,7 @@ Everything else about pages is Spark over the element table.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -58,7 +59,12 @@ _ARROW_FIELDS = [
 
 
 class _TreeBuilder(HTMLParser):
-    """Collects elements with parent links, own text and, for chosen tags, all text."""
+    """Collects elements with parent links, own text and, for chosen tags, all text.
+
+    ``runs`` holds the page's text outside scripts and styles in order. ``spans`` says for each
+    element which elements and which text runs lie inside it, as start and end
+    numbers, so that one element is inside another if its number is in the other's range.
+    """
 
     def __init__(self, deep_text_tags: frozenset[str]):
         super().__init__(convert_charrefs=True)
@@ -70,6 +76,8 @@ class _TreeBuilder(HTMLParser):
         self.deep: dict[int, list[str]] = {}
         self.stack: list[int] = []
         self.deep_open: list[int] = []
+        self.runs: list[str] = []
+        self.spans: list[tuple[int, int | None, int, int | None]] = []
 
     def _open(self, tag: str, attrs: list[tuple[str, str | None]], void: bool) -> None:
         node = len(self.tags)
@@ -81,6 +89,8 @@ class _TreeBuilder(HTMLParser):
                 seen[name] = "" if value is None else value
         self.attrs.append(list(seen.items()))
         self.texts.append([])
+        ends = (node + 1, len(self.runs)) if void else (None, None)
+        self.spans.append((node + 1, ends[0], len(self.runs), ends[1]))
         if tag in self.deep_text_tags:
             self.deep[node] = []
         if not void:
@@ -99,6 +109,9 @@ class _TreeBuilder(HTMLParser):
             if self.tags[self.stack[i]] == tag:
                 closed = set(self.stack[i:])
                 del self.stack[i:]
+                for node in closed:
+                    first, _, text, _ = self.spans[node]
+                    self.spans[node] = (first, len(self.tags), text, len(self.runs))
                 if self.deep_open:
                     self.deep_open = [n for n in self.deep_open if n not in closed]
                 return
@@ -106,6 +119,8 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         if self.stack:
             self.texts[self.stack[-1]].append(data)
+        if not (self.stack and self.tags[self.stack[-1]] in ("script", "style")):
+            self.runs.append(data)
         for node in self.deep_open:
             self.deep[node].append(data)
 
@@ -170,3 +185,51 @@ def html_nodes(pages: DataFrame, deep_text_tags: Iterable[str] = ()) -> DataFram
         schema = T.StructType(NODE_SCHEMA.fields + [T.StructField("inner_text", T.StringType())])
     src = pages.select("page_id", "html")
     return src.mapInArrow(lambda it: _node_batches(it, deep), schema)
+
+
+RESULT_SCHEMA = (
+    "page_id bigint, position int, query string, sponsored boolean, url string, title string, snippet string"
+)
+
+
+def page_results(html: str) -> Iterator[tuple[int, str | None, bool, str, str, str]]:
+    """Position, query, sponsored, url, title and snippet of each result block with a link."""
+    page = parse_page(html)
+    attrs = [dict(a) for a in page.attrs]
+    links = [n for n, tag in enumerate(page.tags) if tag == "a" and "href" in attrs[n]]
+    asked = (a.get("value") for a, tag in zip(attrs, page.tags) if tag == "input" and a.get("name") == "q")
+    query, position = next(asked, None), 0
+    for node, tag in enumerate(page.tags):
+        kinds = set(attrs[node].get("class", "").lower().split()) if tag == "div" else ()
+        if "result" not in kinds and "ad" not in kinds:
+            continue
+        first, end, text, text_end = page.spans[node]
+        at = bisect_right(links, node)
+        if at == len(links) or (end is not None and links[at] >= end):
+            continue
+        _, _, inner, inner_end = page.spans[links[at]]
+        inner_end = len(page.runs) if inner_end is None else inner_end
+        title = "".join(page.runs[inner:inner_end])
+        around = "".join(page.runs[text:inner]) + "".join(page.runs[inner_end:text_end])
+        position += 1
+        yield position, query, "ad" in kinds, attrs[links[at]]["href"], " ".join(title.split()), " ".join(around.split())
+
+
+def _result_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.string(), pa.string(), pa.string()]
+    names = [c.split()[0] for c in RESULT_SCHEMA.split(", ")]
+    for batch in batches:
+        pages = zip(batch.column("page_id").to_pylist(), batch.column("html").to_pylist())
+        rows = [(page_id, *row) for page_id, html in pages if html for row in page_results(html)]
+        columns = zip(*rows) if rows else [[] for _ in types]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def search_results(pages: DataFrame) -> DataFrame:
+    """The results and ads listed on each captured search page, in page order.
+
+    A block is a ``div`` of class ``result`` or ``ad``; its link is the first one inside it with an
+    ``href``. The link's text is the title, the block's other text the snippet, with white
+    space collapsed. Blocks without a link give no row.
+    """
+    return pages.select("page_id", "html").mapInArrow(_result_batches, RESULT_SCHEMA)

@@ -145,8 +145,8 @@ def curated_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curated_title_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles held by two or more curated movies, with their ids.
 
-    Profile entries find their movie by title, so such a clash stops the
-    recommendation flow; this lists what to fix in the catalog beforehand.
+    Profile entries find their movie by title, so one entry then rates several
+    movies; this lists what to fix in the catalog.
     """
     return cat.duplicate_titles(_curated(spark, tables_dir).top.select("movie_id", "title"))
 

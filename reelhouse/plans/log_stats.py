@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.ratings import SCALE_HI, SCALE_LO, SCALE_STEP, in_range, on_step
 from reelhouse.operators import curation as cur
+from reelhouse.operators import similarity as sim
 from reelhouse.operators.relational import group_count, rating_stats
 from reelhouse.sources import tables
 
@@ -52,3 +53,9 @@ def off_scale_ratings(
 
 def popular_movie_ratings(spark: SparkSession, tables_dir: str, more_than: int = 100) -> DataFrame:
     return cur.popular_movie_ratings(tables.ratings(spark, tables_dir), more_than)
+
+
+def similar_movies(spark: SparkSession, tables_dir: str, n: int = 20, min_common: int = 20) -> DataFrame:
+    """The ``n`` movies that the same users rate most alike, for each movie."""
+    current = sim.current_ratings(tables.ratings(spark, tables_dir), tables.movies(spark, tables_dir))
+    return sim.similar_movies(current, n, min_common)

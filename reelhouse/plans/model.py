@@ -113,16 +113,15 @@ def recommend_for_profiles(
     """Validate profiles, learn from curated plus profile ratings, rank for valid users.
 
     Writes below ``out_dir``: the validation status per profile user, rated
-    titles missing from the curated movies, the hold-out RMSE and R squared,
-    and candidates without factors. Stops when two curated movies share a
-    title, since titles are how profile entries find their movie.
+    titles missing from the curated movies, titles shared by several curated
+    movies with their ids, the hold-out RMSE and R squared, and candidates
+    without factors. A profile entry whose title several movies share counts for
+    each of them.
     """
     target = out_dir or new_run_dir(spark, "recommend_for_profiles", tables_dir)
     c = _curated(spark, tables_dir, checkpoint=True)
     curated_movies = c.movies.checkpoint()
-    clash = duplicate_titles(curated_movies).limit(1).collect()
-    if clash:
-        raise ValueError(f"curated movies share a title: {clash[0]['title']!r}")
+    duplicate_titles(curated_movies).write.parquet(f"{target}/shared_titles")
 
     profiles = tables.profiles(spark, tables_dir)
     status = prof.validate_profiles(profiles)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators import html
 from reelhouse.operators.html import html_nodes
 from reelhouse.session import new_run_dir, record_run
 from reelhouse.sources import tables
@@ -68,3 +69,11 @@ def result_links(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("attrs").getItem("href").alias("href"),
         F.col("inner_text").alias("link_text"),
     )
+
+
+def search_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the results off every captured search page, write them as a table and return it."""
+    target = out_dir or new_run_dir(spark, "search_results", tables_dir)
+    html.search_results(tables.page_captures(spark, tables_dir)).write.parquet(f"{target}/results")
+    record_run(spark, "search_results", tables_dir, target)
+    return spark.read.parquet(f"{target}/results")

@@ -23,6 +23,7 @@ JOBS = {
     "user_rating_stats": log_stats.user_rating_stats,
     "off_scale_ratings": log_stats.off_scale_ratings,
     "popular_movie_ratings": log_stats.popular_movie_ratings,
+    "similar_movies": log_stats.similar_movies,
     "duplicate_titles": catalog.duplicate_titles,
     "title_year": catalog.title_year,
     "second_bracket_text": catalog.second_bracket_text,
@@ -55,6 +56,8 @@ JOBS = {
     "profile_coverage": profiles.profile_coverage,
     "profile_candidates": profiles.profile_candidates,
     "append_profile_ratings": profiles.append_profile_ratings,
+    "suggest_profile_titles": profiles.suggest_profile_titles,
+    "fold_in_profiles": profiles.fold_in_profiles,
     "train_test_split": scoring.train_test_split,
     "encode_ids": scoring.encode_ids,
     "score_ratings": scoring.score_ratings,
@@ -75,6 +78,7 @@ JOBS = {
     "first_ad_block": pages.first_ad_block,
     "search_form_inputs": pages.search_form_inputs,
     "result_links": pages.result_links,
+    "search_results": pages.search_results,
     "stream_movie_rating_stats": streams.stream_movie_rating_stats,
     "stream_user_rating_counts": streams.stream_user_rating_counts,
     "stream_daily_rating_counts": streams.stream_daily_rating_counts,

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Possessive runs: a long field takes one step of the matcher, not one for each character.
+# Possessive runs: the matcher takes a long field in one step and a long line in a loop, without recursion.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 _SPLIT = rf"(?:^|,)({_FIELD})"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"

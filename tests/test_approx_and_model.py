@@ -135,3 +135,23 @@ def test_pairs_without_factors_score_null_and_leave_metrics(spark):
     assert scored == {(1, 10): 3.0, (1, 11): None, (2, 10): None}
     m = holdout_metrics(pairs, mdl.Factors(users, movies, None, None, None)).first()
     assert (m.scored, m.unscored, m.rmse) == (1, 2, 0.0)
+
+
+def test_recommendations_go_on_when_curated_movies_share_a_title(spark, mid_dir, scratch_dir):
+    top = curation.top_movies(spark, mid_dir).orderBy("movie_id").limit(2).collect()
+    same = F.when(F.col("movie_id") == top[1].movie_id, F.lit(top[0].title)).otherwise(F.col("title"))
+    tables.movies(spark, mid_dir).withColumn("title", same).write.parquet(f"{scratch_dir}/tables/movies.parquet")
+    tables.ratings(spark, mid_dir).write.parquet(f"{scratch_dir}/tables/ratings.parquet")
+    tables.profiles(spark, mid_dir).write.parquet(f"{scratch_dir}/tables/profiles.parquet")
+    out = f"{scratch_dir}/out"
+    found = model.recommend_for_profiles(spark, f"{scratch_dir}/tables", n=3, rank=4, iterations=3, out_dir=out)
+    shared = spark.read.parquet(f"{out}/shared_titles").collect()
+    assert [(r.title, sorted(r.movie_ids)) for r in shared] == [(top[0].title, [top[0].movie_id, top[1].movie_id])]
+    valid = spark.read.parquet(f"{out}/profile_status").filter("status = 'valid'").select("user_id")
+    assert valid.count() > 0 and found.select("user_id").distinct().exceptAll(valid).count() == 0
+    lists = {tuple(r) for r in found.groupBy("user_id", "list").count().select("list", "count").collect()}
+    assert lists == {("top", 3), ("bottom", 3)}
+    metrics = spark.read.parquet(f"{out}/holdout_metrics").first()
+    assert metrics.scored > 0 and metrics.rmse > 0
+    assert "title" in spark.read.parquet(f"{out}/unmatched_titles").columns
+    assert "movie_id" in spark.read.parquet(f"{out}/candidates_without_factors").columns

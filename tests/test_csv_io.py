@@ -155,3 +155,11 @@ def test_long_quoted_title_and_sorted_buckets(spark, scratch_dir):
     for file in files:
         ids = [r.user_id for r in spark.read.parquet(str(file)).collect()]
         assert ids == sorted(ids)
+
+
+def test_lines_of_very_many_fields_are_quarantined(spark):
+    text = {1: "," * 100_000, 2: "1,2," + '"a""b",' * 50_000, 3: '"' * 100_001, 4: "7,8,4.5"}
+    lines = spark.createDataFrame([("ratings-1.csv", i, i, t) for i, t in text.items()], "file_name string, line_no int, line_id long, line string")
+    parsed = csv_lines.parse_rating_lines(lines)
+    assert {r.line_no: r.reason for r in parsed.quarantine.collect()} == {1: "field_count", 2: "field_count", 3: "malformed_quotes"}
+    assert [r.line_no for r in parsed.rows.collect()] == [4]

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from reelhouse.operators.html import html_nodes
+from reelhouse.operators.html import html_nodes, search_results
 from reelhouse.plans import pages
 from reelhouse.sources import tables
 
@@ -136,3 +136,28 @@ def test_query_comes_from_the_first_q_input_even_without_value(spark):
     )
     got = {r.page_id: r.query for r in pages.search_form(html_nodes(df)).collect()}
     assert got == {1: None, 2: None}
+
+
+def test_search_results_of_nested_and_broken_markup(spark):
+    html = """<input name=q value="a &amp; b"><input name=q value=second>
+      <DIV class="Result top"><p>Before <a name=x>anchor</a> <a href=" /one ">First&nbsp; <b>title</b><script>no()</script></a>.<style>b{}</style>
+        <div class="ad">inner<a href="/two"> </a></div></DIV>
+      <div class="results"><a href=/no>no</a></div><div class=ad>no link</div><a href=/outside>outside</a>
+      <div class="ad sponsored">open <a href="/three">never closed"""
+    captures = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, "<div class=result><a href=/x>t</a>")], "page_id long, html string")
+    got = sorted(tuple(r) for r in search_results(captures).collect())
+    assert got == [
+        (1, 1, "a & b", False, " /one ", "First title", "Before anchor . inner"),
+        (1, 2, "a & b", True, "/two", "", "inner"),
+        (1, 3, "a & b", True, "/three", "never closed", "open"),
+        (4, 1, None, False, "/x", "t", ""),
+    ]
+
+
+def test_search_results_are_links_of_their_page(spark, mid_dir):
+    found = pages.search_results(spark, mid_dir)
+    links = pages.result_links(spark, mid_dir).select("page_id", "href")
+    assert found.count() > 100
+    assert found.join(links, (found.page_id == links.page_id) & (found.url == links.href), "left_anti").count() == 0
+    queries = pages.search_form_inputs(spark, mid_dir).select("page_id", "query")
+    assert found.join(queries, "page_id").filter(~found["query"].eqNullSafe(queries["query"])).count() == 0
