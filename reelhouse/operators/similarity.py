@@ -23,9 +23,8 @@ def newest_first_key(rating: str = "rating", rated_at: str = "rated_at") -> Colu
     return F.unix_micros(rated_at) * 16 + (F.col(rating) * 2).cast("long")
 
 
-def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per user and movie: the valid rating given last, the highest of equally late ones."""
-    latest = valid_ratings(ratings, movies).groupBy("user_id", "movie_id").agg(F.max(newest_first_key()).alias("key"))
+def rating_of_key(latest: DataFrame) -> DataFrame:
+    """``user_id, movie_id, key`` with the key read back as rating and time."""
     return latest.select(
         "user_id",
         "movie_id",
@@ -34,6 +33,12 @@ def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row per user and movie: the valid rating given last, the highest of equally late ones."""
+    latest = valid_ratings(ratings, movies).groupBy("user_id", "movie_id").agg(F.max(newest_first_key()).alias("key"))
+    return rating_of_key(latest)
+
+
 def co_rating_sums(current: DataFrame, block: int = BLOCK) -> DataFrame:
     """Sums over the users who rated both movies, for each pair ``a < b`` with a common user.
 

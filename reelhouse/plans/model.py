@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators import backtest as bt
 from reelhouse.operators import model as mdl
 from reelhouse.operators import profiles as prof
 from reelhouse.operators import scoring as sc
 from reelhouse.operators.catalog import duplicate_titles
-from reelhouse.plans.curation import _curated
+from reelhouse.plans.curation import _curated, curate
 from reelhouse.plans.scoring import ranked_lists
 from reelhouse.session import new_run_dir, record_run, shared_dir
 from reelhouse.sources import tables
@@ -142,3 +143,38 @@ def recommend_for_profiles(
     ranked.write.parquet(f"{target}/recommendations")
     record_run(spark, "recommend_for_profiles", tables_dir, target)
     return spark.read.parquet(f"{target}/recommendations")
+
+
+def backtest_recommendations(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: str = "2020-01-01T00:00:00Z",
+    n: int = 20,
+    rank: int = RANK,
+    iterations: int = ITERATIONS,
+    reg: float = REG,
+    seed: int = 42,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Recommend from what had arrived before ``cutoff`` and count what users rated afterwards.
+
+    Curation, fit and both lists see only rows loaded before the cutoff. One row
+    per user with a later rating of a movie that could have been recommended.
+    The rows and the overall hit rate of both lists are written below ``out_dir``.
+    """
+    target = out_dir or new_run_dir(spark, "backtest_recommendations", tables_dir)
+    shared_dir(spark)
+    log, moment = tables.ratings(spark, tables_dir), F.lit(cutoff).cast("timestamp")
+    arrived = log.filter(F.col("loaded_at") < moment)
+    curated = curate(arrived, tables.movies(spark, tables_dir), checkpoint=True)
+    training = curated.dense.filter(F.col("rating").isNotNull()).checkpoint()
+    known = arrived.join(curated.top.select("movie_id"), "movie_id", "left_semi").select("user_id", "movie_id").distinct()
+    known = known.join(curated.users.select("user_id"), "user_id", "left_semi").checkpoint()
+    tests = bt.later_ratings(log, training, known, moment).checkpoint()
+    factors = mdl.fit_factors(training, rank=rank, iterations=iterations, reg=reg, seed=seed)
+    recommended = mdl.recommend_unrated(factors, tests, known, n)
+    bt.count_hits(bt.popular_places(training, known, tests), recommended, n).write.parquet(f"{target}/hits")
+    hits = spark.read.parquet(f"{target}/hits")
+    bt.hit_rates(hits).write.parquet(f"{target}/hit_rates")
+    record_run(spark, "backtest_recommendations", tables_dir, target)
+    return hits

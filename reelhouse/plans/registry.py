@@ -69,6 +69,7 @@ JOBS = {
     "fitted_holdout_metrics": model.fitted_holdout_metrics,
     "recommend_for_active_users": model.recommend_for_active_users,
     "recommend_for_profiles": model.recommend_for_profiles,
+    "backtest_recommendations": model.backtest_recommendations,
     "load_movie_export": loads.load_movie_export,
     "load_rating_export": loads.load_rating_export,
     "bucket_ratings_by_user": loads.bucket_ratings_by_user,
@@ -83,6 +84,7 @@ JOBS = {
     "stream_user_rating_counts": streams.stream_user_rating_counts,
     "stream_daily_rating_counts": streams.stream_daily_rating_counts,
     "stream_rating_quarantine": streams.stream_rating_quarantine,
+    "stream_current_ratings": streams.stream_current_ratings,
     "stream_page_nodes": streams.stream_page_nodes,
     "approx_top_movies": approx.approx_top_movies,
     "approx_distinct_raters_per_movie": approx.approx_distinct_raters_per_movie,

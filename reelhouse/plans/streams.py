@@ -16,7 +16,7 @@ from reelhouse.streaming import pages, ratings
 # Part of every stream's folder name. A change to a stream's plan that its
 # checkpointed state cannot follow must come with a new value, so that the job
 # starts a fresh checkpoint instead of failing on the old one.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 # Files per micro-batch: a first run over a long history is processed in
 # bounded batches instead of one batch holding everything.
@@ -74,6 +74,16 @@ def ingest_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stream_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.stream_current_ratings(
+        spark,
+        tables.table_path(tables_dir, "ratings"),
+        tables.movies(spark, tables_dir),
+        _work(spark, "stream_current_ratings", tables_dir),
+        MAX_FILES_PER_TRIGGER,
+    )
+
+
 def stream_page_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.stream_page_nodes(
         spark,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators.html import html_nodes
 from reelhouse.sources.tables import PAGE_CAPTURES_SCHEMA
-from reelhouse.streaming.changelog import stream_parquet
+from reelhouse.streaming.batches import stream_parquet
 
 
 def stream_page_nodes(

@@ -1,26 +1,30 @@
 """Structured Streaming jobs over the arriving rating log.
 
-Every job reads the log as a file stream, keeps its running aggregate in the
-state store (partial aggregation first, so a hot movie or user costs one row
-per task and batch), and records the touched keys in a committed changelog. No
-watermark is set: late rows are counted, never dropped, and the state is one
-row per key. Each job returns the table as it stands after the available
-input; rerunning resumes from the checkpoint and yields the same table.
+Every job reads the log as a file stream and resumes from its checkpoint. Counts
+per movie, user and day are kept in the state store (partial aggregation first, so a hot
+movie or user costs one row per task and batch); no watermark is set, as late rows
+count too. Events and current ratings need no state: each batch is reduced to
+its own rows and merged into a stored table. Each job returns the table as it
+stands after the available input, and a rerun yields the same one.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ratings import reject_reason
-from reelhouse.session import fresh_dir
+from reelhouse.operators.similarity import newest_first_key, rating_of_key, valid_ratings
 from reelhouse.sources.tables import RATINGS_SCHEMA
-from reelhouse.streaming.changelog import KeyedChangelog, run_to_end, stream_parquet
+from reelhouse.streaming.batches import newest_values, read_rows, run_to_end, stream_parquet
 
 _DAY_MICROS = 86_400 * 1_000_000
 EVENT_KEY = ["user_id", "movie_id", "rating", "rated_at"]
+EVENT_COLUMNS = [*EVENT_KEY, "loaded_at", "reason"]
+EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating float, rated_at timestamp, loaded_at timestamp, reason string"
+
+# Days of rating time that share a folder of the events table.
+SPAN_DAYS = 30
 
 
 def movie_stats_stream(ratings: DataFrame) -> DataFrame:
@@ -36,11 +40,7 @@ def stream_movie_rating_stats(
 ) -> DataFrame:
     """Per movie: row count, mean non-null rating and latest arrival, kept current."""
     updates = movie_stats_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
-    table = KeyedChangelog(f"{work_dir}/movie_stats", ["movie_id"], updates.schema)
-    run_to_end(updates, f"{work_dir}/checkpoints/movie_stats", table.write_batch)
-    columns = ["movie_id", "ratings_count", "ratings_avg", "last_loaded_at"]
-    table.compact(spark, columns)
-    return table.current(spark, columns)
+    return newest_values(updates, f"{work_dir}/checkpoints/movie_stats", f"{work_dir}/movie_stats", ["movie_id"])
 
 
 def user_counts_stream(ratings: DataFrame) -> DataFrame:
@@ -69,11 +69,7 @@ def stream_user_rating_counts(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     updates = user_counts_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
-    table = KeyedChangelog(f"{work_dir}/user_counts", ["user_id"], updates.schema)
-    run_to_end(updates, f"{work_dir}/checkpoints/user_counts", table.write_batch)
-    columns = ["user_id", "ratings_count", "distinct_movies", "last_rated_at"]
-    table.compact(spark, columns)
-    return table.current(spark, columns)
+    return newest_values(updates, f"{work_dir}/checkpoints/user_counts", f"{work_dir}/user_counts", ["user_id"])
 
 
 def daily_counts_stream(ratings: DataFrame) -> DataFrame:
@@ -98,32 +94,71 @@ def stream_daily_rating_counts(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     updates = daily_counts_stream(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
-    table = KeyedChangelog(f"{work_dir}/daily_counts", ["day"], updates.schema)
-    run_to_end(updates, f"{work_dir}/checkpoints/daily_counts", table.write_batch)
-    columns = ["day", "ratings", "late_ratings"]
-    table.compact(spark, columns)
-    return table.current(spark, columns)
+    return newest_values(updates, f"{work_dir}/checkpoints/daily_counts", f"{work_dir}/daily_counts", ["day"])
 
 
-def events_stream(ratings: DataFrame, movies: DataFrame, invalid_only: bool = False) -> DataFrame:
+def checked_events(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per event (deliveries equal in user, movie, rating and time), earliest arrival.
 
-    Each delivery is checked against the rules and the catalog (a static
-    table joined to the stream); repeats collapse by grouping on the event key,
-    nulls comparing equal, keeping the earliest ``loaded_at``. The reason is a
-    function of the key, so it is grouped along.
+    ``reason`` is the first rule that the event breaks, null when it is valid.
+    Nulls compare equal.
     """
-    known = movies.select("movie_id").distinct().withColumn("__known", F.lit(True))
-    checked = ratings.join(known, "movie_id", "left").withColumn(
-        "reason",
-        reject_reason(F.col("rating"), F.col("rated_at"), F.col("__known").isNotNull()),
-    )
-    if invalid_only:
-        checked = checked.filter(F.col("reason").isNotNull())
-    return checked.groupBy(*EVENT_KEY, "reason").agg(F.min("loaded_at").alias("loaded_at"))
+    known = movies.select("movie_id").distinct().withColumn("known", F.lit(True))
+    events = ratings.groupBy(*EVENT_KEY).agg(F.min("loaded_at").alias("loaded_at")).join(known, "movie_id", "left")
+    reason = reject_reason(F.col("rating"), F.col("rated_at"), F.col("known").isNotNull())
+    return events.withColumn("reason", reason).select(*EVENT_COLUMNS)
+
+
+def _same_event(a: str, b: str) -> Column:
+    same = F.lit(True)
+    for c in EVENT_KEY:
+        same = same & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
+    return same
+
+
+def merged_events(
+    spark: SparkSession,
+    source: str,
+    movies: DataFrame,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+    invalid_only: bool = False,
+) -> DataFrame:
+    """All events of the log so far, each once, with its earliest arrival.
 
+    The events table has a folder for each outcome and span of rating time. A
+    batch reads only the spans it has ratings from and appends the events that they
+    lack, so history is neither grouped again nor rewritten, and a replayed batch
+    finds nothing to add. An event delivered again with an earlier arrival is
+    noted in a small table of its own, which is applied on reading.
+    """
+    path, earlier_path = f"{work_dir}/events", f"{work_dir}/earlier_arrivals"
+    stored_schema = f"{EVENT_SCHEMA}, outcome string, span long"
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    span = F.coalesce(F.floor(F.unix_micros("rated_at") / (SPAN_DAYS * _DAY_MICROS)), F.lit(-(10**6))).cast("long")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        events = checked_events(batch, movies)
+        if invalid_only:
+            events = events.filter("reason is not null")
+        events = events.withColumn("outcome", outcome).withColumn("span", span).persist()
+        spans = [r.span for r in events.select("span").distinct().collect()]
+        stored = read_rows(batch.sparkSession, path, stored_schema).filter(F.col("span").isin(spans)).alias("old")
+        new = events.alias("new").join(stored, _same_event("new", "old"), "left_anti")
+        sooner = events.alias("new").join(stored, _same_event("new", "old") & (F.col("new.loaded_at") < F.col("old.loaded_at")))
+        sooner.select("new.*").select(*EVENT_COLUMNS).write.mode("append").parquet(earlier_path)
+        new.hint("rebalance", "outcome", "span").write.mode("append").partitionBy("outcome", "span").parquet(path)
+        events.unpersist()
 
-EVENT_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "loaded_at", "reason"]
+    stream = stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
+    run_to_end(stream, f"{work_dir}/checkpoints/events", merge)
+    events = read_rows(spark, path, stored_schema).select(*EVENT_COLUMNS)
+    sooner = read_rows(spark, earlier_path, EVENT_SCHEMA)
+    if sooner.isEmpty():
+        return events
+    first = sooner.groupBy(*EVENT_KEY).agg(F.min("loaded_at").alias("first")).alias("sooner")
+    moved = events.alias("all").join(first, _same_event("all", "sooner"), "left")
+    return moved.select(*[F.least("all.loaded_at", "first").alias(c) if c == "loaded_at" else f"all.{c}" for c in EVENT_COLUMNS])
 
 
 def stream_rating_quarantine(
@@ -134,12 +169,7 @@ def stream_rating_quarantine(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Invalid events with their first failing rule, each once."""
-    stream = stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    updates = events_stream(stream, movies, invalid_only=True)
-    table = KeyedChangelog(f"{work_dir}/quarantine_events", [*EVENT_KEY, "reason"], updates.schema)
-    run_to_end(updates, f"{work_dir}/checkpoints/quarantine_events", table.write_batch)
-    table.compact(spark, EVENT_COLUMNS)
-    return table.current(spark, EVENT_COLUMNS)
+    return merged_events(spark, source, movies, work_dir, max_files_per_trigger, invalid_only=True)
 
 
 def ingest_rating_log(
@@ -149,26 +179,34 @@ def ingest_rating_log(
     work_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Clean rating table, one row per valid event, plus a quarantine of invalid ones.
-
-    The event changelog is built incrementally from the stream; afterwards the
-    current events are written once into a new snapshot folder, partitioned by
-    outcome: ``outcome=clean`` is the clean table (its ``reason`` column is
-    null throughout) and ``outcome=quarantine`` holds the invalid events with
-    their reason. A rerun or a resume after a stop yields the same two tables
-    without touching earlier snapshots.
+    """The clean rating table, one row per valid event.
+
+    Invalid events lie in the same table's ``outcome=quarantine`` folders with their reason.
     """
-    stream = stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    updates = events_stream(stream, movies)
-    table = KeyedChangelog(f"{work_dir}/events", [*EVENT_KEY, "reason"], updates.schema)
-    run_to_end(updates, f"{work_dir}/checkpoints/events", table.write_batch)
-    table.compact(spark, EVENT_COLUMNS)
-    events = table.current(spark, EVENT_COLUMNS)
-    snapshot = fresh_dir(f"{work_dir}/snapshots")
-    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    events.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(snapshot)
-    try:
-        clean = spark.read.parquet(f"{snapshot}/outcome=clean")
-    except AnalysisException:
-        clean = spark.createDataFrame([], events.schema)
-    return clean.drop("reason")
+    events = merged_events(spark, source, movies, work_dir, max_files_per_trigger)
+    return events.filter("reason is null").drop("reason")
+
+
+def stream_current_ratings(
+    spark: SparkSession,
+    source: str,
+    movies: DataFrame,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each user's valid rating of each movie given last, whenever it arrived.
+
+    A batch adds its own latest rating per user and movie to the table. Time and stars are
+    one number there, whose maximum is the current rating, so neither order of
+    arrival nor a replay changes the result.
+    """
+    path = f"{work_dir}/current_ratings"
+    key = F.max(newest_first_key()).alias("key")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        latest = valid_ratings(batch, movies).groupBy("user_id", "movie_id").agg(key)
+        latest.write.mode("append").parquet(path)
+
+    run_to_end(stream_parquet(spark, source, RATINGS_SCHEMA, max_files_per_trigger), f"{work_dir}/checkpoints/current_ratings", add)
+    rows = read_rows(spark, path, "user_id bigint, movie_id bigint, key bigint")
+    return rating_of_key(rows.groupBy("user_id", "movie_id").agg(F.max("key").alias("key")))

@@ -14,6 +14,7 @@ PYTHON_JOBS = {
     "first_ad_block",
     "search_form_inputs",
     "result_links",
+    "search_results",
     "stream_page_nodes",
     "approx_top_movies",
     "recommendation_report",
