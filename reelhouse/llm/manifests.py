@@ -108,26 +108,28 @@ def _passed_by(children: Column, digit: Column) -> Column:
     return F.struct(F.concat_ws("", left).alias("left"), F.concat_ws("", right).alias("right"))
 
 
-def _descend(tree: Tree, tops: DataFrame, requests: DataFrame) -> DataFrame:
+def _descend(tree: Tree, tops: DataFrame, requests: DataFrame, every: bool) -> DataFrame:
     """Each request (``tree``, ``place``, more columns) with its ``digest`` and the ``path`` down to it.
 
-    ``tops`` are the trees' tops with the path that leads to each.
+    ``tops`` are the trees' tops with the path that leads to each. Unless ``every``
+    leaf is requested, only nodes above a request are opened.
     """
-    wanted = [requests]
-    for _ in tree.records[1:]:
-        wanted.append(wanted[-1].select("tree", F.expr(f"place div {RUN}").alias("place")).distinct())
     here = None
     for height in range(len(tree.records), 0, -1):
-        begun = tops.filter(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("above"), "digest", "path")
-        here = begun if here is None else begun.union(here.select("tree", F.col("place").alias("above"), "digest", "path"))
-        opened = here.join(tree.records[height - 1].dropDuplicates(["digest"]), "digest").drop("digest")
-        digit = (F.col("place") % RUN).cast("int")
-        below = wanted[height - 1].withColumn("above", F.expr(f"place div {RUN}")).join(opened, ["tree", "above"])
-        here = below.select(
-            *wanted[height - 1].columns,
-            F.element_at("children", digit + 1).alias("digest"),
-            F.concat("path", F.array(_passed_by(F.col("children"), digit))).alias("path"),
-        )
+        begun = tops.filter(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "digest", "path")
+        here = begun if here is None else begun.union(here)
+        opened = here.withColumnRenamed("place", "above").join(tree.records[height - 1].dropDuplicates(["digest"]), "digest").drop("digest")
+        digit = F.col("digit")
+        path = F.concat("path", F.array(_passed_by(F.col("children"), digit))).alias("path")
+        if height > 1:
+            below = opened.select("*", F.posexplode("children").alias("digit", "digest"))
+            here = below.select("tree", (F.col("above") * RUN + digit).alias("place"), "digest", path)
+            if not every:
+                above = F.expr(f"place div {RUN ** (height - 1)}").alias("place")
+                here = here.join(requests.select("tree", above).distinct(), ["tree", "place"], "left_semi")
+        else:  # the leaves' own columns meet the paths of their run, eight at a time
+            digits = requests.withColumn("above", F.expr(f"place div {RUN}")).withColumn("digit", (F.col("place") % RUN).cast("int"))
+            here = digits.join(opened, ["tree", "above"]).select(*requests.columns, F.element_at("children", digit + 1).alias("digest"), path)
     alone = requests.join(tops.filter("height = 0").select("tree", "digest", "path"), "tree")
     return alone if here is None else here.unionByName(alone)
 
@@ -140,9 +142,9 @@ def prove(manifest: Manifest, wanted: DataFrame | None = None) -> DataFrame:
     """
     requests = manifest.leaves if wanted is None else wanted
     root = manifest.above.tops.withColumn("path", F.array().cast(PATH))
-    subroots = _descend(manifest.above, root, manifest.groups.tops.select(F.lit(0).cast("long").alias("tree"), "place", F.col("tree").alias("name"), "height"))
+    subroots = _descend(manifest.above, root, manifest.groups.tops.select(F.lit(0).cast("long").alias("tree"), "place", F.col("tree").alias("name"), "height"), True)
     subroots = stored(subroots.select(F.col("name").alias("tree"), "height", "digest", "path"), "manifest_paths")
-    found = _descend(manifest.groups, subroots, requests.select("tree", "place", "row"))
+    found = _descend(manifest.groups, subroots, requests.select("tree", "place", "row"), wanted is None)
     tops = light(subroots.select("tree", F.col("digest").alias("subroot")))
     return found.join(tops, "tree").select("row", F.col("digest").alias("leaf"), "subroot", F.reverse("path").alias("path"))
 
