@@ -7,17 +7,27 @@ original ids afterwards. Explicit ratings, squared loss, L2 regularization.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.relational import dense_index, top_n_per_group
 from reelhouse.session import shared_dir
+from reelhouse.shipping import ship_with_tasks
 
+ship_with_tasks(__name__)
 
 FACTOR_SCHEMA = "id bigint, features array<float>"
+RANKED_SCHEMA = "user_id bigint, rank int, movie_id bigint, score double"
+
+# Movie vectors sent to every task at most: 40 MB at rank 100.
+SENT_MOVIES = 50_000
+MOVIE_BLOCK = 1024
 
 
 @dataclass
@@ -45,9 +55,7 @@ def fit_factors(
 ) -> Factors:
     """Fit ALS on ``(user_id, movie_id, rating)`` rows; null ratings are dropped.
 
-    ALS takes 32-bit ids. When every id already fits, ids are their own keys;
-    otherwise both kinds are numbered densely first. One small aggregation
-    (four numbers) decides.
+    ALS takes 32-bit ids, so users and movies are numbered densely first.
     """
     spark = train.sparkSession
     shared_dir(spark)
@@ -98,34 +106,71 @@ def recommend_unrated(
 ) -> DataFrame:
     """Top ``n`` movies by score per user among movies with factors the user has not rated.
 
-    Uses ALS's blocked top-k (``recommendForUserSubset``), over-fetching by the
-    largest number of factored movies any requested user has rated, so that
-    removing rated movies afterwards still leaves ``n`` per user where that many
-    exist. ``rated_pairs`` holds ``(user_id, movie_id)``.
+    ``rated_pairs`` holds ``(user_id, movie_id)``; equal scores go to the lower id. Movie
+    vectors are sent to every task while there are at most ``SENT_MOVIES`` of them, and
+    each user's row is ranked there. A larger catalog goes through ALS's blocked
+    top-k instead, fetching as many more as any user has rated.
     """
+    spark = users.sparkSession
     if factors.model is None:
-        return users.sparkSession.createDataFrame(
-            [], "user_id bigint, rank int, movie_id bigint, score double"
-        )
-    wanted = users.select("user_id").distinct().join(factors.user_keys, "user_id")
-    rated = rated_pairs.select("user_id", "movie_id").distinct().join(
-        factors.movie_keys.select("movie_id"), "movie_id", "left_semi"
-    )
-    most_rated = (
-        rated.join(wanted.select("user_id"), "user_id", "left_semi")
-        .groupBy("user_id")
-        .count()
-        .agg(F.max("count"))
-        .first()[0]
-    )
-    fetch = n + int(most_rated or 0)
-    recs = factors.model.recommendForUserSubset(wanted.select("u"), fetch)
+        return spark.createDataFrame([], RANKED_SCHEMA)
+    wanted = users.select("user_id").distinct()
+    known = factors.movie_keys.select("movie_id")
+    rated = rated_pairs.select("user_id", "movie_id").distinct().join(known, "movie_id", "left_semi")
+    if known.count() > SENT_MOVIES:
+        return _ranked_by_blocks(factors, wanted, rated, n)
+    movies = factors.movies.toPandas()
+    own = rated.groupBy("user_id").agg(F.collect_list("movie_id").alias("own"))
+    vectors = factors.users.select(F.col("id").alias("user_id"), "features").join(wanted, "user_id", "left_semi")
+    rank = unrated_ranker(movies["id"].to_numpy(), np.array(movies["features"].tolist(), dtype=float), n)
+    return vectors.join(own, "user_id", "left").select("user_id", "features", "own").mapInArrow(rank, RANKED_SCHEMA)
+
+
+def unrated_ranker(ids: np.ndarray, vectors: np.ndarray, n: int, block: int = MOVIE_BLOCK) -> Callable:
+    """A task's function from users' ``user_id, features, own`` to their ``n`` best other movies.
+
+    Movies are scored in blocks from the longest vector down. No score can exceed the
+    product of both vectors' lengths, so a user's search ends once that bound falls
+    below the ``n`` best found; the lists equal those of scoring every pair.
+    """
+    lengths = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-lengths)
+    ids, vectors, lengths = ids[order], vectors[order], lengths[order]
+    by_id = np.argsort(ids)
+
+    def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            users, features, own = (batch.column(c).to_pylist() for c in ("user_id", "features", "own"))
+            rows = []
+            for user, vector, taken in zip(users, features, own):
+                vector = np.array(vector, dtype=float)
+                free = np.ones(len(ids), bool)
+                free[by_id[np.searchsorted(ids, taken or [], sorter=by_id)]] = False
+                reach, best = np.linalg.norm(vector) * (1 + 1e-9), (np.zeros(0), np.zeros(0, np.int64))
+                for at in range(0, len(ids), block):
+                    if len(best[0]) == n and reach * lengths[at] < best[0][-1]:
+                        break
+                    part = slice(at, at + block)
+                    scores = np.concatenate([best[0], (vectors[part] @ vector)[free[part]]])
+                    found = np.concatenate([best[1], ids[part][free[part]]])
+                    first = np.lexsort((found, -scores))[:n]
+                    best = scores[first], found[first]
+                rows += [(user, k + 1, int(m), float(s)) for k, (s, m) in enumerate(zip(*best))]
+            columns = zip(*rows) if rows else [[]] * 4
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["user_id", "rank", "movie_id", "score"])
+
+    return rank
+
+
+def _ranked_by_blocks(factors: Factors, users: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    wanted = users.join(factors.user_keys, "user_id")
+    most_rated = rated.join(users, "user_id", "left_semi").groupBy("user_id").count().agg(F.max("count")).first()[0]
+    recs = factors.model.recommendForUserSubset(wanted.select("u"), n + int(most_rated or 0))
     exploded = recs.select("u", F.explode("recommendations").alias("r")).select(
         "u", F.col("r.m").alias("m"), F.col("r.rating").cast("double").alias("score")
     )
-    decoded = exploded.join(wanted, "u").join(factors.movie_keys, "m").select(
-        "user_id", "movie_id", "score"
-    )
+    decoded = exploded.join(wanted, "u").join(factors.movie_keys, "m").select("user_id", "movie_id", "score")
     unrated = decoded.join(rated, ["user_id", "movie_id"], "left_anti")
     ranked = top_n_per_group(unrated, "user_id", [F.desc("score"), F.asc("movie_id")], n)
     return ranked.select("user_id", F.col("rank").cast("int"), "movie_id", "score")

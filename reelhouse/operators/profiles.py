@@ -103,26 +103,50 @@ def profile_coverage(profiles: DataFrame, movies: DataFrame) -> DataFrame:
     return per_user
 
 
-def candidate_pairs(profiles: DataFrame, curated: DataFrame, exclude: str = "listed") -> DataFrame:
-    """Each profile user with every curated movie whose title the profile does not hold.
-
-    ``exclude='listed'`` removes every listed title, rated or not; ``'rated'``
-    removes only rated ones. The curated movies are a top-k, so their list
-    has at most ``k`` entries: it is built once as a scalar subquery and
-    exploded for each user, which gives every user the whole list with no
-    join between users and movies, at a cost linear in the number of users.
-    The anti-join then removes the user's own titles by ``(user_id, title)``.
+def open_movies(profiles: DataFrame, curated: DataFrame, exclude: str = "listed") -> DataFrame:
+    """``user_id, movies``: each profile user with the curated rows whose title the profile does not hold.
+
+    ``exclude='listed'`` leaves out every listed title, rated or not; ``'rated'``
+    only rated ones. The curated movies are a top-k, so their list has at most ``k``
+    entries. It is built once as a scalar subquery and filtered inside each
+    user's row, so users and movies are never joined.
     """
     if exclude not in ("listed", "rated"):
         raise ValueError("exclude must be 'listed' or 'rated'")
-    users = profiles.select("user_id").distinct()
-    own = profiles if exclude == "listed" else rated_entries(profiles)
-    own = own.select("user_id", "title").distinct()
-    curated_list = curated.select(F.collect_list(F.struct("movie_id", "title")).alias("movies"))
-    pairs = users.select("user_id", F.explode(curated_list.scalar()).alias("m")).select(
-        "user_id", F.col("m.movie_id").alias("movie_id"), F.col("m.title").alias("title")
+    own = F.col("title") if exclude == "listed" else F.when(F.col("rating").isNotNull(), F.col("title"))
+    users = profiles.groupBy("user_id").agg(F.collect_set(own).alias("own"))
+    curated_list = curated.select(F.collect_list(F.struct(*curated.columns)).alias("movies"))
+    offered = users.select("user_id", "own", curated_list.scalar().alias("offered"))
+    unlisted = F.filter("offered", lambda m: ~F.array_contains("own", m["title"]))
+    return offered.select("user_id", unlisted.alias("movies"))
+
+
+def candidate_pairs(profiles: DataFrame, curated: DataFrame, exclude: str = "listed") -> DataFrame:
+    """``open_movies`` with one row per user and movie."""
+    movies = open_movies(profiles, curated.select("movie_id", "title"), exclude)
+    return movies.select("user_id", F.explode("movies.movie_id").alias("movie_id"))
+
+
+def status_report(profiles: DataFrame, movies: DataFrame, curated: DataFrame, unscored: DataFrame) -> DataFrame:
+    """Per profile user: validation status, and what of the profile and the candidates can't be used.
+
+    ``unmatched_titles`` are rated titles that no movie holds, ``uncurated_titles``
+    those that only movies outside ``curated`` hold. ``unscored_candidates`` are the ids of
+    ``unscored`` movies that could be recommended to the user but for their
+    missing factors; null unless the profile is valid.
+    """
+    catalog = movies.select("title").distinct().withColumn("in_catalog", F.lit(True))
+    chosen = curated.select("title").distinct().withColumn("in_curated", F.lit(True))
+    known = profiles.join(catalog, "title", "left").join(chosen, "title", "left")
+    rated, title = F.col("rating").isNotNull(), F.col("title")
+    titles = known.groupBy("user_id").agg(
+        F.array_sort(F.collect_set(F.when(rated & F.col("in_catalog").isNull(), title))).alias("unmatched_titles"),
+        F.array_sort(F.collect_set(F.when(rated & F.col("in_catalog").isNotNull() & F.col("in_curated").isNull(), title))).alias("uncurated_titles"),
     )
-    return pairs.join(own, ["user_id", "title"], "left_anti").select("user_id", "movie_id")
+    candidates = open_movies(profiles, unscored.select("movie_id", "title"))
+    joined = validate_profiles(profiles).join(titles, "user_id").join(candidates, "user_id")
+    ids = F.when(F.col("status") == "valid", F.array_sort("movies.movie_id"))
+    return joined.select("user_id", "status", "unmatched_titles", "uncurated_titles", ids.alias("unscored_candidates"))
 
 
 def append_ratings(ratings: DataFrame, extra: DataFrame) -> DataFrame:

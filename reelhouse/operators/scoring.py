@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.factors import dot
-from reelhouse.operators.relational import top_n_per_group
 
 _UNIT = float(1 << 53)
 
@@ -98,20 +99,24 @@ def error_metrics(scored: DataFrame, label: str = "rating", score: str = "score"
     )
 
 
-def best_and_worst(
-    scored: DataFrame,
-    n: int = 20,
-    tie_breakers: list[Column] | None = None,
-) -> DataFrame:
-    """Per user, 'top' (highest scores) and 'bottom' (lowest) lists of ``n`` rows each.
+def best_and_worst(users: DataFrame, score: Callable[[Column], Column], n: int = 20) -> DataFrame:
+    """Per user, 'top' (highest scores) and 'bottom' (lowest) lists of up to ``n`` movies each.
 
-    The two lists are chosen independently and may share movies. Each is a
-    per-user window limit, so a user's candidates are sorted within one task and
-    only the first ``n`` leave it.
+    ``users`` has the user's candidates in ``movies``, an array of structs with ``movie_id`` and
+    ``ratings_count``; ``score`` gives one candidate's score. Both lists are chosen inside
+    the user's row, independently, so they may share movies, and only their rows
+    leave it. Among equal scores the more rated movie comes first, then the lower id.
     """
-    ties = tie_breakers or []
-    top = top_n_per_group(scored, "user_id", [F.desc("score"), *ties, F.asc("movie_id")], n)
-    bottom = top_n_per_group(scored, "user_id", [F.asc("score"), *ties, F.asc("movie_id")], n)
-    return top.withColumn("list", F.lit("top")).unionByName(
-        bottom.withColumn("list", F.lit("bottom"))
-    )
+
+    def first(direction: int) -> Column:
+        scored = F.transform(
+            F.col("scored"),
+            lambda m: F.struct((m["score"] * direction).alias("order"), (-m["ratings_count"]).alias("less_rated"), m["movie_id"].alias("movie_id"), m["score"].alias("score")),
+        )
+        return F.slice(F.array_sort(scored), 1, n)
+
+    scores = F.transform("movies", lambda m: F.struct(m["movie_id"].alias("movie_id"), m["ratings_count"].alias("ratings_count"), score(m).alias("score")))
+    both = F.array(F.struct(F.lit("top").alias("list"), first(-1).alias("rows")), F.struct(F.lit("bottom").alias("list"), first(1).alias("rows")))
+    lists = users.withColumn("scored", scores).select("user_id", F.explode(both).alias("l"))
+    rows = lists.select("user_id", F.col("l.list").alias("list"), F.posexplode("l.rows").alias("at", "m"))
+    return rows.select("user_id", "list", (F.col("at") + 1).alias("rank"), F.col("m.movie_id").alias("movie_id"), F.col("m.score").alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.functions.factors import dot
 from reelhouse.operators import backtest as bt
 from reelhouse.operators import model as mdl
 from reelhouse.operators import profiles as prof
@@ -96,9 +97,7 @@ def recommend_for_active_users(
     c = _curated(spark, tables_dir, checkpoint=True)
     split = split_rows(c.dense, seed)
     factors = _fit(split, rank, iterations, reg, seed)
-    ratings = tables.ratings(spark, tables_dir)
-    rated = ratings.join(c.top.select("movie_id"), "movie_id", "left_semi")
-    return mdl.recommend_unrated(factors, c.users, rated, n)
+    return mdl.recommend_unrated(factors, c.users, c.dense, n)
 
 
 def recommend_for_profiles(
@@ -122,6 +121,7 @@ def recommend_for_profiles(
     target = out_dir or new_run_dir(spark, "recommend_for_profiles", tables_dir)
     c = _curated(spark, tables_dir, checkpoint=True)
     curated_movies = c.movies.checkpoint()
+    curated_movies.write.parquet(f"{target}/curated_movies")
     duplicate_titles(curated_movies).write.parquet(f"{target}/shared_titles")
 
     profiles = tables.profiles(spark, tables_dir)
@@ -136,15 +136,30 @@ def recommend_for_profiles(
     factors = _fit(split, rank, iterations, reg, seed)
     holdout_metrics(split.filter(F.col("is_test")), factors).write.parquet(f"{target}/holdout_metrics")
 
-    pairs = prof.candidate_pairs(valid_profiles, curated_movies, "listed")
-    scored = sc.score_with_factors(pairs, factors.users, factors.movies)
-    scored.filter(F.col("score").isNull()).write.parquet(f"{target}/candidates_without_factors")
-    ranked = ranked_lists(scored.filter(F.col("score").isNotNull()), curated_movies, n)
-    ranked.write.parquet(f"{target}/recommendations")
+    details = curated_movies.select("movie_id", "title", "ratings_count")
+    vectors = factors.movies.withColumnRenamed("id", "movie_id")
+    details.join(vectors, "movie_id", "left_anti").write.parquet(f"{target}/movies_without_factors")
+    unknown = spark.read.parquet(f"{target}/movies_without_factors")
+    prof.candidate_pairs(valid_profiles, unknown).write.parquet(f"{target}/candidates_without_factors")
+    open_movies = prof.open_movies(valid_profiles, details.join(vectors.withColumnRenamed("features", "vector"), "movie_id"))
+    users = open_movies.join(factors.users.withColumnRenamed("id", "user_id"), "user_id")
+    ranked_lists(users, lambda m: dot(F.col("features"), m["vector"]), curated_movies, n).write.parquet(f"{target}/recommendations")
     record_run(spark, "recommend_for_profiles", tables_dir, target)
     return spark.read.parquet(f"{target}/recommendations")
 
 
+def profile_status_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **fit) -> DataFrame:
+    """For support staff: each profile's status, its unusable titles and its candidates without factors.
+
+    Runs ``recommend_for_profiles`` (``fit`` goes to it) and reports on the tables it wrote.
+    """
+    target = out_dir or new_run_dir(spark, "profile_status_report", tables_dir)
+    recommend_for_profiles(spark, tables_dir, out_dir=target, **fit)
+    curated = spark.read.parquet(f"{target}/curated_movies")
+    unscored = spark.read.parquet(f"{target}/movies_without_factors")
+    return prof.status_report(tables.profiles(spark, tables_dir), tables.movies(spark, tables_dir), curated, unscored)
+
+
 def backtest_recommendations(
     spark: SparkSession,
     tables_dir: str,

@@ -69,6 +69,7 @@ JOBS = {
     "fitted_holdout_metrics": model.fitted_holdout_metrics,
     "recommend_for_active_users": model.recommend_for_active_users,
     "recommend_for_profiles": model.recommend_for_profiles,
+    "profile_status_report": model.profile_status_report,
     "backtest_recommendations": model.backtest_recommendations,
     "load_movie_export": loads.load_movie_export,
     "load_rating_export": loads.load_rating_export,

@@ -7,7 +7,9 @@ through the same ranking and metrics code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.factors import stand_in_score
@@ -60,34 +62,20 @@ def score_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ranked_lists(scored: DataFrame, curated_movies: DataFrame, n: int = 20) -> DataFrame:
-    """Top and bottom ``n`` per user with title, count and average of the curated movie.
+def ranked_lists(users: DataFrame, score: Callable[[Column], Column], curated_movies: DataFrame, n: int = 20) -> DataFrame:
+    """The best and worst ``n`` of each user's ``movies``, then their title, count and average.
 
-    Among equal scores the more rated movie comes first. The details come from
-    the curated movies, at most ``k`` rows, which the planner broadcasts.
+    The details come from the curated movies, at most ``k`` rows, which the planner broadcasts.
     """
     details = curated_movies.select("movie_id", "title", "ratings_count", "ratings_avg")
-    enriched = scored.join(details, "movie_id")
-    lists = sc.best_and_worst(enriched, n, [F.desc("ratings_count")])
-    return lists.select(
-        "user_id",
-        "list",
-        F.col("rank").cast("int"),
-        "movie_id",
-        "title",
-        "score",
-        "ratings_count",
-        "ratings_avg",
-    )
+    listed = sc.best_and_worst(users, score, n).join(details, "movie_id")
+    return listed.select("user_id", "list", "rank", "movie_id", "title", "score", "ratings_count", "ratings_avg")
 
 
 def rank_recommendations(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    curated = _curated(spark, tables_dir)
-    pairs = prof.candidate_pairs(tables.profiles(spark, tables_dir), curated.top)
-    scored = pairs.select(
-        "user_id", "movie_id", stand_in_score(F.col("user_id"), F.col("movie_id")).alias("score")
-    )
-    return ranked_lists(scored, curated.movies, n)
+    curated = _curated(spark, tables_dir).movies
+    users = prof.open_movies(tables.profiles(spark, tables_dir), curated.select("movie_id", "title", "ratings_count"))
+    return ranked_lists(users, lambda m: stand_in_score(F.col("user_id"), m["movie_id"]), curated, n)
 
 
 def report_lines(ranked: DataFrame) -> DataFrame:

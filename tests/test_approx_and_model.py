@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelhouse.operators import model as mdl
@@ -155,3 +157,31 @@ def test_recommendations_go_on_when_curated_movies_share_a_title(spark, mid_dir,
     assert metrics.scored > 0 and metrics.rmse > 0
     assert "title" in spark.read.parquet(f"{out}/unmatched_titles").columns
     assert "movie_id" in spark.read.parquet(f"{out}/candidates_without_factors").columns
+
+
+def test_pruned_ranking_equals_scoring_every_pair():
+    rng = np.random.default_rng(3)
+    ids = rng.permutation(5000) * 7
+    vectors = np.round(rng.normal(size=(5000, 4)), 1) * rng.pareto(2, size=(5000, 1)).round(1)
+    users = np.round(rng.normal(size=(40, 4)), 1)
+    own = [rng.choice(ids, size=k * 10, replace=False).tolist() or None for k in range(40)]
+    batch = pa.RecordBatch.from_pydict({"user_id": list(range(40)), "features": users.tolist(), "own": own})
+    got = next(mdl.unrated_ranker(ids, vectors, 20, block=64)([batch])).to_pylist()
+    for user in range(40):
+        scores = vectors @ users[user]
+        free = np.flatnonzero(~np.isin(ids, own[user] or []))
+        best = sorted(free, key=lambda i: (-scores[i], ids[i]))[:20]
+        mine = [r for r in got if r["user_id"] == user]
+        assert [r["rank"] for r in mine] == list(range(1, 21))
+        assert np.allclose([r["score"] for r in mine], scores[best]) and not {r["movie_id"] for r in mine} & set(own[user] or [])
+
+
+def test_large_catalogs_rank_alike(spark, monkeypatch):
+    rows = [(u, m, float((u * m) % 9 + 1) / 2) for u in range(30) for m in range(40) if (u + m) % 3]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating float")
+    factors = mdl.fit_factors(train, rank=3, iterations=2)
+    sent = {(r.user_id, r.rank): r.score for r in mdl.recommend_unrated(factors, train, train, 5).collect()}
+    monkeypatch.setattr(mdl, "SENT_MOVIES", 10)
+    blocks = {(r.user_id, r.rank): r.score for r in mdl.recommend_unrated(factors, train, train, 5).collect()}
+    assert len(sent) == 150 and sent.keys() == blocks.keys()
+    assert all(abs(sent[k] - blocks[k]) < 1e-4 for k in sent)

@@ -7,7 +7,7 @@ import pytest
 from reelhouse.plans import registry
 
 # Jobs whose work includes Python in tasks: the page tokenizer, the frequency
-# summary and exact report rounding.
+# summary, exact report rounding and the ranking of unrated movies.
 PYTHON_JOBS = {
     "page_nodes",
     "page_tag_counts",
@@ -18,6 +18,7 @@ PYTHON_JOBS = {
     "stream_page_nodes",
     "approx_top_movies",
     "recommendation_report",
+    "recommend_for_active_users",
 }
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonMapInArrow")

@@ -175,3 +175,16 @@ def test_hot_copies_expand_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(sc, "COPIES_PER_TASK", 1 << 16)
     again = sc.train_test_split(df, 0.2, 11)
     assert again.exceptAll(split).count() == 0 and split.exceptAll(again).count() == 0
+
+
+def test_status_report_names_what_cannot_be_used(spark):
+    movies = spark.createDataFrame([(1, "Kept"), (2, "Plain"), (3, "Unrated"), (4, "Kept")], "movie_id long, title string")
+    curated = movies.filter("movie_id <> 2")
+    filler = [(8, f"Zz{i:02}", 3.0) for i in range(9)]
+    rows = [(7, "Plain", 4.0), (7, "kept", 3.0), (7, "Kept", None), (7, "Gone", None), (8, "Plain", 4.0), *filler]
+    report = prof.status_report(spark.createDataFrame(rows, PROFILE_SCHEMA), movies, curated, curated)
+    got = {r.user_id: tuple(r)[1:] for r in report.collect()}
+    assert got == {
+        7: ("too_few", ["kept"], ["Plain"], None),
+        8: ("valid", [title for _, title, _ in filler], ["Plain"], [1, 3, 4]),
+    }
