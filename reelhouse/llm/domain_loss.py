@@ -11,6 +11,8 @@ Every word and every pair has counts of its own, so the models grow with the
 corpus; they are tables and are joined to the texts' pairs. Only the most
 frequent entries are also sent to all tasks, which saves joining them. An entry that
 the corpus has once and the target never has the same loss wherever it is, so it needs no join.
+A bitmap of all other entries tells a task which ones to leave to the join; in a very
+large corpus it fills up and lets more of them through, at no change to the result.
 
 Defined results: a null or empty text has no words and null losses; repeated
 rows are scored alike; an empty table gives an empty result, and without target
@@ -32,6 +34,7 @@ from reelhouse.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 SENT = 1 << 19  # entries at most that all tasks get
+MARKS = 1 << 27  # bits of the map of entries to join
 SMOOTHING = 0.5
 START = np.uint64(0x9FB21C651E98DF25)  # stands before the first word of a text
 
@@ -47,13 +50,23 @@ def text_entries(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _counts(texts: DataFrame) -> DataFrame:
     def run(batches):
         reader = WordReader()
-        for batch in slices(batches, "text", 4 * (8 << 20)):
+        for batch in slices(batches, "text"):
             entries, counts = np.unique(text_entries(*reader.read(batch.column(0))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(entries), pa.array(counts)], ["entry", "n"])
 
     return texts.mapInArrow(run, "entry long, n long")
 
 
+def _marked(entries: DataFrame) -> np.ndarray:
+    """A bitmap of ``MARKS`` bits, set where an entry falls: 16 MB, whatever the number of entries."""
+    bit = F.pmod("entry", F.lit(MARKS)) + 1
+    parts = entries.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros((MARKS >> 15, 4096), np.uint8)
+    for part, bits in parts.toPandas().itertuples(index=False):
+        out[part - 1] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
 def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text", target_text: str = "text") -> DataFrame:
     """Per text: the id, ``n_words``, the mean loss per word under both models, and ``score``, target less corpus.
 
@@ -80,10 +93,11 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
     by_power = sizes.groupby("power")["distinct"].sum().sort_index(ascending=False).cumsum()
     least = 2 ** int(min(by_power.index[by_power <= SENT], default=62))
     top = table.filter(F.col("n") >= max(least, 2)).select("entry", "t", "c").toPandas().sort_values("entry")  # at most SENT rows
-    shared = docs.sparkSession.sparkContext.broadcast((top["entry"].to_numpy(np.int64), top[["t", "c"]].to_numpy(float), np.array(usual)))
+    more = table.filter((F.col("n") < max(least, 2)) & ((F.col("n") > 1) | (F.col("m") > 0)))
+    shared = docs.sparkSession.sparkContext.broadcast((top["entry"].to_numpy(np.int64), top[["t", "c"]].to_numpy(float), np.array(usual), _marked(more)))
 
     def run(batches):
-        reader, (known, losses, once) = WordReader(), shared.value
+        reader, (known, losses, once, marks) = WordReader(), shared.value
         for batch in slices(batches, "text"):
             hashes, places = reader.read(batch.column(1))
             n = np.diff(places)
@@ -94,13 +108,13 @@ def domain_losses(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
             own[found] = losses[at[found]]
             sums = [pa.array(np.bincount(text, own[:, k], len(n))) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.nulls(len(n), pa.int64()), pa.array(n), *sums], names)
-            rest = np.flatnonzero(~found)
+            bit = entries & (MARKS - 1)
+            rest = np.flatnonzero(~found & (marks[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0))
             nothing = [pa.nulls(len(rest), k) for k in (pa.int64(), pa.float64(), pa.float64())]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[rest])), pa.array(entries[rest]), *nothing], names)
 
     names = ["row", "entry", "n_words", "t", "c"]
     read = stored(docs.select(row.alias("row"), docs[text_col].alias("text")).mapInArrow(run, "row long, entry long, n_words long, t double, c double"), "text_entries")
-    more = table.filter((F.col("n") < max(least, 2)) & ((F.col("n") > 1) | (F.col("m") > 0)))
     more = more.select("entry", *[(F.col(c) - F.when(odd == 1, float(usual[1][k])).otherwise(float(usual[0][k]))).alias(c) for k, c in enumerate("tc")])
     rare = read.filter("entry is not null").select("row", "entry").join(more, "entry").select("row", none.alias("n_words"), "t", "c", none.alias("rows"))
     whole = read.filter("entry is null").select("row", "n_words", "t", "c", F.lit(1).cast("long").alias("rows"))

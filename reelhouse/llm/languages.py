@@ -93,7 +93,7 @@ class ChainField:
         back[:, -1] = 1.0
         for t in range(length - 2, -1, -1):
             now = (back[:, t + 1] * own[:, t + 1]) @ step.T
-            back[:, t] = now / now.sum(1, keepdims=True)
+            back[:, t] = np.where(inside[:, t + 1, None], now / now.sum(1, keepdims=True), 1.0)  # nothing follows the last word
         both = ahead * back
         both /= both.sum(2, keepdims=True)
         return both, (ahead[:, :-1], back[:, 1:] * own[:, 1:], step)
@@ -183,7 +183,7 @@ def identify_languages(docs: DataFrame, field: ChainField, text_col: str = "text
     def run(batches):
         model, reader = shared.value, WordReader()
         letter = np.isin(reader.lower, np.arange(97, 123))
-        for batch in slices(batches, "__text"):
+        for batch in slices(batches, "__text", 2 << 20):
             texts = batch.column(batch.num_columns - 1)
             data, offsets = utf8(texts)
             sums = np.append(0, np.cumsum(letter[data]))

@@ -45,6 +45,7 @@ REACH = 8
 BITMAP = 4  # numbers of 64 bits
 COMPARED_AT_ONCE = 1 << 20
 SLOTS = 1 << 20
+SLICE = 2 << 20  # bytes of text a task looks at together; each word takes some hundred bytes meanwhile
 BUCKETS = 1 << 20
 BUCKET_SHIFT = np.uint64(44)
 BITS = [f"bits{k}" for k in range(BITMAP)]
@@ -119,7 +120,7 @@ def _lines(texts: DataFrame, min_words: int, similarity: float) -> DataFrame:
 
     def run(batches):
         reader, counts = WordReader(), np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             hashes, text, number, first, size, name = text_lines(batch.column(2), reader, min_words)
             words, line, left = line_words(hashes, first, size)
             for runs, _, _ in line_runs(words, line, left, size, similarity):
@@ -145,17 +146,15 @@ def _levels(found: DataFrame) -> np.ndarray:
 
 
 def _keys(texts: DataFrame, level: np.ndarray, min_words: int, similarity: float) -> DataFrame:
-    """Keys of distinct lines, as far as two lines have them; a line that one task meets again is passed over."""
+    """Keys of distinct lines, as far as two lines have them."""
     shared = texts.sparkSession.sparkContext.broadcast(level)
 
     def run(batches):
-        reader, seen = WordReader(), set()
-        for batch in slices(batches, "text"):
+        reader = WordReader()
+        for batch in slices(batches, "text", SLICE):
             hashes, _, _, first, size, name = text_lines(batch.column(0), reader, min_words)
             name, one = np.unique(name, return_index=True)
-            new = np.array([n not in seen for n in name.tolist()], bool)
-            seen.update(name[new].tolist())
-            name, first, size = name[new], first[one[new]], size[one[new]]
+            first, size = first[one], size[one]
             for runs, line, keys in line_runs(*line_words(hashes, first, size), size, similarity):
                 key, line = line_keys(runs, line, keys, shared.value)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(name[line].view(np.int64))], ["block", "name"])
@@ -232,10 +231,10 @@ def _line_codes(names: DataFrame, texts: DataFrame, min_words: int) -> DataFrame
 
     def run(batches):
         reader, wanted, seen = WordReader(), shared.value, set()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             hashes, _, _, first, size, name = text_lines(batch.column(0), reader, min_words)
             rows = np.flatnonzero(wanted[name & np.uint64(SLOTS - 1)])
-            letters = (hashes % np.uint64(20000)).astype(np.uint32) + 0x4E00
+            letters = (hashes % np.uint64(1 << 20)).astype(np.uint32) + 0x10000  # all characters beyond the first plane
             keys, codes = [], []
             for i in rows.tolist():
                 if (key := int(name[i])) not in seen:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
+import numpy as np
 from pyspark.sql import functions as F
 
-from reelhouse.llm.languages import fit_languages, identify_languages
+from reelhouse.llm.languages import ChainField, fit_languages, identify_languages
 from reelhouse.llm.queries import document_languages
 
 
@@ -28,3 +31,18 @@ def test_odd_rows(spark, mid_dir):
     none = fit_languages(docs.filter("false"))
     assert {r.lang_pred for r in identify_languages(df, none).collect()} == {"und"}
     assert identify_languages(df.filter("false"), field).count() == 0
+
+
+def test_probabilities_equal_a_listing_of_all_paths():
+    rng = np.random.default_rng(4)
+    field = ChainField(["a", "b", "c"])
+    field.step = rng.normal(size=(3, 3)).astype(np.float32)
+    sizes = [1, 4, 6]
+    scores, inside = rng.normal(size=(3, 6, 3)).astype(np.float32), np.arange(6) < np.array(sizes)[:, None]
+    both = field.marginals(scores, inside)[0]
+    for chain, size in enumerate(sizes):
+        want = np.zeros((size, 3))
+        for path in itertools.product(range(3), repeat=size):
+            total = sum(scores[chain, t, k] for t, k in enumerate(path)) + sum(field.step[i, j] for i, j in itertools.pairwise(path))
+            want[range(size), path] += np.exp(total)
+        assert np.allclose(both[chain, :size], want / want.sum(1, keepdims=True), atol=1e-5)
