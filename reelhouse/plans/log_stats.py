@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.ratings import SCALE_HI, SCALE_LO, SCALE_STEP, in_range, on_step
+from reelhouse.operators import bursts
 from reelhouse.operators import curation as cur
 from reelhouse.operators import similarity as sim
 from reelhouse.operators.relational import group_count, rating_stats
 from reelhouse.sources import tables
+from reelhouse.streaming.ratings import checked_events
 
 
 def count_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +61,9 @@ def similar_movies(spark: SparkSession, tables_dir: str, n: int = 20, min_common
     """The ``n`` movies that the same users rate most alike, for each movie."""
     current = sim.current_ratings(tables.ratings(spark, tables_dir), tables.movies(spark, tables_dir))
     return sim.similar_movies(current, n, min_common)
+
+
+def rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each movie's busiest 24 hours beside its other ratings, to spot rating campaigns."""
+    events = checked_events(tables.ratings(spark, tables_dir), tables.movies(spark, tables_dir))
+    return bursts.rating_bursts(events.filter("reason is null"))

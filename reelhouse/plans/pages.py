@@ -77,3 +77,28 @@ def search_results(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     html.search_results(tables.page_captures(spark, tables_dir)).write.parquet(f"{target}/results")
     record_run(spark, "search_results", tables_dir, target)
     return spark.read.parquet(f"{target}/results")
+
+
+def newest_captures(captures: DataFrame) -> DataFrame:
+    """The last capture with any markup of each address, the higher id of two at the same time."""
+    filled = captures.filter("html <> ''")
+    last = filled.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("last")).select("last.page_id")
+    return filled.join(last, "page_id", "left_semi")
+
+
+def visibility(results: DataFrame) -> DataFrame:
+    """Per site of ``search_results`` rows: pages, unpaid results, ads, and the unpaid ones' positions."""
+    site = F.lower(F.regexp_extract("url", r"(?i)^https?://([^/?#:]*)", 1))
+    unpaid = F.when(~F.col("sponsored"), F.col("position"))
+    return results.withColumn("site", site).filter("site <> ''").groupBy("site").agg(
+        F.count_distinct("page_id").alias("pages"),
+        F.count(unpaid).alias("results"),
+        F.count_if("sponsored").alias("ads"),
+        F.min(unpaid).alias("best_position"),
+        F.avg(unpaid).alias("avg_position"),
+    )
+
+
+def site_visibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how high each site appears on the newest capture of every search page."""
+    return visibility(html.search_results(newest_captures(tables.page_captures(spark, tables_dir))))

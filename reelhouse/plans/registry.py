@@ -24,6 +24,7 @@ JOBS = {
     "off_scale_ratings": log_stats.off_scale_ratings,
     "popular_movie_ratings": log_stats.popular_movie_ratings,
     "similar_movies": log_stats.similar_movies,
+    "rating_bursts": log_stats.rating_bursts,
     "duplicate_titles": catalog.duplicate_titles,
     "title_year": catalog.title_year,
     "second_bracket_text": catalog.second_bracket_text,
@@ -81,6 +82,7 @@ JOBS = {
     "search_form_inputs": pages.search_form_inputs,
     "result_links": pages.result_links,
     "search_results": pages.search_results,
+    "site_visibility": pages.site_visibility,
     "stream_movie_rating_stats": streams.stream_movie_rating_stats,
     "stream_user_rating_counts": streams.stream_user_rating_counts,
     "stream_daily_rating_counts": streams.stream_daily_rating_counts,

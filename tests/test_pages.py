@@ -161,3 +161,14 @@ def test_search_results_are_links_of_their_page(spark, mid_dir):
     assert found.join(links, (found.page_id == links.page_id) & (found.url == links.href), "left_anti").count() == 0
     queries = pages.search_form_inputs(spark, mid_dir).select("page_id", "query")
     assert found.join(queries, "page_id").filter(~found["query"].eqNullSafe(queries["query"])).count() == 0
+
+
+def test_site_visibility_counts_the_newest_capture_of_each_address(spark):
+    def page(*blocks):
+        return "".join(f'<div class="{kind}"><a href="{url}">t</a></div>' for kind, url in blocks)
+
+    old, new = page(("result", "http://gone.example/")), page(("ad", "HTTPS://Www.A.example:8080/x"), ("result", "http://www.a.example"), ("result", "/local"), ("result", "http:///x"))
+    rows = [(1, "u", 1, old), (2, "u", 2, old), (3, "u", 2, new), (4, "u", 3, None), (5, "u", 4, ""), (6, "v", 1, new), (7, "w", 1, page(("result ad", "https://b.example?q")))]
+    captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at int, html string")
+    got = {tuple(r) for r in pages.visibility(search_results(pages.newest_captures(captures))).collect()}
+    assert got == {("www.a.example", 2, 2, 2, 2, 2.0), ("b.example", 1, 0, 1, None, None)}

@@ -15,6 +15,7 @@ PYTHON_JOBS = {
     "search_form_inputs",
     "result_links",
     "search_results",
+    "site_visibility",
     "stream_page_nodes",
     "approx_top_movies",
     "recommendation_report",
