@@ -60,3 +60,20 @@ def test_one_near_copy_stays_when_ids_repeat(spark):
 def test_token_ids_give_the_text_back(spark):
     docs = spark.createDataFrame([(1, "Plain words,\n  and größer 日本"), (2, "")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in corpus_pipeline.encode(spark, docs, "").collect()} == {r.doc_id: r.text for r in docs.collect()}
+
+
+def test_stages_take_tables_with_other_columns_shared_ids_and_no_rows(spark, scratch_dir):
+    passage = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    spark.createDataFrame([("b", passage)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    names = "doc_id long, text string, lang string, source string, n_chars long, score string, lang_pred int, row int"
+    rows = [(1, passage, "en", "s", 9, "x", 4, 5), (1, "a clean text under the same id", "en", "s", 9, "y", 4, 5), (None, passage, "en", "s", 9, "z", 4, 5), (None, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, names)
+    scores = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, scratch_dir)
+        assert kept.columns == docs.columns
+        scores[name] = sorted(r.score or "" for r in kept.collect())
+        assert stage(spark, docs.filter("false"), scratch_dir).count() == 0
+    assert scores["language"] == ["x", "y", "z"]
+    assert scores["benchmark"] == ["", "y"]
+    assert len(scores["near_copies"]) == 3 and "y" in scores["near_copies"]
