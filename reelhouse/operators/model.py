@@ -7,13 +7,16 @@ original ids afterwards. Explicit ratings, squared loss, L2 regularization.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.relational import dense_index, top_n_per_group
@@ -23,6 +26,7 @@ from reelhouse.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 FACTOR_SCHEMA = "id bigint, features array<float>"
+TRIED_SCHEMA = "rank int, penalty double, scored bigint, unscored bigint, rmse double, best boolean"
 RANKED_SCHEMA = "user_id bigint, rank int, movie_id bigint, score double"
 
 # Movie vectors sent to every task at most: 40 MB at rank 100.
@@ -45,35 +49,13 @@ class Factors:
         )
 
 
-def fit_factors(
-    train: DataFrame,
-    rank: int = 100,
-    iterations: int = 30,
-    reg: float = 0.1,
-    seed: int = 42,
-    blocks: int | None = None,
-) -> Factors:
-    """Fit ALS on ``(user_id, movie_id, rating)`` rows; null ratings are dropped.
-
-    ALS takes 32-bit ids, so users and movies are numbered densely first.
-    """
-    spark = train.sparkSession
-    shared_dir(spark)
+def _als(spark: SparkSession, rank: int, iterations: int, reg: float, seed: int, blocks: int | None = None) -> ALS:
     # One block per core at most: ALS ships factor blocks every half-iteration,
     # so more blocks than cores only adds tasks.
     n_blocks = blocks or max(
         min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism), 1
     )
-    rows = train.filter(F.col("rating").isNotNull())
-    if rows.isEmpty():
-        empty = spark.createDataFrame([], FACTOR_SCHEMA)
-        keys = spark.createDataFrame([], "user_id bigint, u int")
-        return Factors(empty, empty, None, keys, spark.createDataFrame([], "movie_id bigint, m int"))
-    rating = F.col("rating").cast("float").alias("rating")
-    user_keys = dense_index(rows, "user_id", "u")
-    movie_keys = dense_index(rows, "movie_id", "m")
-    encoded = rows.join(user_keys, "user_id").join(movie_keys, "movie_id").select("u", "m", rating)
-    als = ALS(
+    return ALS(
         rank=rank,
         maxIter=iterations,
         regParam=reg,
@@ -88,7 +70,30 @@ def fit_factors(
         checkpointInterval=10,
         coldStartStrategy="nan",
     )
-    model = als.fit(encoded)
+
+
+def fit_factors(
+    train: DataFrame,
+    rank: int = 100,
+    iterations: int = 30,
+    reg: float = 0.1,
+    seed: int = 42,
+    blocks: int | None = None,
+) -> Factors:
+    """Fit ALS on ``(user_id, movie_id, rating)`` rows; null ratings are dropped.
+
+    ALS takes 32-bit ids, so users and movies are numbered densely first.
+    """
+    spark = train.sparkSession
+    shared_dir(spark)
+    rows = train.filter(F.col("rating").isNotNull())
+    if rows.isEmpty():
+        empty = spark.createDataFrame([], FACTOR_SCHEMA)
+        keys = spark.createDataFrame([], "user_id bigint, u int")
+        return Factors(empty, empty, None, keys, spark.createDataFrame([], "movie_id bigint, m int"))
+    user_keys, movie_keys = dense_index(rows, "user_id", "u"), dense_index(rows, "movie_id", "m")
+    encoded = rows.join(user_keys, "user_id").join(movie_keys, "movie_id").select("u", "m", F.col("rating").cast("float"))
+    model = _als(spark, rank, iterations, reg, seed, blocks).fit(encoded)
     users = model.userFactors.join(user_keys, F.col("id") == F.col("u")).select(
         F.col("user_id").alias("id"), "features"
     )
@@ -98,6 +103,43 @@ def fit_factors(
     return Factors(users, movies, model, user_keys, movie_keys)
 
 
+def cross_validate(
+    rows: DataFrame, settings: Iterable[tuple[int, float]], folds: int = 3, iterations: int = 30, seed: int = 42, parallel: int = 4
+) -> DataFrame:
+    """How well each setting ``(rank, penalty)`` predicts ratings that it wasn't fit on.
+
+    All rows of a user and movie fall into the same fold, and every setting uses the
+    same folds. Up to ``parallel`` settings are tried at a time. One row per
+    setting: rows scored and not scored (no factors for the user or the movie), the
+    RMSE, and whether it is the ``best``, which no setting is when nothing was scored.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    rows = rows.filter(F.col("rating").isNotNull())
+    fold = F.pmod(F.xxhash64("user_id", "movie_id", F.lit(seed)), F.lit(folds)).alias("fold")
+    keyed = rows.join(dense_index(rows, "user_id", "u"), "user_id").join(dense_index(rows, "movie_id", "m"), "movie_id")
+    encoded = keyed.select("u", "m", F.col("rating").cast("float"), fold).checkpoint()
+    filled = [r.fold for r in encoded.select("fold").distinct().collect()]
+
+    def measure(setting: tuple[int, float]) -> tuple:
+        scored, unscored, squares = 0, 0, 0.0
+        for held in filled:
+            train, test = encoded.filter(F.col("fold") != held), encoded.filter(F.col("fold") == held)
+            if len(filled) == 1:
+                unscored += test.count()
+                continue
+            scores = _als(spark, setting[0], iterations, setting[1], seed).fit(train).transform(test)
+            error = F.when(~F.isnan("prediction"), F.col("prediction").cast("double") - F.col("rating"))
+            found = scores.agg(F.count(error), F.count_if(error.isNull()), F.coalesce(F.sum(error * error), F.lit(0.0))).first()
+            scored, unscored, squares = scored + found[0], unscored + found[1], squares + found[2]
+        return (*setting, scored, unscored, math.sqrt(squares / scored) if scored else None)
+
+    with ThreadPoolExecutor(parallel) as pool:
+        measured = list(pool.map(inheritable_thread_target(measure), settings))
+    best = min((m for m in measured if m[4] is not None), key=lambda m: (m[4], m[0], m[1]), default=None)
+    return spark.createDataFrame([(*m, m is best) for m in measured], TRIED_SCHEMA)
+
+
 def recommend_unrated(
     factors: Factors,
     users: DataFrame,

@@ -1,4 +1,4 @@
-"""Catalog jobs: title years, bracket tags, genre and title filters, duplicates."""
+"""Catalog jobs: title years, bracket tags, genre and title filters, duplicates and their merge."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import catalog as cat
+from reelhouse.operators import merging
 from reelhouse.session import new_run_dir, record_run
 from reelhouse.sources import tables
 
@@ -66,3 +67,18 @@ def backfill_movie_year(
     updated.write.parquet(f"{target}/movies")
     record_run(spark, "backfill_movie_year", tables_dir, target)
     return spark.read.parquet(f"{target}/movies")
+
+
+def merge_duplicate_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge entries whose titles differ only in case, spacing or Unicode composition.
+
+    Writes the merged catalog and the rating log with the ids that stay, and returns the catalog.
+    """
+    target = out_dir or new_run_dir(spark, "merge_duplicate_movies", tables_dir)
+    ratings = tables.ratings(spark, tables_dir)
+    merging.merged_ids(tables.movies(spark, tables_dir)).write.parquet(f"{target}/entries")
+    entries = spark.read.parquet(f"{target}/entries")
+    merging.merge_catalog(entries, ratings).write.parquet(f"{target}/movies")
+    merging.move_ratings(ratings, entries).write.parquet(f"{target}/ratings")
+    record_run(spark, "merge_duplicate_movies", tables_dir, target)
+    return spark.read.parquet(f"{target}/movies")

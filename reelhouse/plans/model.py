@@ -84,6 +84,33 @@ def fitted_holdout_metrics(
     return holdout_metrics(split.filter(F.col("is_test")), factors)
 
 
+def tune_factors(
+    spark: SparkSession,
+    tables_dir: str,
+    ranks: tuple[int, ...] = (10, 100),
+    penalties: tuple[float, ...] = (0.05, 0.1, 0.2),
+    folds: int = 3,
+    iterations: int = ITERATIONS,
+    seed: int = 42,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Choose rank and regularization by cross-validation on the curated ratings.
+
+    Writes what was measured for each setting, and user and movie factors fit on all rows
+    with the best one (the first one if no row could be scored).
+    """
+    target = out_dir or new_run_dir(spark, "tune_factors", tables_dir)
+    shared_dir(spark)
+    rows = _curated(spark, tables_dir).dense.filter(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating").checkpoint()
+    settings = [(rank, penalty) for rank in sorted(ranks) for penalty in sorted(penalties)]
+    mdl.cross_validate(rows, settings, folds, iterations, seed).write.parquet(f"{target}/settings")
+    tried = spark.read.parquet(f"{target}/settings")
+    best = tried.orderBy(F.desc("best"), "rank", "penalty").first()
+    mdl.fit_factors(rows, best["rank"], iterations, best["penalty"], seed).table().write.partitionBy("kind").parquet(f"{target}/factors")
+    record_run(spark, "tune_factors", tables_dir, target)
+    return tried
+
+
 def recommend_for_active_users(
     spark: SparkSession,
     tables_dir: str,

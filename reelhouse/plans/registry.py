@@ -25,6 +25,7 @@ JOBS = {
     "popular_movie_ratings": log_stats.popular_movie_ratings,
     "similar_movies": log_stats.similar_movies,
     "rating_bursts": log_stats.rating_bursts,
+    "rating_history_features": log_stats.rating_history_features,
     "duplicate_titles": catalog.duplicate_titles,
     "title_year": catalog.title_year,
     "second_bracket_text": catalog.second_bracket_text,
@@ -33,6 +34,7 @@ JOBS = {
     "recent_movies": catalog.recent_movies,
     "recent_movie_count": catalog.recent_movie_count,
     "backfill_movie_year": catalog.backfill_movie_year,
+    "merge_duplicate_movies": catalog.merge_duplicate_movies,
     "genre_rating_count": curation.genre_rating_count,
     "genre_ratings": curation.genre_ratings,
     "genre_popular_movies": curation.genre_popular_movies,
@@ -68,6 +70,7 @@ JOBS = {
     "recommendation_report": scoring.recommendation_report,
     "fit_factors": model.fit_factors,
     "fitted_holdout_metrics": model.fitted_holdout_metrics,
+    "tune_factors": model.tune_factors,
     "recommend_for_active_users": model.recommend_for_active_users,
     "recommend_for_profiles": model.recommend_for_profiles,
     "profile_status_report": model.profile_status_report,
