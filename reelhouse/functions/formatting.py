@@ -2,17 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from decimal import ROUND_HALF_UP, Context, Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from reelhouse.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 
 def csv_field(value: Column) -> Column:
@@ -48,28 +39,22 @@ def csv_line(*fields: Column) -> Column:
     return F.concat_ws(",", *[csv_field(f) for f in fields])
 
 
-# Wide enough for any finite double written out in full with two decimals.
-_EXACT = Context(prec=400)
-
-
-def _round2(x: float | None) -> str | None:
-    if x is None or pd.isna(x):
-        return None
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    return str(Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP, context=_EXACT))
-
-
-@F.pandas_udf(T.StringType())
-def two_decimals(values: pd.Series) -> pd.Series:
-    """Round the exact stored double to two decimals, halves away from zero.
+def two_decimals(value: Column) -> Column:
+    """A double as text, its exact stored value rounded to two decimals, halves away from zero.
 
-    Spark's own rounding and ``format_string`` work from the shortest decimal
-    representation (2.675 would print as 2.68, though the stored value lies
-    below the half); the exact binary value is only at hand in Python's
-    ``Decimal``, hence this small vectorized helper.
+    Spark's own rounding works from the shortest decimal that reads back to the same double
+    (2.675 would give 2.68, though the stored value lies below the half). Here the
+    fraction is taken as a whole number of 2^-60, which is exact wherever a half can
+    lie, and multiplied by 100 in two parts of 30 bits. NaN gives null; from 2^63 on the
+    digits are Spark's.
     """
-    return values.map(_round2)
+    size = F.abs(value)
+    whole = F.floor(size)
+    units = ((size - whole) * float(1 << 60)).cast("long")
+    high, low = F.shiftright(units, 30), units.bitwiseAND(F.lit((1 << 30) - 1))
+    cents = F.shiftright(high * 100 + F.shiftright(low * 100, 30) + (1 << 29), 30)
+    text = F.concat(F.when(value < 0, "-").otherwise(""), (whole + F.floor(cents / 100)).cast("string"), F.lit("."), F.lpad((cents % 100).cast("string"), 2, "0"))
+    return F.when(F.isnan(value), None).when(size >= float(1 << 63), F.format_string("%.2f", value)).otherwise(text)
 
 
 def report_line(title: Column, score: Column, count: Column, avg: Column) -> Column:

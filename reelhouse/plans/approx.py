@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.relational import number_rows
-from reelhouse.operators.sketches import heavy_hitters
 from reelhouse.sources import tables
 
 
-def approx_top_movies(
-    spark: SparkSession, tables_dir: str, k: int = 500, counters: int = 2000
-) -> DataFrame:
+def approx_top_movies(spark: SparkSession, tables_dir: str, k: int = 500, tracked: int = 10_000) -> DataFrame:
     """The ``k`` movies with the largest estimated counts, ranked from 1.
 
-    With 2000 counters every estimate is within N/2001 of the true count, well
-    inside a 0.001 N tolerance, so ranking by estimate misses no movie that is
-    clearly above the k-th count and admits none clearly below it.
+    Every task keeps a frequent-items sketch of at most ``tracked`` movies, however many
+    there are. With 10,000 of them an estimate is within 0.00022 N of the true count
+    (3.5 / 16,384), so no movie clearly above the k-th count is missed.
     """
-    est = heavy_hitters(tables.ratings(spark, tables_dir), "movie_id", counters)
-    top = est.orderBy(F.desc("est_count"), F.asc("movie_id")).limit(k)
-    ranked = number_rows(top, [F.desc("est_count"), F.asc("movie_id")])
-    return ranked.select(F.col("rank").cast("int"), "movie_id", "est_count")
+    movies = tables.ratings(spark, tables_dir).filter(F.col("movie_id").isNotNull())
+    top = movies.agg(F.expr(f"approx_top_k(movie_id, {int(k)}, {int(tracked)})").alias("top")).select(F.inline("top"))
+    ranked = number_rows(top, [F.desc("count"), F.asc("item")])
+    return ranked.select(F.col("rank").cast("int"), F.col("item").alias("movie_id"), F.col("count").alias("est_count"))
 
 
 def approx_distinct_raters_per_movie(

@@ -1,7 +1,7 @@
 """Ship the code that runs inside Python tasks along with the tasks.
 
 Functions that Spark runs in Python workers (the page tokenizer, the
-frequency summary, exact report rounding) are pickled by value, so executors
+ranking of unrated movies) are pickled by value, so executors
 need only PySpark and its usual dependencies, not this package installed.
 """
 

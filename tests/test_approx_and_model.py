@@ -10,25 +10,18 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import model as mdl
 from reelhouse.operators import scoring as sc
-from reelhouse.operators.sketches import heavy_hitters
 from reelhouse.plans import approx, curation, model
 from reelhouse.plans.model import holdout_metrics
 from reelhouse.sources import tables
 
 
-def test_heavy_hitters_error_bound_under_skew(spark):
-    hot = [(1,)] * 3000 + [(2,)] * 700
-    tail = [(1000 + i % 400,) for i in range(4000)]
-    df = spark.createDataFrame(hot + tail, "movie_id bigint").repartition(9)
-    n = df.count()
-    counters = 10
-    est = {r.movie_id: r.est_count for r in heavy_hitters(df, "movie_id", counters).collect()}
-    exact = {r.movie_id: r["count"] for r in df.groupBy("movie_id").count().collect()}
-    for key, value in est.items():
-        assert value <= exact[key]
-    for key, true in exact.items():
-        assert true - est.get(key, 0) <= n / (counters + 1)
-    assert 1 in est and 2 in est
+def test_top_of_a_skewed_log_with_fewer_movies_tracked(spark, scratch_dir):
+    hot = [(1,)] * 3000 + [(2,)] * 700 + [(None,)] * 900
+    tail = [(1000 + i % 4000,) for i in range(8000)]
+    spark.createDataFrame(hot + tail, "movie_id bigint").repartition(9).write.parquet(f"{scratch_dir}/ratings.parquet")
+    got = approx.approx_top_movies(spark, scratch_dir, k=2, tracked=90).collect()
+    assert [(r.rank, r.movie_id) for r in got] == [(1, 1), (2, 2)]
+    assert all(abs(r.est_count - true) <= 3.5 / 128 * 11700 for r, true in zip(got, (3000, 700)))
 
 
 def test_approx_top_movies_within_error_bounds(spark, mid_dir):

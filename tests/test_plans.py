@@ -6,8 +6,8 @@ import pytest
 
 from reelhouse.plans import registry
 
-# Jobs whose work includes Python in tasks: the page tokenizer, the frequency
-# summary, exact report rounding and the ranking of unrated movies.
+# Jobs whose work includes Python in tasks: the page tokenizer and the
+# ranking of unrated movies.
 PYTHON_JOBS = {
     "page_nodes",
     "page_tag_counts",
@@ -17,8 +17,6 @@ PYTHON_JOBS = {
     "search_results",
     "site_visibility",
     "stream_page_nodes",
-    "approx_top_movies",
-    "recommendation_report",
     "recommend_for_active_users",
 }
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 from pyspark.sql import functions as F
 
-from reelhouse.functions.formatting import report_line
+from reelhouse.functions.formatting import report_line, two_decimals
 from reelhouse.operators import profiles as prof
 from reelhouse.operators import scoring as sc
 from reelhouse.operators.relational import dense_index
@@ -153,6 +155,17 @@ def test_report_line_rounding_and_widths(spark):
     assert lines[2] == f"{'Neg':<40}  {'-4.13':<20} {'1':<20} {'0.01':<20}"
 
 
+def test_two_decimals_round_the_exact_value(spark):
+    rng = random.Random(8)
+    values = [rng.uniform(-9, 9) for _ in range(500)] + [k / 1000 * s for k in range(5, 3000, 10) for s in (1, -1)]
+    values += [rng.uniform(0, 2.0 ** rng.randrange(-20, 62)) for _ in range(500)] + [0.0, 0.995, 0.005, 0.0049999, 7.995, 2.0**53 + 2, 5e-324]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for v, text in df.select("v", two_decimals(F.col("v"))).collect():
+        assert text == str(Decimal(v).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=60))), v
+    odd = spark.createDataFrame([(float("nan"),), (None,), (float("-inf"),)], "v double")
+    assert [r[0] for r in odd.select(two_decimals(F.col("v"))).collect()] == [None, None, "-Infinity"]
+
+
 def test_report_matches_ranked_rows(spark, mid_dir):
     report = scoring.recommendation_report(spark, mid_dir)
     ranked = scoring.rank_recommendations(spark, mid_dir)
