@@ -3,7 +3,7 @@
 Every task splits its texts, keeps each distinct piece once, and encodes all
 pieces together: an index from merged token to the places where its pair
 stands is worked off in rank order, and only the neighbours of a merged
-pair are looked at again. The tokens of a text are those of its pieces.
+pair are looked at again. Very long pieces are replayed one by one, in the same order. The tokens of a text are those of its pieces.
 Ids equal those of the ``tiktoken`` library for the same ranks and pattern.
 
 Defined results: a null or empty text has no tokens and decodes to nothing;
@@ -17,6 +17,7 @@ import base64
 import hashlib
 import heapq
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ ship_with_tasks(__name__)
 
 GROUP_BYTES = 16 << 20
 PART_BYTES = 1 << 18
+LONG_PIECE = 1000
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # Unicode white space, as the split pattern's \s takes it.
 WHITE_SPACE = [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -204,6 +206,41 @@ class MergeReplay:
         return token[alive], np.searchsorted(alive, np.append(starts, n))
 
 
+    def encode_long(self, piece: bytes) -> np.ndarray:
+        """Token ids of one piece, in time that grows little faster than its length.
+
+        A heap holds the merges that are possible, lowest rank first and from left to right.
+        """
+        ranks, token, n = self.ranks, self.token, len(piece)
+        now = array("i", self.byte[np.frombuffer(piece, np.uint8)].tolist())
+        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
+        merge = array("i", bytes(4 * n))  # rank of the merge that begins at each place, -1 if none
+        waiting = []
+
+        def look(at: int) -> int:
+            then = after[at]
+            merge[at] = rank = ranks.get(token[now[at]] + token[now[then]], -1) if then < n else -1
+            return rank
+
+        for at in range(n):
+            if (rank := look(at)) >= 0:
+                waiting.append(rank * n + at)
+        heapq.heapify(waiting)
+        while waiting:
+            rank, at = divmod(heapq.heappop(waiting), n)
+            if merge[at] != rank:
+                continue
+            gone = after[at]
+            now[at], now[gone], merge[gone], after[at] = rank, -1, -1, after[gone]
+            if after[gone] < n:
+                before[after[gone]] = at
+            for place in (before[at], at):
+                if place >= 0 and (rank := look(place)) >= 0:
+                    heapq.heappush(waiting, rank * n + place)
+        ids = np.frombuffer(now, np.int32)
+        return ids[ids >= 0]
+
+
 def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, extra: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Stretches of ``data`` one after another, each followed by ``extra`` zero bytes, and their first places."""
     firsts = np.concatenate([[0], np.cumsum(sizes + extra)])[:-1]
@@ -253,16 +290,20 @@ class TextCoder:
         pieces, firsts = gather(data, starts[one], sizes, 1)
         raw = pieces.tobytes()
         known = np.fromiter((self.replay.ranks.get(raw[a : a + n], -1) for a, n in zip(firsts.tolist(), sizes.tolist(), strict=True)), np.int64, len(one))
-        rest = np.flatnonzero(known < 0)
         counts = np.ones(len(one), np.int64)
-        ids = known
-        if len(rest):
-            some, some_firsts = gather(pieces, firsts[rest], sizes[rest], 1)
+        long = (known < 0) & (sizes > LONG_PIECE)
+        short = (known < 0) & ~long
+        long_tokens = [self.replay.encode_long(raw[a : a + n]) for a, n in zip(firsts[long].tolist(), sizes[long].tolist(), strict=True)]
+        counts[long] = [len(t) for t in long_tokens]
+        if short.any():
+            some, some_firsts = gather(pieces, firsts[short], sizes[short], 1)
             tokens, places = self.replay.encode(some, some_firsts)
-            counts[rest] = np.diff(places)
-            ids = np.zeros(int(counts.sum()), np.int64)
-            whole = np.repeat(known >= 0, counts)
-            ids[whole], ids[~whole] = known[known >= 0], tokens
+            counts[short] = np.diff(places)
+        ids = np.repeat(known, counts)
+        if short.any():
+            ids[np.repeat(short, counts)] = tokens
+        if long_tokens:
+            ids[np.repeat(long, counts)] = np.concatenate(long_tokens)
         return which.astype(np.int32), np.searchsorted(starts, offsets), ids, np.concatenate([[0], np.cumsum(counts)])
 
 

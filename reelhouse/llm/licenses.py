@@ -5,8 +5,9 @@ longer notice) joins a block when the block holds at least a given share of the
 template's words. Words are ordered by their frequency in the whole
 corpus, rarest first; a block that reaches the share must hold one of a template's
 first words, so only those are joined on, and sizes and places in that order
-rule out most of the rest before the sets are compared. Everything here is built
-from DataFrame functions.
+rule out most of the rest before the sets are compared. Licenses have much wording in
+common, so a notice also needs those of its words that tell licenses apart. Everything here
+is built from DataFrame functions.
 
 Defined results: a null or empty text has no words and no labels; repeated rows
 are scanned one by one; an empty table gives an empty result; only the named
@@ -30,6 +31,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 NOTICES = {
     "Licensed under the Apache License, Version 2.0": "apache-2.0",
     "Released under the MIT License": "mit",
+    "Released under the BSD License": "bsd",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
     "This work is licensed under the GNU General Public License, version 3": "gpl-3.0",
     "under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl",
@@ -39,9 +41,13 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
 }
+# Words that tell licenses apart; a notice that has one joins only blocks that have it too.
+NAMES = frozenset("apache bsd cc commons gnu lesser mit mozilla nc noncommercial sa sharealike".split())
 SHARE = 0.8
-STRIDE = 32  # a block is two strides long, so any 33 words stand together in one
+STRIDE = 32  # blocks begin this many words apart, or more if a template is longer
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -65,8 +71,9 @@ def license_blocks(texts: DataFrame, phrases: dict[str, str], notices: dict[str,
     spark = texts.sparkSession
     split = lambda t: [w for w in re.split(SEPARATORS, t.lower()) if w]
     templates = [(label, split(t), True) for t, label in phrases.items()] + [(label, split(t), False) for t, label in notices.items()]
-    if any(not 0 < len(words) <= STRIDE + 1 for _, words, _ in templates):
-        raise ValueError(f"a template has 1 to {STRIDE + 1} words")
+    if not all(words for _, words, _ in templates):
+        raise ValueError("a template has no words")
+    stride = max(STRIDE, *(len(words) - 1 for _, words, _ in templates))  # a block is two strides long, so it holds any template whole
     vocabulary = sorted({w for _, words, _ in templates for w in words})
     known = F.filter(words_of(F.col("text")), lambda w: w.isin(vocabulary))
     counts = dict(texts.select(F.explode(known).alias("w")).groupBy("w").count().collect())  # a row per template word
@@ -78,14 +85,14 @@ def license_blocks(texts: DataFrame, phrases: dict[str, str], notices: dict[str,
         tokens = sorted(set(words), key=order.get)
         need = len(tokens) if exact else -int(-share * len(tokens) // 1)
         for i, token in enumerate(tokens[: len(tokens) - need + 1]):
-            rows.append((token, i, label, tokens, need, words if exact else None))
+            rows.append((token, i, label, tokens, need, words if exact else None, [w for w in tokens if w in NAMES]))
             firsts.add(token)
-    prefixes = spark.createDataFrame(rows, "token string, i int, label string, tokens array<string>, need int, phrase array<string>")
+    prefixes = spark.createDataFrame(rows, "token string, i int, label string, tokens array<string>, need int, phrase array<string>, names array<string>")
     firsts = sorted(firsts, key=order.get)
 
     read = texts.select(F.monotonically_increasing_id().alias("row"), "id", words_of(F.col("text")).alias("words"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STRIDE))
-    blocks = F.transform(starts, lambda s: F.struct(s.alias("at"), F.slice("words", s + 1, 2 * STRIDE).alias("words")))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(stride))
+    blocks = F.transform(starts, lambda s: F.struct(s.alias("at"), F.slice("words", s + 1, 2 * stride).alias("words")))
     blocks = F.when(F.arrays_overlap("words", _array(firsts)), F.filter(blocks, lambda b: F.arrays_overlap(b["words"], _array(firsts))))
     index = stored(read.select("row", "id", F.size("words").cast("long").alias("n_words"), blocks.alias("blocks")), "license_blocks")
 
@@ -95,7 +102,8 @@ def license_blocks(texts: DataFrame, phrases: dict[str, str], notices: dict[str,
     pairs = pairs.filter(F.size("own") >= F.col("need")).filter(left >= F.col("need"))
     common = F.array_intersect("tokens", "own")
     pairs = pairs.withColumn("common", common).filter((F.size("common") >= F.col("need")) & (F.element_at("common", 1) == F.col("token")))
-    inside = F.filter(F.sequence(F.lit(0), F.lit(STRIDE - 1)), lambda i: F.slice("words", i + 1, F.size("phrase")) == F.col("phrase"))
+    pairs = pairs.filter(F.size(F.array_except("names", "common")) == 0)
+    inside = F.filter(F.sequence(F.lit(0), F.lit(stride - 1)), lambda i: F.slice("words", i + 1, F.size("phrase")) == F.col("phrase"))
     places = F.when(F.col("phrase").isNotNull(), F.transform(inside, lambda i: (i + F.col("at")).cast("long")))
     overlap = F.size("common") / F.size("tokens")
     found = pairs.select("row", "at", "label", overlap.alias("overlap"), places.alias("places")).filter("places is null or size(places) > 0")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,19 @@ def test_ids_equal_tiktoken(ranks):
         assert got == encoding.encode_ordinary(text or "")
 
 
+def test_long_pieces_take_no_quadratic_time(ranks):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abc", k=300_000)), "ab" * 150_000, "a" * 300_000]
+    encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    begun = time.monotonic()
+    coder = TextCoder(ranks)
+    got = [coder.replay.encode_long(t.encode()).tolist() for t in texts]
+    assert time.monotonic() - begun < 30  # one merge at a time over the whole piece takes minutes
+    assert got == [encoding.encode_ordinary(t) for t in texts]
+    which, places, ids, firsts = coder.encode(pa.array([f"x {texts[1]} abc"], pa.string()))
+    assert [int(i) for k in which for i in ids[firsts[k] : firsts[k + 1]]] == encoding.encode_ordinary(f"x {texts[1]} abc")
+
+
 def test_digests_and_round_trip(spark, ranks):
     encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = [(i, t, "x") for i, t in enumerate(texts()[-300:])]
