@@ -1,25 +1,27 @@
 """Nearest vectors by inner product, searched along shifted Hilbert curves.
 
 Vectors are projected at random to a few dimensions and ordered along a Hilbert
-curve; several curves with other projections and shifts make up for neighbours
-that one of them parts. Each order is cut into blocks of equal size, a query
-meets the blocks around its own, and the best of all curves are ranked by
-the exact product of the original vectors.
-
-How many blocks a query meets is measured, not guessed: on a bounded sample the
-search is compared with brute force and widened until it finds ``recall`` of the
-nearest. Where vectors have little structure, that takes a large part of all blocks.
-
-Of equal vectors only as many as can be among the nearest are searched, those with the
-smallest ids. Defined results: vectors that are null, zero, or hold a null or non-finite
-component take no part; ties go to the smaller id; repeated ids are one vector
-each; an empty table gives an empty result; only the named columns are read.
+curve; other curves with other projections and shifts make up for neighbours
+that one of them parts. On each curve the queries are cut into blocks of neighbours,
+and a block meets all vectors in a window around it. A task streams these past
+its queries and keeps the best found so far, by the exact product of the original
+vectors, so what it returns grows with the queries alone.
+
+How many curves to search and how wide is measured, not guessed: on a bounded sample the
+search is compared with brute force, and of all choices that find ``recall`` of the
+nearest the one with the fewest comparisons is taken. Where vectors have little structure that
+is one curve with a window over most of the table, so the work never exceeds that of comparing all.
+
+Equal query vectors are searched once, and of equal vectors only as many as can be among the
+nearest are searched, those with the smallest ids. Defined results: vectors that are null, zero,
+hold a null or non-finite component, or are of another length than most take no part; ties go to
+the smaller id; repeated ids are one vector each; an empty table gives an empty result; only the
+named columns are read.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,10 @@ ship_with_tasks(__name__)
 CURVES = 8
 DIMENSIONS = 6
 BITS = 10
-BLOCK_ROWS = 1500
+BLOCK_QUERIES = 4096  # queries that a task holds at a time
+CELLS = 8  # windows are measured in this part of a block
+SPLITS = 8  # tasks that share the window of a block
+STREAMED = 2000
 SAMPLE = 8000
 
 
@@ -74,24 +79,89 @@ def curve_keys(vectors: np.ndarray) -> np.ndarray:
     return np.stack(keys, 1)
 
 
-def window_share(vectors: np.ndarray, k: int, recall: float) -> float:
-    """The share of an order on either side of a query that finds ``recall`` of its ``k`` nearest."""
-    n = len(vectors)
-    if n <= 2 * k:
-        return 1.0
-    queries = np.linspace(0, n - 1, min(n, 200)).astype(int)
+def measured_window(vectors: np.ndarray, bounds: list[np.ndarray], k: int, recall: float) -> tuple[int, int]:
+    """How many curves to search and how many cells on either side, so that ``recall`` of the ``k`` nearest are found."""
+    n, cells = len(vectors), len(bounds[0]) + 1
+    if n <= 2 * k or cells <= CELLS:
+        return 1, cells
+    queries = np.linspace(0, n - 1, min(n, 400)).astype(int)
     scores = vectors[queries] @ vectors.T
     scores[np.arange(len(queries)), queries] = -np.inf
     nearest = np.argpartition(-scores, k, axis=1)[:, :k]
-    place = np.argsort(np.argsort(curve_keys(vectors), axis=0), axis=0)
-    apart = np.abs(place[nearest] - place[queries][:, None]).min(2)
-    return float(np.quantile(apart, recall)) / n
+    keys = curve_keys(vectors)
+    place = np.stack([np.searchsorted(b, keys[:, c], "right") for c, b in enumerate(bounds)], 1)
+    apart = np.minimum.accumulate(np.abs(place[nearest] - place[queries][:, None]), axis=2)
+    reach = np.quantile(apart.reshape(-1, CURVES), recall, axis=0, method="higher").astype(int)
+    work = (np.arange(CURVES) + 1) * np.minimum(1.0, (2 * reach + CELLS) / cells)
+    return int(work.argmin()) + 1, int(reach[work.argmin()])
+
+
+class BestFound:
+    """The ``k`` best vectors for each query of a block, among those streamed past so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.queries, self.asked, self.k = ids, vectors, k
+        self.least = np.full(len(ids), -np.inf)
+        self.row, self.id, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        scores = self.asked @ vectors.T
+        least = self.least
+        if np.isinf(least).any() and len(ids) > self.k:
+            least = np.maximum(least, -np.partition(-scores, self.k - 1, axis=1)[:, self.k - 1])
+        row, at = np.nonzero(scores >= (least - 1e-9 * np.maximum(1.0, np.abs(least)))[:, None])
+        if not len(row):
+            return
+        exact = (self.asked[row] * vectors[at]).sum(1)  # summed alike for equal vectors, so that ties are ties
+        row, found, score = np.append(self.row, row), np.append(self.id, ids[at]), np.append(self.score, exact)
+        order = np.lexsort((found, -score, row))
+        first = np.searchsorted(row[order], row[order])
+        order = order[np.arange(len(order)) - first < self.k]
+        self.row, self.id, self.score = row[order], found[order], score[order]
+        full = np.flatnonzero(np.arange(len(order)) - np.searchsorted(self.row, self.row) == self.k - 1)
+        self.least[self.row[full]] = self.score[full]
+
+    def batch(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.queries[self.row]), pa.array(self.id), pa.array(self.score)], ["q", "id", "score"])
+
+
+def search_blocks(k: int):
+    """A task's function from rows sorted by tile, queries first, to the ``k`` best of each tile's queries."""
+
+    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch.column(1).to_numpy(), np.frombuffer(b"".join(batch.column(2).to_pylist()), np.float64).reshape(batch.num_rows, -1)
+
+    def run(batches):
+        tile, asked, best = None, [], None
+        for batch in batches:
+            tiles, other = batch.column(0).to_numpy(), batch.column(3).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((tiles[1:] != tiles[:-1]) | (other[1:] != other[:-1])) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, len(tiles)], strict=True):
+                if lo == hi:
+                    continue
+                if tiles[lo] != tile:
+                    if best:
+                        yield best.batch()
+                    tile, asked, best = tiles[lo], [], None
+                if not other[lo]:
+                    asked.append(read(batch.slice(lo, hi - lo)))
+                    continue
+                if best is None and asked:
+                    best = BestFound(*map(np.concatenate, zip(*asked, strict=True)), k)
+                for at in range(lo, hi, STREAMED) if best else ():
+                    best.add(*read(batch.slice(at, min(STREAMED, hi - at))))
+        if best:
+            yield best.batch()
+
+    return run
 
 
 def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest other vectors of every query: ``query_id``, ``rank``, the id and ``score``."""
     good = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector_col, lambda x: x != 0)
     rows = df.filter(good & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), F.coalesce(is_query, F.lit(False)).alias("query"))
+    length = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    rows = rows.filter(F.size("v") == (length["length"] if length else 0))
 
     def key(batches):
         for batch in batches:
@@ -103,47 +173,41 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
 
     keyed = stored(rows.dropDuplicates(["id"]).mapInArrow(key, "id long, v binary, query boolean, keys array<long>"), "curve_keys")
     held = stored(top_n_per_group(keyed, "v", [F.col("id")], k + 1, "copy").drop("copy", "query"), "distinct_vectors")
+    asked = stored(keyed.filter("query").groupBy("v").agg(F.min(F.struct("id", "keys")).alias("one")).select("one.id", "v", "one.keys"), "distinct_queries")
+    blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
+    cells = blocks * CELLS
+    cuts = [i / cells for i in range(1, cells)]
+    bounds = asked.agg(*[F.percentile_approx(F.col("keys")[c], cuts, 100 * cells).alias(str(c)) for c in range(CURVES)]).first()
+    bounds = [np.array(b or [0] * len(cuts), np.int64) for b in bounds]
     sample = held.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toPandas()["v"]
-    share = window_share(np.frombuffer(b"".join(sample), np.float64).reshape(len(sample), -1), k, recall) if len(sample) else 1.0
-    blocks = max(1, -(-held.count() // BLOCK_ROWS))
-    cuts = [i / blocks for i in range(1, blocks)]
-    bounds = held.agg(*[F.percentile_approx(F.col("keys")[c], cuts, 100 * blocks).alias(str(c)) for c in range(CURVES)]).first() if cuts else [[]] * CURVES
-    reach = min(blocks, int(np.ceil(share * blocks)))
+    curves, reach = measured_window(np.frombuffer(b"".join(sample), np.float64).reshape(len(sample), -1), bounds, k, recall) if len(sample) else (1, 0)
 
-    def place(wide: int):
+    def place(other: bool):
         def run(batches):
             for batch in batches:
-                keys = batch.column(2).flatten().to_numpy().reshape(-1, CURVES)
-                own = np.stack([np.searchsorted(np.array(bounds[c] or [], np.int64), keys[:, c], "right") for c in range(CURVES)], 1)
-                near = own[:, :, None] + np.arange(-wide, wide + 1)
-                row, curve, step = np.nonzero((near >= 0) & (near < blocks))
-                tiles = curve * blocks + near[row, curve, step]
-                yield pa.RecordBatch.from_arrays([pa.array(tiles), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row))], ["tile", "id", "v"])
+                keys = batch.column(2).flatten().to_numpy().reshape(-1, CURVES)[:, :curves]
+                cell = np.stack([np.searchsorted(bounds[c], keys[:, c], "right") for c in range(curves)], 1)
+                wide = reach if other else 0
+                first, last = np.maximum(cell - wide, 0) // CELLS, np.minimum(cell + wide, cells - 1) // CELLS
+                row, curve = np.divmod(np.repeat(np.arange(cell.size), (last - first + 1).ravel()), curves)
+                step = np.arange(len(row)) - np.searchsorted(row * curves + curve, row * curves + curve)
+                tile = (curve * blocks + first[row, curve] + step) * SPLITS
+                if other:
+                    tile += row % SPLITS
+                else:  # every part of the window meets all queries of the block
+                    tile, row = (tile[:, None] + np.arange(SPLITS)).ravel(), np.repeat(row, SPLITS)
+                for at in range(0, len(row), 10_000):
+                    some = pa.array(row[at : at + 10_000])
+                    yield pa.RecordBatch.from_arrays([pa.array(tile[at : at + 10_000]), batch.column(0).take(some), batch.column(1).take(some), pa.array(np.full(len(some), other))], ["tile", "id", "v", "other"])
 
         return run
 
-    schema = "tile long, id long, v binary"
-    queries = keyed.filter("query").select("id", "v", "keys").mapInArrow(place(reach), schema)
-    others = held.select("id", "v", "keys").mapInArrow(place(0), schema)
-
-    def best(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(queries) and len(others):
-            read = lambda v: np.frombuffer(b"".join(v), np.float64).reshape(len(v), -1)
-            ids, own, vectors = others["id"].to_numpy(), queries["id"].to_numpy(), read(others["v"])
-            asked = read(queries["v"])
-            for lo in range(0, len(own), 256):
-                scores = asked[lo : lo + 256] @ vectors.T
-                scores[own[lo : lo + 256, None] == ids] = -np.inf
-                top = min(k, len(ids))
-                least = -np.partition(-scores, top - 1, axis=1)[:, top - 1]
-                for i, (row, low) in enumerate(zip(scores, least, strict=True)):
-                    at = np.flatnonzero((row >= low - 1e-9 * max(1.0, abs(low))) & np.isfinite(row))
-                    exact = (vectors[at] * asked[lo + i]).sum(1)  # summed alike for equal vectors, so that ties are ties
-                    order = np.lexsort((ids[at], -exact))[:k]
-                    out.append(pd.DataFrame({"query_id": own[lo + i], "id": ids[at][order], "score": exact[order]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "score": []})
-
-    found = queries.groupBy("tile").cogroup(others.groupBy("tile")).applyInPandas(best, "query_id long, id long, score double")
-    ranked = top_n_per_group(found.dropDuplicates(["query_id", "id"]), "query_id", [F.desc("score"), F.col("id")], k)
-    return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    schema = "tile long, id long, v binary, other boolean"
+    met = asked.mapInArrow(place(False), schema).union(held.select("id", "v", "keys").mapInArrow(place(True), schema))
+    found = met.repartition("tile").sortWithinPartitions("tile", "other").mapInArrow(search_blocks(k + 1), "q long, id long, score double")
+    best = top_n_per_group(found.dropDuplicates(["q", "id"]), "q", [F.desc("score"), F.col("id")], k + 1)
+    best = best.groupBy("q").agg(F.array_sort(F.collect_list(F.struct("rank", "id", "score"))).alias("best"))
+    per_query = keyed.filter("query").select(F.col("id").alias("query_id"), "v").join(asked.select(F.col("id").alias("q"), "v"), "v").join(best, "q")
+    others = F.slice(F.filter("best", lambda b: b["id"] != F.col("query_id")), 1, k)
+    listed = per_query.select("query_id", F.posexplode(others).alias("place", "b"))
+    return listed.select("query_id", (F.col("place") + 1).alias("rank"), F.col("b.id").alias(id_col), "b.score")

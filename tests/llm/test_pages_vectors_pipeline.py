@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
+from reelhouse.llm import vector_curves
 from reelhouse.llm.page_text import extract_articles
 from reelhouse.llm.queries import nearest_vectors
 from reelhouse.llm.vector_curves import nearest
@@ -39,6 +40,30 @@ def test_ties_and_odd_vectors(spark):
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in got] == [(40, 1, 104, 10.0)] + [(40, i + 2, i, 5.0) for i in range(4)]
 
 
+def test_windows_of_many_blocks(spark, monkeypatch):
+    """Vectors in clear groups, made up for the test: a narrow window finds the nearest."""
+    monkeypatch.setattr(vector_curves, "BLOCK_QUERIES", 50)
+    rng = np.random.default_rng(5)
+    v = np.repeat(rng.normal(size=(60, 16)), 50, axis=0) + rng.normal(size=(3000, 16)) / 20
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(5000, [1.0]), (5001, [])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = []
+    measure = vector_curves.measured_window
+    monkeypatch.setattr(vector_curves, "measured_window", lambda *a: asked.append((measure(*a), len(a[1][0]) + 1)) or asked[-1][0])
+    got = nearest(df, df.vec_id % 5 == 0, k=10).toPandas()
+    (curves, reach), cells = asked[0]
+    assert curves * (2 * reach + vector_curves.CELLS) < 0.6 * cells
+    hits = 0
+    for q, found in got.groupby("query_id"):
+        score = v @ v[q]
+        score[q] = -np.inf
+        assert len(found) == 10 and q not in set(found.vec_id)
+        hits += len(set(np.argsort(-score)[:10]) & set(found.vec_id))
+    assert hits >= 0.9 * 10 * 600
+    assert nearest(df.filter("false"), df.vec_id > 0).count() == 0
+
+
 def test_pipeline(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     done = corpus_pipeline.run(spark, small_dir)
