@@ -1,23 +1,25 @@
-"""Closest catalog titles for titles that match none, by edit distance, without comparing all pairs.
-
-If ``d`` edits turn one title into another, then of any ``d + 1`` separate pieces of
-the first, one is left whole in the second. So each catalog title is cut into pairs
-of characters and filed under the rarest of them, as many as its largest allowed
-distance needs; common pieces such as the year's digits are passed over. A looked-up
-title meets only catalog titles filed under one of its own pairs of characters, at
-about the same place, and those are measured.
+"""Closest catalog titles for titles that match none, by edit distance.
+
+Up to a fifth of a title's characters may change, which leaves few pieces whole, so
+an index of common pieces would return much of the catalog. Instead each
+title gets a small bitmap of its pairs of neighbouring characters. One edit changes four
+of its bits at most, so titles whose bitmaps differ in more are too far apart. A looked-up
+title meets the catalog titles of each allowed length, bitmap against bitmap, and
+only the few pairs that pass are measured. None within reach is left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import normalized_title
 from reelhouse.operators.relational import top_n_per_group
 
-# Up to this share, half of a title's length always holds enough pieces.
+# With more edits allowed the bitmaps would rule out too little.
 WIDEST_SHARE = 0.25
+BITMAP = 4  # numbers of 64 bits
+SHARDS = 8  # parts of the titles of one length, each met in a task of its own
 
 
 def _allowed(length: Column, share: float) -> Column:
@@ -25,31 +27,34 @@ def _allowed(length: Column, share: float) -> Column:
     return F.floor(length * share + 1e-9).cast("int")
 
 
-def filed_titles(titles: DataFrame, share: float) -> DataFrame:
-    """``known, size, piece, at``: each distinct ``known`` title under its rarest pieces."""
-    size = F.length("known")
-    cut = titles.select("known", size.alias("size"), F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.floor(size / 2).cast("int") - 1), lambda i: F.substring(F.col("known"), i * 2 + 1, F.lit(2))
-    )).alias("at", "piece"))
-    rare = cut.groupBy("piece").agg(F.count(F.lit(1)).alias("uses"))
-    longest = F.floor(F.col("size") / (1 - share) + 1e-9)
-    place = F.row_number().over(Window.partitionBy("known").orderBy("uses", "at"))
-    ranked = cut.join(rare, "piece").withColumn("place", place)
-    return ranked.filter(F.col("place") <= _allowed(longest, share) + 1).select("known", "size", "piece", (F.col("at") * 2).alias("at"))
+def title_bitmaps(titles: DataFrame, title: str, name: str) -> DataFrame:
+    """Titles of two characters or more, their ``length``, and the bits that an odd number of their pairs of characters fall on."""
+    size = F.length(title)
+    pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda i: F.xxhash64(F.substring(F.col(title), i, F.lit(2))))
+    hashed = titles.filter(size >= 2).select(title, size.alias("length"), pairs.alias("pairs"))
+    none = F.lit(0).cast("long")
+
+    def bits(k: int) -> Column:
+        own = F.filter("pairs", lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(BITMAP - 1)) == k)
+        bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(own, none, lambda found, h: found.bitwiseXOR(bit(h)))
+
+    return hashed.select(title, "length", *[bits(k).alias(f"{name}{k}") for k in range(BITMAP)])
 
 
 def close_titles(wanted: DataFrame, known: DataFrame, share: float) -> DataFrame:
     """``wanted, known, distance`` for all pairs of distinct titles within ``share`` of the longer one's length."""
-    filed = filed_titles(known.filter(F.length("known") >= 2), share)
-    size = F.length("wanted")
-    looked = wanted.filter(size >= 2).select("wanted", size.alias("length"), F.posexplode(F.transform(
-        F.sequence(F.lit(1), size - 1), lambda i: F.substring(F.col("wanted"), i, F.lit(2))
-    )).alias("from", "piece"))
-    edits = _allowed(F.greatest("size", "length"), share)
-    near = (F.abs(F.col("size") - F.col("length")) <= edits) & (F.abs(F.col("at") - F.col("from")) <= edits)
-    pairs = looked.join(filed, "piece").filter(near).select("wanted", "known").distinct()
-    measured = pairs.withColumn("distance", F.levenshtein("wanted", "known"))
-    fuzzy = measured.filter(F.col("distance") <= _allowed(F.greatest(F.length("wanted"), F.length("known")), share)).filter("distance > 0")
+    shard = F.pmod(F.xxhash64("known"), F.lit(SHARDS)).cast("int")
+    filed = title_bitmaps(known, "known", "k").withColumnRenamed("length", "size").withColumn("shard", shard)
+    looked = title_bitmaps(wanted, "wanted", "w")
+    sizes = F.sequence(F.floor(F.col("length") * (1 - share)).cast("int"), F.ceil(F.col("length") / (1 - share)).cast("int"))
+    looked = looked.withColumn("size", F.explode(sizes)).withColumn("edits", _allowed(F.greatest("size", "length"), share))
+    looked = looked.filter((F.abs(F.col("size") - F.col("length")) <= F.col("edits")) & (F.col("edits") > 0))
+    looked = looked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
+    differ = sum((F.bit_count(F.col(f"w{k}").bitwiseXOR(F.col(f"k{k}"))) for k in range(1, BITMAP)), F.bit_count(F.col("w0").bitwiseXOR(F.col("k0"))))
+    near = looked.hint("merge").join(filed, ["size", "shard"]).filter(differ <= F.col("edits") * 4)
+    distance = F.call_function("levenshtein", F.col("wanted"), F.col("known"), F.col("edits"))  # -1 beyond the limit
+    fuzzy = near.select("wanted", "known", distance.alias("distance")).filter("distance > 0")
     same = wanted.join(known, F.col("wanted") == F.col("known")).select("wanted", "known", F.lit(0).alias("distance"))
     return same.unionByName(fuzzy)
 

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from reelhouse.operators import profiles as prof
-from reelhouse.operators.suggestions import suggest_titles
+from reelhouse.operators.suggestions import suggest_titles, title_bitmaps
 from reelhouse.sources import tables
 
 
@@ -57,6 +57,17 @@ def test_equals_measuring_every_title(spark, share):
         suggest_titles(asked, movies, max_share=0.5)
 
 
+def test_an_edit_changes_four_bits_at_most(spark):
+    rng = random.Random(5)
+    pairs = [(t, misspelled(rng, t)) for t in ["The Night of Été (2016)", "字幕 Robot II (2014)", "aaaa bbbb"] * 30]
+    pairs = [p for p in pairs if len(p[1]) > 1]
+    titles = spark.createDataFrame([(t,) for p in pairs for t in p], "title string").distinct()
+    bits = {r[0]: r[2:] for r in title_bitmaps(titles, "title", "b").collect()}
+    for a, b in pairs:
+        assert sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(bits[a], bits[b])) <= 4 * edits(a, b)
+    assert len({bits[a] for a, _ in pairs}) == 3
+
+
 def test_stored_tables(spark, small_dir):
     movies = tables.movies(spark, small_dir)
     entries = prof.unmatched_titles(tables.profiles(spark, small_dir), movies)
