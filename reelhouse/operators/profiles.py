@@ -103,9 +103,13 @@ def profile_coverage(profiles: DataFrame, movies: DataFrame) -> DataFrame:
     return per_user
 
 
-def open_movies(profiles: DataFrame, curated: DataFrame, exclude: str = "listed") -> DataFrame:
+def open_movies(profiles: DataFrame, curated: DataFrame, exclude: str = "listed", users: DataFrame | None = None) -> DataFrame:
     """``user_id, movies``: each profile user with the curated rows whose title the profile does not hold.
 
+    With ``users``, one row per user, only users found there stay, and its other columns follow.
+    They are joined before the lists are made: a list is many times as large as the
+    rest of its row, and a later join would shuffle or broadcast them all.
+
     ``exclude='listed'`` leaves out every listed title, rated or not; ``'rated'``
     only rated ones. The curated movies are a top-k, so their list has at most ``k``
     entries. It is built once as a scalar subquery and filtered inside each
@@ -114,11 +118,13 @@ def open_movies(profiles: DataFrame, curated: DataFrame, exclude: str = "listed"
     if exclude not in ("listed", "rated"):
         raise ValueError("exclude must be 'listed' or 'rated'")
     own = F.col("title") if exclude == "listed" else F.when(F.col("rating").isNotNull(), F.col("title"))
-    users = profiles.groupBy("user_id").agg(F.collect_set(own).alias("own"))
+    asked = profiles.groupBy("user_id").agg(F.collect_set(own).alias("own"))
+    more = [] if users is None else [c for c in users.columns if c != "user_id"]
+    asked = asked if users is None else asked.join(users, "user_id")
     curated_list = curated.select(F.collect_list(F.struct(*curated.columns)).alias("movies"))
-    offered = users.select("user_id", "own", curated_list.scalar().alias("offered"))
+    offered = asked.select("user_id", "own", *more, curated_list.scalar().alias("offered"))
     unlisted = F.filter("offered", lambda m: ~F.array_contains("own", m["title"]))
-    return offered.select("user_id", unlisted.alias("movies"))
+    return offered.select("user_id", unlisted.alias("movies"), *more)
 
 
 def candidate_pairs(profiles: DataFrame, curated: DataFrame, exclude: str = "listed") -> DataFrame:

@@ -168,8 +168,8 @@ def recommend_for_profiles(
     details.join(vectors, "movie_id", "left_anti").write.parquet(f"{target}/movies_without_factors")
     unknown = spark.read.parquet(f"{target}/movies_without_factors")
     prof.candidate_pairs(valid_profiles, unknown).write.parquet(f"{target}/candidates_without_factors")
-    open_movies = prof.open_movies(valid_profiles, details.join(vectors.withColumnRenamed("features", "vector"), "movie_id"))
-    users = open_movies.join(factors.users.withColumnRenamed("id", "user_id"), "user_id")
+    scored_movies = details.join(vectors.withColumnRenamed("features", "vector"), "movie_id")
+    users = prof.open_movies(valid_profiles, scored_movies, users=factors.users.withColumnRenamed("id", "user_id"))
     ranked_lists(users, lambda m: dot(F.col("features"), m["vector"]), curated_movies, n).write.parquet(f"{target}/recommendations")
     record_run(spark, "recommend_for_profiles", tables_dir, target)
     return spark.read.parquet(f"{target}/recommendations")

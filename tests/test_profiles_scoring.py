@@ -201,3 +201,18 @@ def test_status_report_names_what_cannot_be_used(spark):
         7: ("too_few", ["kept"], ["Plain"], None),
         8: ("valid", [title for _, title, _ in filler], ["Plain"], [1, 3, 4]),
     }
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_candidate_lists_are_made_after_all_joins(spark):
+    """A join above the lists would move every user's whole list."""
+    profiles = spark.createDataFrame([(1, "A", 4.0), (1, "B", None), (2, "A", 3.0)], "user_id long, title string, rating double")
+    movies = spark.createDataFrame([(10, "A"), (11, "B"), (12, "C")], "movie_id long, title string")
+    users = spark.createDataFrame([(1, "x"), (3, "y")], "user_id long, more string")
+    found = prof.open_movies(profiles, movies, users=users)
+    assert [(r.user_id, [m.movie_id for m in r.movies], r.more) for r in found.collect()] == [(1, [12], "x")]
+    plan = _optimized(found)
+    assert 0 < plan.index("scalar-subquery") < plan.index("Join")
