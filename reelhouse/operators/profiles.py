@@ -149,8 +149,8 @@ def status_report(profiles: DataFrame, movies: DataFrame, curated: DataFrame, un
         F.array_sort(F.collect_set(F.when(rated & F.col("in_catalog").isNull(), title))).alias("unmatched_titles"),
         F.array_sort(F.collect_set(F.when(rated & F.col("in_catalog").isNotNull() & F.col("in_curated").isNull(), title))).alias("uncurated_titles"),
     )
-    candidates = open_movies(profiles, unscored.select("movie_id", "title"))
-    joined = validate_profiles(profiles).join(titles, "user_id").join(candidates, "user_id")
+    known_users = validate_profiles(profiles).select("user_id", "status").join(titles, "user_id")
+    joined = open_movies(profiles, unscored.select("movie_id", "title"), users=known_users)
     ids = F.when(F.col("status") == "valid", F.array_sort("movies.movie_id"))
     return joined.select("user_id", "status", "unmatched_titles", "uncurated_titles", ids.alias("unscored_candidates"))
 

@@ -216,3 +216,12 @@ def test_candidate_lists_are_made_after_all_joins(spark):
     assert [(r.user_id, [m.movie_id for m in r.movies], r.more) for r in found.collect()] == [(1, [12], "x")]
     plan = _optimized(found)
     assert 0 < plan.index("scalar-subquery") < plan.index("Join")
+
+
+def test_status_report_makes_its_lists_after_all_joins(spark):
+    profiles = spark.createDataFrame([(1, f"T{i}", 4.0) for i in range(10)] + [(2, "C", 3.0)], "user_id long, title string, rating double")
+    movies = spark.createDataFrame([(10, "T1"), (11, "T2"), (12, "C")], "movie_id long, title string")
+    report = prof.status_report(profiles, movies, movies.filter("movie_id <> 11"), movies.filter("movie_id = 12"))
+    assert {r.user_id: (r.status, r.uncurated_titles, r.unscored_candidates) for r in report.collect()} == {1: ("valid", ["T2"], [12]), 2: ("too_few", [], None)}
+    plan = _optimized(report)
+    assert 0 < plan.index("scalar-subquery") < plan.index("Join")
