@@ -76,6 +76,18 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert {(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(1, None), (4, None)}
 
 
+def test_texts_in_no_clear_language_go(spark):
+    """Sentences in two languages, put together for the test; one text mixes both."""
+    en = "the house is near the river and the people were walking with their dogs through the old town".split()
+    de = "das haus steht nicht weit vom fluss und die leute gingen mit ihren hunden durch eine alte stadt".split()
+    rng = np.random.default_rng(1)
+    text = lambda words: " ".join(rng.choice(words, 60))
+    rows = [(i, text((en, de)[i % 2]), ("en", "de")[i % 2]) for i in range(60)] + [(100, f"{text(en)} {text(de)}", "en"), (101, text(de), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i: ("en", "de")[i % 2] for i in range(60)} | {101: "de"}
+
+
 def test_one_near_copy_stays_when_ids_repeat(spark):
     one, two = (" ".join(f"{p}{i}" for i in range(40)) for p in ("a", "b"))
     docs = spark.createDataFrame([(1, one), (1, one), (2, one), (2, two)], "doc_id long, text string").repartition(3)
