@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from reelhouse.llm.near_copies import link_near_copies
+import numpy as np
+
+from reelhouse.llm.near_copies import link_near_copies, partners
 from reelhouse.llm.stored import connected_groups
 
 
@@ -57,6 +59,18 @@ def test_equals_all_pairs(spark):
     assert link_near_copies(df.filter("false")).count() == 0
 
 
+def test_only_postings_with_a_possible_partner_go_on():
+    rng = random.Random(3)
+    for _ in range(200):
+        rows = sorted((rng.randrange(4), rng.randrange(1, 60), rng.randrange(3), rng.random() < 0.5) for _ in range(rng.randrange(1, 20)))
+        want = [False] * len(rows)
+        for i, (shingle, n, root, early) in enumerate(rows):
+            for j in range(i + 1, len(rows)):
+                if early and rows[j][0] == shingle and rows[j][2] != root and 100 * n >= 80 * rows[j][1]:
+                    want[i] = want[j] = True
+        assert partners(*(np.array(c) for c in zip(*rows, strict=True)), 80)[0].tolist() == want
+
+
 def test_connected_groups_of_odd_links(spark):
     rng = random.Random(1)
     path = list(range(100, 160))
