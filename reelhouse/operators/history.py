@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86_400 * 1_000_000
+YEAR = 365 * 86_400 * 1_000_000
 
 
-def _known_before(events: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` and rating time: the number and half stars of events that had arrived before.
+def _moments(events: DataFrame, key: str) -> DataFrame:
+    """Two rows per event: its arrival, which counts from then on, and with the ``event``, the time it was given."""
+    arrival = F.struct(F.unix_micros("loaded_at").alias("at"), F.lit(1).alias("n"), F.col("stars"), F.lit(None).cast(events.select(F.struct("*")).schema[0].dataType).alias("event"))
+    given = F.struct(F.unix_micros("rated_at").alias("at"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("stars"), F.struct(*events.columns).alias("event"))
+    return events.select(key, F.inline(F.array(arrival, given))).filter("at is not null")
 
-    Arrivals and rating times are summed per moment first. Whole earlier days come from
-    totals per day, and only the rest of the day is counted moment by moment, so a
-    key with very many events is spread over its days.
+
+def _with_history(moments: DataFrame, keys: list[str], name: str, earlier: DataFrame | None = None) -> DataFrame:
+    """The events with the count and mean of what had arrived before among the rows of the same ``keys``.
+
+    ``earlier`` holds, by ``keys``, counts and half stars to add.
     """
-    points = F.array(
-        F.struct(F.unix_micros("loaded_at").alias("at"), F.lit(1).alias("n"), F.col("stars"), F.lit(False).alias("asked")),
-        F.struct(F.unix_micros("rated_at").alias("at"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("stars"), F.lit(True).alias("asked")),
-    )
-    moments = events.filter(F.col(key).isNotNull()).select(key, F.inline(points)).filter("at is not null")
-    sums = [F.sum("n").alias("n"), F.sum("stars").alias("stars")]
-    moments = moments.groupBy(key, "at").agg(*sums, F.bool_or("asked").alias("asked")).withColumn("day", F.floor(F.col("at") / DAY))
-
-    def before(column: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    days = Window.partitionBy(key).orderBy("day")
-    earlier_days = moments.groupBy(key, "day").agg(*sums).select(key, "day", before("n", days).alias("day_n"), before("stars", days).alias("day_stars"))
-    in_day = Window.partitionBy(key, "day").orderBy("at")
-    same_day = moments.select(key, "day", "at", "asked", before("n", in_day).alias("n"), before("stars", in_day).alias("stars"))
-    return same_day.filter("asked").join(earlier_days, [key, "day"]).select(
-        key, F.timestamp_micros("at").alias("rated_at"), (F.col("n") + F.col("day_n")).alias("n"), (F.col("stars") + F.col("day_stars")).alias("stars")
-    )
+    # An arrival at the very time of a rating comes after it.
+    so_far = Window.partitionBy(*keys).orderBy("at", F.col("event").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = moments.select(*keys, "event", F.sum("n").over(so_far).alias("n"), F.sum("stars").over(so_far).alias("stars")).filter("event is not null")
+    n, stars = F.col("n"), F.col("stars")
+    if earlier is not None:
+        found = found.join(earlier, keys)
+        n, stars = n + F.col("earlier_n"), stars + F.col("earlier_stars")
+    # An event can have arrived before its own rating time, by a wrong clock; it still isn't known to itself.
+    own = F.coalesce(F.col("event.loaded_at") < F.col("event.rated_at"), F.lit(False)).cast("long")
+    found = found.select("event.*", (n - own).alias(f"{name}_ratings"), (stars - own * F.col("event.stars")).alias("__known"))
+    mean = F.when(F.col(f"{name}_ratings") > 0, F.col("__known") / 2 / F.col(f"{name}_ratings"))
+    return found.withColumn(f"{name}_avg", mean).drop("__known")
 
 
 def rating_history(events: DataFrame) -> DataFrame:
@@ -41,18 +40,19 @@ def rating_history(events: DataFrame) -> DataFrame:
     ``events`` are valid ratings in half steps, each once. Known are the other events that
     had arrived (``loaded_at``) strictly before the rating was given (``rated_at``).
     An event without a user has no history of its user.
+
+    Events travel once to their user and once to their movie, where one pass in order of
+    time counts what had arrived. A movie can hold a large share of the log, so its events are spread
+    over years, with the totals of earlier years added.
     """
-    rows = events.withColumn("stars", (F.col("rating") * 2).cast("long"))
-    # An event can have arrived before its own rating time, by a wrong clock; it still isn't known to itself.
-    own = F.coalesce(F.col("loaded_at") < F.col("rated_at"), F.lit(False)).cast("long")
-    columns = ["user_id", "movie_id", "rating", "rated_at"]
-    found = rows
-    for key, name in (("user_id", "user"), ("movie_id", "movie")):
-        known = _known_before(rows, key).withColumnsRenamed({"n": f"{name}_n", "stars": f"{name}_stars"})
-        found = found.join(known, [key, "rated_at"], "left")
-        n = F.when(F.col(key).isNull(), 0).otherwise(F.col(f"{name}_n") - own)
-        found = found.withColumn(f"{name}_ratings", n)
-        mean = (F.col(f"{name}_stars") - own * F.col("stars")) / 2 / F.col(f"{name}_ratings")
-        found = found.withColumn(f"{name}_avg", F.when(F.col(f"{name}_ratings") > 0, mean))
-        columns += [f"{name}_ratings", f"{name}_avg"]
-    return found.select(*columns)
+    rows = events.select("user_id", "movie_id", "rating", "rated_at", "loaded_at", (F.col("rating") * 2).cast("long").alias("stars"))
+    nobody: list[Column] = [F.lit(0).cast("long").alias("user_ratings"), F.lit(None).cast("double").alias("user_avg")]
+    users = _with_history(_moments(rows.filter("user_id is not null").repartition("user_id"), "user_id"), ["user_id"], "user")
+    users = users.union(rows.filter("user_id is null").select("*", *nobody))
+
+    year = F.floor(F.col("at") / YEAR).alias("year")
+    totals = _moments(rows, "movie_id").groupBy("movie_id", year).agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+    before = Window.partitionBy("movie_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select("movie_id", "year", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"earlier_{c}") for c in ("n", "stars")])
+    found = _with_history(_moments(users, "movie_id").withColumn("year", year), ["movie_id", "year"], "movie", earlier)
+    return found.select("user_id", "movie_id", "rating", "rated_at", "user_ratings", "user_avg", "movie_ratings", "movie_avg")

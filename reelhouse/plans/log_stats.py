@@ -11,7 +11,6 @@ from reelhouse.operators import curation as cur
 from reelhouse.operators import history
 from reelhouse.operators import similarity as sim
 from reelhouse.operators.relational import group_count, rating_stats
-from reelhouse.session import shared_dir
 from reelhouse.sources import tables
 from reelhouse.streaming.ratings import checked_events
 
@@ -73,6 +72,5 @@ def rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A training table without hindsight: each rating beside what the log held when it was given."""
-    shared_dir(spark)
     events = checked_events(tables.ratings(spark, tables_dir), tables.movies(spark, tables_dir))
-    return history.rating_history(events.filter("reason is null").drop("reason").checkpoint())
+    return history.rating_history(events.filter("reason is null").drop("reason"))

@@ -25,3 +25,9 @@ def test_equals_looking_through_all_events(spark):
             stars = [o[2] for o in known if row[c] is not None and o[c] == row[c]]
             want += [len(stars), sum(stars) / len(stars) if stars else None]
         assert got[row[:4]] == tuple(want)
+
+
+def test_events_travel_once_to_their_user(spark):
+    events = spark.createDataFrame([(1, 1, 3.0, START, START)], "user_id long, movie_id long, rating float, rated_at timestamp, loaded_at timestamp")
+    plan = rating_history(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(user_id") == 1, plan
