@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.ratings import reject_reason
 from reelhouse.operators.relational import frequent_keys, top_n_per_group
 
-# Ratings of one user that meet another such block in one task.
+# Other ratings of the same user that travel with a rating in one row.
 BLOCK = 256
 
 
@@ -39,30 +39,26 @@ def current_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return rating_of_key(latest)
 
 
-def co_rating_sums(current: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Sums over the users who rated both movies, for each pair ``a < b`` with a common user.
+def co_rating_sums(current: DataFrame, movies: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Sums over the users who rated both, for each pair of ``movies`` with a common user.
 
     ``n`` users, and sums of half stars: ``x``, ``y``, their squares and their
-    product, all exact integers. A user's ratings are cut into blocks, and every
-    two blocks meet in a task of their own, so the pairs of a user with thousands of
-    ratings are spread; pairs are summed where they arise and never shuffled singly.
+    product, all exact integers. Each pair is there once; ``a`` has the lower ``ratings_count``.
+    For every rating, the user's ratings of more popular movies travel along as arrays, so a pair
+    takes some bytes instead of a row, and is summed where all its users meet. The
+    most popular movies have the fewest partners there, which keeps tasks even.
     """
-    by_user = Window.partitionBy("user_id")
-    half_stars = (F.col("rating") * 2).cast("int")
-    placed = current.select(
-        "user_id",
-        F.struct(F.col("movie_id").alias("m"), half_stars.alias("r")).alias("item"),
-        F.floor((F.row_number().over(by_user.orderBy("movie_id")) - 1) / block).cast("int").alias("part"),
-        F.floor((F.count(F.lit(1)).over(by_user) - 1) / block).cast("int").alias("last"),
-    )
-    blocks = placed.groupBy("user_id", "part", "last").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    met = blocks.select("user_id", "part", "items", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
-    pairs = met.groupBy("user_id", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi")).agg(
-        F.min_by("items", "part").alias("left"), F.max_by("items", "part").alias("right")
-    )
-    pairs = pairs.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b")).filter("a.m < b.m")
-    x, y = F.col("a.r"), F.col("b.r")
-    return pairs.groupBy(F.col("a.m").alias("a"), F.col("b.m").alias("b")).agg(
+    rated = current.join(movies.select("movie_id", "ratings_count"), "movie_id")
+    rated = rated.select("user_id", "ratings_count", "movie_id", (F.col("rating") * 2).cast("tinyint").alias("stars")).repartition("user_id")
+    lists = rated.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("ratings_count", "movie_id", "stars"))).alias("items"))
+    lists = lists.filter(F.size("items") > 1).select(F.col("items.movie_id").alias("movies"), F.col("items.stars").alias("stars"))
+    each = lists.select("movies", "stars", F.posexplode("movies").alias("at", "a")).filter(F.col("at") < F.size("movies") - 1)
+    each = each.select("*", F.explode(F.sequence(F.col("at") + 2, F.size("movies"), F.lit(block))).alias("start"))
+    partners = [F.slice(c, F.col("start"), F.lit(block)).alias(c) for c in ("movies", "stars")]
+    each = each.select("a", F.col("stars")[F.col("at")].alias("r"), *partners).repartition("a")
+    pairs = each.select("a", "r", F.inline(F.arrays_zip("movies", "stars")).alias("b", "s"))
+    x, y = F.col("r").cast("int"), F.col("s").cast("int")
+    return pairs.groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(x).alias("x"),
         F.sum(y).alias("y"),
@@ -79,8 +75,7 @@ def similar_movies(current: DataFrame, n: int = 20, min_common: int = 20, block:
     same rating from all of them, are left out. Equal similarities (to 12
     decimals) go to more common users, then to the lower id.
     """
-    known = frequent_keys(current, "movie_id", min_common - 1).select("movie_id")
-    sums = co_rating_sums(current.join(known, "movie_id", "left_semi"), block).filter(F.col("n") >= min_common)
+    sums = co_rating_sums(current, frequent_keys(current, "movie_id", min_common - 1), block).filter(F.col("n") >= min_common)
 
     def spread(product: str, one: str, two: str) -> Column:
         big = [F.col(c).cast("decimal(19,0)") for c in ("n", product, one, two)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 from math import sqrt
 
@@ -53,3 +54,11 @@ def test_equals_every_pair(spark, block):
     got = sim.similar_movies(current, n=5, min_common=2, block=block).collect()
     assert {(r.movie_id, r.rank): (r.similar_movie_id, -r.common_users) for r in got} == plain(rows, 2)
     assert all(-1 <= r.similarity <= 1 for r in got) and max(r.similarity for r in got) == 1
+
+
+def test_single_pairs_are_never_shuffled(spark):
+    current = spark.createDataFrame([(1, m, 4.0) for m in range(3)], "user_id long, movie_id long, rating float")
+    plan = sim.similar_movies(current)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("count(1)", plan.index("WindowGroupLimit")) :]
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", below)
+    assert keys and all(k.count("#") == 1 for k in keys), plan
