@@ -19,6 +19,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.held_out import held_out_errors
 from reelhouse.operators.relational import dense_index, top_n_per_group
 from reelhouse.session import shared_dir
 from reelhouse.shipping import ship_with_tasks
@@ -32,6 +33,8 @@ RANKED_SCHEMA = "user_id bigint, rank int, movie_id bigint, score double"
 # Movie vectors sent to every task at most: 40 MB at rank 100.
 SENT_MOVIES = 50_000
 MOVIE_BLOCK = 1024
+# Movies at most whose equations are added up over all tasks: 100 MB a fit and task at rank 100.
+TUNED_MOVIES = 5_000
 
 
 @dataclass
@@ -109,7 +112,8 @@ def cross_validate(
     """How well each setting ``(rank, penalty)`` predicts ratings that it wasn't fit on.
 
     All rows of a user and movie fall into the same fold, and every setting uses the
-    same folds. Up to ``parallel`` settings are tried at a time. One row per
+    same folds. All settings are fitted together up to ``TUNED_MOVIES`` movies; for a larger
+    catalog ALS fits each one, up to ``parallel`` at a time. One row per
     setting: rows scored and not scored (no factors for the user or the movie), the
     RMSE, and whether it is the ``best``, which no setting is when nothing was scored.
     """
@@ -118,24 +122,33 @@ def cross_validate(
     rows = rows.filter(F.col("rating").isNotNull())
     fold = F.pmod(F.xxhash64("user_id", "movie_id", F.lit(seed)), F.lit(folds)).alias("fold")
     keyed = rows.join(dense_index(rows, "user_id", "u"), "user_id").join(dense_index(rows, "movie_id", "m"), "movie_id")
-    encoded = keyed.select("u", "m", F.col("rating").cast("float"), fold).checkpoint()
-    filled = [r.fold for r in encoded.select("fold").distinct().collect()]
+    encoded = keyed.select("u", "m", F.col("rating").cast("float"), fold.cast("int").alias("fold")).checkpoint()
+    sizes = {r.fold: r.n for r in encoded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    filled, settings, total = sorted(sizes), list(settings), sum(sizes.values())
+    n_movies = (encoded.agg(F.max("m")).first()[0] or 0) + 1
 
-    def measure(setting: tuple[int, float]) -> tuple:
-        scored, unscored, squares = 0, 0, 0.0
+    def measure(setting: tuple[int, float]) -> list[tuple]:
+        found = []
         for held in filled:
             train, test = encoded.filter(F.col("fold") != held), encoded.filter(F.col("fold") == held)
-            if len(filled) == 1:
-                unscored += test.count()
-                continue
             scores = _als(spark, setting[0], iterations, setting[1], seed).fit(train).transform(test)
             error = F.when(~F.isnan("prediction"), F.col("prediction").cast("double") - F.col("rating"))
-            found = scores.agg(F.count(error), F.count_if(error.isNull()), F.coalesce(F.sum(error * error), F.lit(0.0))).first()
-            scored, unscored, squares = scored + found[0], unscored + found[1], squares + found[2]
-        return (*setting, scored, unscored, math.sqrt(squares / scored) if scored else None)
-
-    with ThreadPoolExecutor(parallel) as pool:
-        measured = list(pool.map(inheritable_thread_target(measure), settings))
+            found.append(tuple(scores.agg(F.count(error), F.coalesce(F.sum(error * error), F.lit(0.0))).first()))
+        return found
+
+    if len(filled) < 2:
+        errors = [[(0, 0.0)] for _ in settings]
+    elif n_movies <= TUNED_MOVIES:
+        fits = [(*setting, held) for setting in settings for held in filled]
+        by_fit = held_out_errors(encoded, total, n_movies, fits, iterations, seed)
+        errors = [[by_fit[i * len(filled) + k] for k in range(len(filled))] for i in range(len(settings))]
+    else:
+        with ThreadPoolExecutor(parallel) as pool:
+            errors = list(pool.map(inheritable_thread_target(measure), settings))
+    measured = []
+    for setting, found in zip(settings, errors):
+        scored, squares = (sum(f[k] for f in found) for k in (0, 1))
+        measured.append((*setting, scored, total - scored, math.sqrt(squares / scored) if scored else None))
     best = min((m for m in measured if m[4] is not None), key=lambda m: (m[4], m[0], m[1]), default=None)
     return spark.createDataFrame([(*m, m is best) for m in measured], TRIED_SCHEMA)
 

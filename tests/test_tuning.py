@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+
+from reelhouse.operators import model as factorization
+from reelhouse.operators.held_out import user_vectors
 from reelhouse.operators.model import cross_validate
 from reelhouse.plans import model
 
@@ -25,3 +30,40 @@ def test_rows_that_no_fold_can_score(spark):
     one = spark.createDataFrame([(1, 1, 4.0), (1, 1, 3.0), (1, 1, None)], schema)
     assert [tuple(r) for r in cross_validate(one, [(2, 0.1)]).collect()] == [(2, 0.1, 0, 2, None, False)]
     assert [tuple(r) for r in cross_validate(one.filter("false"), [(2, 0.1)]).collect()] == [(2, 0.1, 0, 0, None, False)]
+
+
+def made_up_ratings(spark):
+    """Ratings from hidden tastes, made up for these tests: 60 users, 20 movies, and one movie that only one user rated."""
+    rows = spark.range(1200).selectExpr("id % 60 as user_id", "id div 60 as movie_id").filter("pmod(hash(user_id, movie_id), 3) > 0")
+    rows = rows.selectExpr("user_id", "movie_id", "cast(3 + sin(user_id) * cos(movie_id) * 2 as float) as rating")
+    return rows.union(spark.createDataFrame([(0, 99, 4.0)], rows.schema)).checkpoint()
+
+
+def test_more_settings_take_no_more_jobs(spark):
+    rows, jobs = made_up_ratings(spark), []
+    for settings in ([(2, 0.1)], [(2, 0.1), (2, 0.2), (3, 0.1), (3, 0.2)]):
+        group = f"tuning {len(settings)}"
+        spark.sparkContext.setJobGroup(group, group)
+        cross_validate(rows, settings, iterations=2).collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
+
+
+def test_large_catalogs_are_measured_alike(spark, monkeypatch):
+    rows, settings = made_up_ratings(spark), [(2, 0.01), (2, 1.0)]
+    together = cross_validate(rows, settings, iterations=10).collect()
+    monkeypatch.setattr(factorization, "TUNED_MOVIES", 0)
+    for one, other in zip(together, cross_validate(rows, settings, iterations=10).collect()):
+        assert (one.scored, one.unscored, one.best) == (other.scored, other.unscored, other.best) and one.unscored == 1
+        assert one.rmse == pytest.approx(other.rmse, rel=0.1, abs=0.02)
+
+
+def test_users_with_few_and_many_ratings_get_the_least_squares_vector():
+    random = np.random.default_rng(3)
+    vectors, size = random.standard_normal((30, 4)).astype(np.float32), np.array([2, 0, 9, 2, 4])
+    movie, rating = random.integers(0, 30, 17), random.random(17).astype(np.float32)
+    found = user_vectors(vectors, size, movie, rating, 0.1)
+    for k, (n, end) in enumerate(zip(size, np.cumsum(size))):
+        x, y = vectors[movie[end - n : end]], rating[end - n : end]
+        assert np.allclose(found[k], np.linalg.solve(x.T @ x + 0.1 * n * np.eye(4) + (n == 0) * np.eye(4), x.T @ y), atol=1e-4)
