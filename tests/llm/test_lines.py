@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from reelhouse.llm.lines import drop_repeated_lines
+import numpy as np
+
+from reelhouse.llm.lines import PARTS, TAG, _packed, drop_repeated_lines
 
 
 def words(line):
@@ -65,3 +67,12 @@ def test_finds_every_pair_at_the_threshold(spark):
     got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).filter("n_dropped > 0")
     assert len(similar) > 400
     assert similar <= {r.doc_id for r in got.collect()}
+
+
+def test_a_key_and_its_line_travel_as_one_number():
+    rng = np.random.default_rng(2)
+    keys, tags = rng.integers(0, 1 << 64, 5000, np.uint64), rng.integers(0, 1 << TAG, 5000, np.uint64)
+    packed = _packed([keys[:10], keys[10:]], [tags[:10], tags[10:]]).to_pydict()
+    got = {(part, pair % (1 << TAG), (pair % (1 << 64)) >> TAG) for part, pairs in zip(packed["part"], packed["pairs"], strict=True) for pair in pairs}
+    rest = 64 - TAG
+    assert got == {(k >> (64 - PARTS), t, (k >> (64 - PARTS - rest)) % (1 << rest)) for k, t in zip(keys.tolist(), tags.tolist(), strict=True)}
